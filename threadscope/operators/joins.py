@@ -1,0 +1,31 @@
+"""Join helpers that broadcast only a side of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, functions as F
+
+# Largest estimated size of a side that may be broadcast explicitly.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (None when it cannot be read)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: Column | list[str], how: str = "left",
+                   limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Join ``fact`` to a dimension-like side.
+
+    The side is broadcast only when its plan estimate is below ``limit_bytes``;
+    otherwise the join is left to Spark (sort-merge, with adaptive execution
+    free to switch to a broadcast at run time when the side turns out small,
+    and to split skewed keys).
+    """
+    size = estimated_bytes(dim)
+    if size is not None and size <= limit_bytes:
+        dim = F.broadcast(dim)
+    return fact.join(dim, on, how)
