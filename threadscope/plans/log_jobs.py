@@ -24,8 +24,8 @@ def _text_field(name: str) -> str:
 DECODED_SUBMISSIONS_CTE = f"""
 recs AS (
   SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp",
-         CASE WHEN json_valid(CAST(value AS VARCHAR)) AND json_type(CAST(value AS VARCHAR)) = 'OBJECT'
-              THEN CAST(value AS VARCHAR) END AS j
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN decode(value) END AS j
   FROM messages WHERE topic = 'forum.submissions'
 ), decoded AS (
   SELECT "partition", "offset",
