@@ -33,6 +33,18 @@ CASES = {
     "author_leaderboard": (listing_jobs.author_leaderboard, listing_jobs.AUTHOR_LEADERBOARD_SQL),
     "community_thread_stats": (listing_jobs.community_thread_stats, listing_jobs.COMMUNITY_THREAD_STATS_SQL),
     "orphan_comments": (listing_jobs.orphan_comments, listing_jobs.ORPHAN_COMMENTS_SQL),
+    "rolling_poll_activity": (listing_jobs.rolling_poll_activity, listing_jobs.ROLLING_POLL_ACTIVITY_SQL),
+    "listing_churn": (listing_jobs.listing_churn, listing_jobs.LISTING_CHURN_SQL),
+    "author_streaks": (listing_jobs.author_streaks, listing_jobs.AUTHOR_STREAKS_SQL),
+    "first_seen_latency": (listing_jobs.first_seen_latency, listing_jobs.FIRST_SEEN_LATENCY_SQL),
+    "author_karma_by_community": (listing_jobs.author_karma_by_community,
+                                  listing_jobs.AUTHOR_KARMA_BY_COMMUNITY_SQL),
+    "community_rules": (listing_jobs.community_rules, listing_jobs.COMMUNITY_RULES_SQL),
+    "community_profile": (listing_jobs.community_profile, listing_jobs.COMMUNITY_PROFILE_SQL),
+    "validate_landing": (listing_jobs.validate_landing, listing_jobs.VALIDATE_LANDING_SQL),
+    "daily_leaders": (listing_jobs.daily_leaders, listing_jobs.DAILY_LEADERS_SQL),
+    "producer_sessions": (log_jobs.producer_sessions, log_jobs.PRODUCER_SESSIONS_SQL),
+    "audit_stored_results": (log_jobs.audit_stored_results, log_jobs.AUDIT_STORED_RESULTS_SQL),
 }
 
 

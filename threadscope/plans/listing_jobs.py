@@ -304,3 +304,107 @@ def orphan_comments(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_landing(spark: SparkSession, root: str) -> DataFrame:
     return _validate(*load(spark, root, "listings", "authors", "comments", "communities", "rules"))
+
+
+ROLLING_POLL_ACTIVITY_SQL = f"""
+WITH d AS ({_DEDUP}),
+p AS (SELECT DISTINCT community, poll_id, polled_at FROM d)
+SELECT p.community, p.poll_id, p.polled_at, count(*) AS observations_24h, count(DISTINCT d.id) AS posts_24h
+FROM p JOIN d ON d.community = p.community
+ AND epoch_us(d.polled_at) > epoch_us(p.polled_at) - 86400000000 AND d.polled_at <= p.polled_at
+GROUP BY 1, 2, 3
+"""
+
+LISTING_CHURN_SQL = f"""
+WITH t AS ({HOT_TOP_N_SQL}),
+polls AS (SELECT community, poll_id, min(polled_at) AS polled_at FROM t GROUP BY 1, 2),
+seq AS (SELECT *, lag(poll_id) OVER (PARTITION BY community ORDER BY polled_at, poll_id) AS prev_poll_id FROM polls),
+m AS (SELECT DISTINCT community, poll_id, id FROM t)
+SELECT s.community, s.poll_id, s.prev_poll_id,
+  CAST((SELECT count(*) FROM m c WHERE c.community = s.community AND c.poll_id = s.poll_id
+        AND NOT EXISTS (SELECT 1 FROM m q WHERE q.community = s.community AND q.poll_id = s.prev_poll_id AND q.id = c.id)) AS INTEGER) AS entered,
+  CAST((SELECT count(*) FROM m q WHERE q.community = s.community AND q.poll_id = s.prev_poll_id
+        AND NOT EXISTS (SELECT 1 FROM m c WHERE c.community = s.community AND c.poll_id = s.poll_id AND c.id = q.id)) AS INTEGER) AS exited
+FROM seq s WHERE s.prev_poll_id IS NOT NULL
+"""
+
+AUTHOR_STREAKS_SQL = f"""
+WITH t AS ({HOT_TOP_N_SQL}),
+d AS (SELECT DISTINCT author, {_DAY.format(c='polled_at')} AS day FROM t WHERE author IS NOT NULL),
+g AS (SELECT author, day, day - CAST(row_number() OVER (PARTITION BY author ORDER BY day) AS INTEGER) AS grp FROM d),
+r AS (SELECT author, grp, count(*) AS len, min(day) AS start FROM g GROUP BY 1, 2)
+SELECT author, CAST(sum(len) AS INTEGER) AS active_days,
+       CAST(max(len) AS INTEGER) AS longest_streak,
+       arg_min(start, (-len, start)) AS streak_start
+FROM r GROUP BY author
+"""
+
+FIRST_SEEN_LATENCY_SQL = f"""
+WITH p AS (SELECT community, id, epoch_us(min(polled_at)) / 1e6 - min(created_utc) AS latency
+           FROM ({_DEDUP}) d GROUP BY 1, 2 HAVING min(created_utc) IS NOT NULL),
+c AS (SELECT community, latency, count(*) OVER (PARTITION BY community) AS n,
+             count(*) OVER (PARTITION BY community ORDER BY latency RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+      FROM p)
+SELECT community, max(n) AS posts, min(latency) FILTER (WHERE cum * 2 >= n) AS median_latency_s,
+       max(latency) AS max_latency_s
+FROM c GROUP BY community
+"""
+
+AUTHOR_KARMA_BY_COMMUNITY_SQL = """
+WITH m AS (SELECT DISTINCT community, author FROM listings WHERE author IS NOT NULL),
+k AS (SELECT m.community, a.name, a.comment_karma AS karma FROM m LEFT JOIN authors a ON a.name = m.author),
+c AS (SELECT community, karma, count(*) OVER (PARTITION BY community) AS n,
+             count(*) OVER (PARTITION BY community ORDER BY karma RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+      FROM k WHERE name IS NOT NULL),
+q AS (SELECT community, min(karma) FILTER (WHERE cum * 2 >= n) AS median_karma,
+             min(karma) FILTER (WHERE cum * 10 >= n * 9) AS p90_karma FROM c GROUP BY 1)
+SELECT k.community, count(k.name) AS authors_known, count(*) FILTER (WHERE k.name IS NULL) AS unknown_authors,
+       CAST(any_value(q.median_karma) AS INTEGER) AS median_karma, CAST(any_value(q.p90_karma) AS INTEGER) AS p90_karma,
+       CAST(max(k.karma) AS INTEGER) AS max_karma
+FROM k LEFT JOIN q ON q.community = k.community GROUP BY k.community
+"""
+
+COMMUNITY_RULES_SQL = """
+SELECT community, list(short_name ORDER BY rule_rank) AS rules, CAST(count(*) AS INTEGER) AS n_rules
+FROM (SELECT DISTINCT ON (community, rule_rank) * FROM rules) r GROUP BY community
+"""
+
+COMMUNITY_PROFILE_SQL = f"""
+SELECT c.display_name AS name, c.subscribers, c.active_user_count AS active_users, c.description,
+       c.created_utc, c.url, c.over18 AS nsfw, coalesce(r.rules, []) AS rules
+FROM communities c LEFT JOIN ({COMMUNITY_RULES_SQL}) r ON r.community = c.display_name
+"""
+
+VALIDATE_LANDING_SQL = """
+SELECT 'listings' AS table_name, 'duplicate_row' AS check_name,
+       (SELECT count(*) FROM listings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM listings)) AS violations
+UNION ALL SELECT 'listings', 'unknown_community',
+       (SELECT count(*) FROM listings WHERE community IS NULL OR community NOT IN (SELECT display_name FROM communities WHERE display_name IS NOT NULL))
+UNION ALL SELECT 'listings', 'null_author', (SELECT count(*) FROM listings WHERE author IS NULL)
+UNION ALL SELECT 'listings', 'unknown_author',
+       (SELECT count(*) FROM listings WHERE author IS NOT NULL AND author NOT IN (SELECT name FROM authors WHERE name IS NOT NULL))
+UNION ALL SELECT 'listings', 'long_title', (SELECT count(*) FROM listings WHERE length(title) > 255)
+UNION ALL SELECT 'comments', 'duplicate_row',
+       (SELECT count(*) FROM comments) - (SELECT count(*) FROM (SELECT DISTINCT * FROM comments))
+UNION ALL SELECT 'comments', 'missing_parent',
+       (SELECT count(*) FROM comments WHERE parent_id IS NOT NULL AND parent_id NOT IN (SELECT comment_id FROM comments))
+UNION ALL SELECT 'comments', 'cross_post_parent',
+       (SELECT count(*) FROM comments r JOIN (SELECT DISTINCT ON (comment_id) comment_id, submission_id FROM comments) p
+          ON p.comment_id = r.parent_id WHERE p.submission_id <> r.submission_id)
+UNION ALL SELECT 'rules', 'unknown_community',
+       (SELECT count(*) FROM rules WHERE community IS NULL OR community NOT IN (SELECT display_name FROM communities WHERE display_name IS NOT NULL))
+UNION ALL SELECT 'communities', 'no_rules',
+       (SELECT count(*) FROM communities WHERE display_name IS NULL OR display_name NOT IN (SELECT community FROM rules WHERE community IS NOT NULL))
+"""
+
+DAILY_LEADERS_SQL = f"""
+WITH e AS ({ENRICH_SUBMISSIONS_SQL}),
+d AS (SELECT *, {_DAY.format(c='"timestamp"')} AS day FROM e)
+SELECT DISTINCT community, day,
+  first_value(author) OVER (PARTITION BY community, day ORDER BY upvotes DESC NULLS LAST, author ASC NULLS LAST) AS most_upvoted_author,
+  first_value(title) OVER (PARTITION BY community, day ORDER BY downvotes DESC NULLS LAST, title ASC NULLS LAST) AS higher_downvotes_title,
+  first_value(title) OVER (PARTITION BY community, day ORDER BY num_comments DESC NULLS LAST, title ASC NULLS LAST) AS most_num_comments_title,
+  first_value(title) OVER (PARTITION BY community, day ORDER BY score DESC NULLS LAST, title ASC NULLS LAST) AS highest_score_title,
+  first_value(author) OVER (PARTITION BY community, day ORDER BY comment_karma DESC NULLS LAST, author ASC NULLS LAST) AS highest_comment_karma_author
+FROM d
+"""

@@ -179,3 +179,34 @@ def audit_stored_results(spark: SparkSession, root: str) -> DataFrame:
     return (both.select("batch_id", status.alias("status"),
                         F.when(status == "mismatch", diffs).alias("mismatched"))
             .where(F.col("status").isNotNull()))
+
+
+PRODUCER_SESSIONS_SQL = f"""
+WITH {DECODED_SUBMISSIONS_CTE},
+g AS (SELECT "partition", "offset", "timestamp", id,
+             CASE WHEN lag("timestamp") OVER w IS NULL
+                    OR epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) > 300000000 THEN 1 ELSE 0 END AS s
+      FROM decoded WINDOW w AS (PARTITION BY "partition" ORDER BY "timestamp", "offset")),
+SELECT "partition", min("timestamp") AS session_start, max("timestamp") AS session_end,
+       count(*) AS records, count(DISTINCT id) AS posts
+FROM (SELECT *, sum(s) OVER (PARTITION BY "partition" ORDER BY "timestamp", "offset" ROWS UNBOUNDED PRECEDING) AS k
+      FROM g) x
+GROUP BY "partition", k
+"""
+
+AUDIT_STORED_RESULTS_SQL = f"""
+WITH r AS ({BATCH_SUMMARY_SQL}),
+j AS (SELECT coalesce(s.batch_id, CAST(r.batch_id AS DOUBLE)) AS batch_id, s.batch_id AS sb, r.batch_id AS rb,
+             concat_ws(',',
+               CASE WHEN s.most_upvoted_author IS DISTINCT FROM r.most_upvoted_author THEN 'most_upvoted_author' END,
+               CASE WHEN s.higher_downvotes_title IS DISTINCT FROM r.higher_downvotes_title THEN 'higher_downvotes_title' END,
+               CASE WHEN s.most_num_comments_title IS DISTINCT FROM r.most_num_comments_title THEN 'most_num_comments_title' END,
+               CASE WHEN s.highest_score_title IS DISTINCT FROM r.highest_score_title THEN 'highest_score_title' END,
+               CASE WHEN s.highest_comment_karma_author IS DISTINCT FROM r.highest_comment_karma_author THEN 'highest_comment_karma_author' END
+             ) AS diffs
+      FROM stored_results s FULL OUTER JOIN r ON s.batch_id = CAST(r.batch_id AS DOUBLE))
+SELECT batch_id,
+       CASE WHEN rb IS NULL THEN 'missing_recomputed' WHEN sb IS NULL THEN 'missing_stored' ELSE 'mismatch' END AS status,
+       CASE WHEN rb IS NOT NULL AND sb IS NOT NULL THEN diffs END AS mismatched
+FROM j WHERE rb IS NULL OR sb IS NULL OR diffs <> ''
+"""
