@@ -17,24 +17,24 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def decode_submission(value: Column) -> Column:
-    """Parse a submission payload into the eleven-field record struct.
+def parse_submission(value: Column) -> Column:
+    """The payload parsed against the submission wire schema (one parse)."""
+    return F.from_json(payload_text(value), schemas.SUBMISSION_WIRE, {"mode": "PERMISSIVE"})
+
+
+def submission_fields(wire: Column) -> list[Column]:
+    """The eleven record fields from a parsed payload.
 
     ``post_time`` accepts integer or float epoch seconds; a fraction truncates
     toward zero and a value outside BIGINT becomes null.
     """
-    wire = F.from_json(payload_text(value), schemas.SUBMISSION_WIRE, {"mode": "PERMISSIVE"})
-    fields = [
-        (wire.getField(name).try_cast("bigint") if name == "post_time" else wire.getField(name)).alias(name)
-        for name in schemas.SUBMISSION_FIELDS
-    ]
-    return F.struct(*fields)
+    return [(wire.getField(n).try_cast("bigint") if n == "post_time" else wire.getField(n)).alias(n)
+            for n in schemas.SUBMISSION_FIELDS]
 
 
-def decode_profile(value: Column) -> Column:
-    """Parse a profile payload into the eight-field profile struct."""
-    wire = F.from_json(payload_text(value), schemas.PROFILE, {"mode": "PERMISSIVE"})
-    return F.struct(*[wire.getField(n).alias(n) for n in schemas.PROFILE_FIELDS])
+def parse_profile(value: Column) -> Column:
+    """The payload parsed against the profile schema (one parse)."""
+    return F.from_json(payload_text(value), schemas.PROFILE, {"mode": "PERMISSIVE"})
 
 
 def encode_record(*cols: str | Column) -> Column:
@@ -43,13 +43,15 @@ def encode_record(*cols: str | Column) -> Column:
 
 
 def decoded_submissions(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Flatten decoded submission records: ``keep`` columns, the eleven fields, timestamp."""
-    return (messages
-            .select(*keep, decode_submission(F.col("value")).alias("record"), "timestamp")
-            .select(*keep, "record.*", "timestamp"))
+    """Flatten decoded submission records: ``keep`` columns, the eleven fields, timestamp.
+
+    The payload is parsed in its own projection and the fields are read from
+    that one result, so each message is parsed once however many fields are used.
+    """
+    parsed = messages.select(*keep, parse_submission(F.col("value")).alias("_wire"), "timestamp")
+    return parsed.select(*keep, *submission_fields(F.col("_wire")), "timestamp")
 
 
 def decoded_profiles(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
-    return (messages
-            .select(*keep, decode_profile(F.col("value")).alias("record"))
-            .select(*keep, "record.*"))
+    parsed = messages.select(*keep, parse_profile(F.col("value")).alias("_wire"))
+    return parsed.select(*keep, *[F.col("_wire").getField(n).alias(n) for n in schemas.PROFILE_FIELDS])
