@@ -45,6 +45,7 @@ CASES = {
     "daily_leaders": (listing_jobs.daily_leaders, listing_jobs.DAILY_LEADERS_SQL),
     "producer_sessions": (log_jobs.producer_sessions, log_jobs.PRODUCER_SESSIONS_SQL),
     "audit_stored_results": (log_jobs.audit_stored_results, log_jobs.AUDIT_STORED_RESULTS_SQL),
+    "first_level_comments": (listing_jobs.first_level_comments, listing_jobs.FIRST_LEVEL_COMMENTS_SQL),
 }
 
 

@@ -408,3 +408,40 @@ SELECT DISTINCT community, day,
   first_value(author) OVER (PARTITION BY community, day ORDER BY comment_karma DESC NULLS LAST, author ASC NULLS LAST) AS highest_comment_karma_author
 FROM d
 """
+
+
+FIRST_LEVEL_COMMENTS_SQL = """
+SELECT submission_id, CAST(count(*) AS INTEGER) AS first_level
+FROM (SELECT DISTINCT ON (comment_id) * FROM comments) c WHERE parent_id IS NULL GROUP BY 1
+"""
+
+
+def first_level_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level comments per post (posts with at least one)."""
+    counts = eops.thread_depth_counts(load(spark, root, "comments")[0])
+    return counts.where("first_level > 0").select("submission_id", "first_level")
+
+
+def second_level_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Direct replies to top-level comments per post (posts with at least one)."""
+    counts = eops.thread_depth_counts(load(spark, root, "comments")[0])
+    return counts.where("second_level > 0").select("submission_id", "second_level")
+
+
+def filter_communities(spark: SparkSession, root: str, names=eops.WATCHED) -> DataFrame:
+    """Listing rows of the watched communities."""
+    return eops.filter_communities(load(spark, root, "listings")[0], names)
+
+
+def project_submission(spark: SparkSession, root: str) -> DataFrame:
+    """Listing rows renamed to the submission record's eight post attributes."""
+    rows = eops.project_submission(load(spark, root, "listings")[0])
+    return rows.select("id", "title", "author", "post_time", "upvotes", "downvotes", "num_comments", "score")
+
+
+def encode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every enriched listing observation encoded as a JSON submission message."""
+    from ..functions.messages import encode_record
+    from .. import schemas
+    rows = eops.enrich_submissions(*load(spark, root, "listings", "authors", "comments"))
+    return rows.select("batch_id", "community", "hot_rank", encode_record(*schemas.SUBMISSION_FIELDS).alias("value"))

@@ -210,3 +210,44 @@ SELECT batch_id,
        CASE WHEN rb IS NOT NULL AND sb IS NOT NULL THEN diffs END AS mismatched
 FROM j WHERE rb IS NULL OR sb IS NULL OR diffs <> ''
 """
+
+
+def _batch_submissions(spark: SparkSession, root: str) -> DataFrame:
+    return leaders.submissions_with_batch(_messages(spark, root), dedupe=False)
+
+
+def most_upvoted_author(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, the author with the greatest maximum upvotes."""
+    return leaders.most_upvoted_author(_batch_submissions(spark, root))
+
+
+def higher_downvotes_title(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, the title of the row with most downvotes."""
+    return leaders.higher_downvotes_title(_batch_submissions(spark, root))
+
+
+def most_num_comments_title(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, the title of the row with most comments."""
+    return leaders.most_num_comments_title(_batch_submissions(spark, root))
+
+
+def highest_score_title(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, the title of the row with the highest score."""
+    return leaders.highest_score_title(_batch_submissions(spark, root))
+
+
+def highest_comment_karma_author(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, the author of the row with the highest comment karma."""
+    return leaders.highest_comment_karma_author(_batch_submissions(spark, root))
+
+
+def payload_to_string(spark: SparkSession, root: str) -> DataFrame:
+    """Submission-topic payloads as text with their record time."""
+    from ..functions.messages import payload_text
+    recs = ops.distinct_records(ops.topic_records(_messages(spark, root), schemas.SUBMISSION_TOPIC))
+    return recs.select(payload_text(F.col("value")).alias("value"), "timestamp")
+
+
+def flatten_record(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded submissions as twelve top-level columns (the record, then timestamp)."""
+    return ops.decode_messages(_messages(spark, root)).select(*schemas.SUBMISSION_FIELDS, "timestamp")

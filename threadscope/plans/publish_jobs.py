@@ -102,3 +102,14 @@ def poll_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
                               trigger={"availableNow": True})
     q.awaitTermination()
     return read_batches(spark, f"{ws}/out", SNAPSHOT_SCHEMA).drop("batch_id")
+
+
+def publish_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Publish submissions and profiles to their two topic folders in one run
+    and return what the folders hold (topic, value)."""
+    ws = workspace(spark, "publish_topics")
+    subs = submissions_to_publish(*[read_table(spark, root, t) for t in ("listings", "authors", "comments")])
+    profs = profiles_to_publish(read_table(spark, root, "communities"), read_table(spark, root, "rules"))
+    publish_topic(subs.select("value"), f"{ws}/topics", schemas.SUBMISSION_TOPIC)
+    publish_topic(profs.select("value"), f"{ws}/topics", schemas.PROFILE_TOPIC)
+    return spark.read.schema("value BINARY, topic STRING").parquet(f"{ws}/topics").select("topic", "value")

@@ -186,3 +186,13 @@ def approx_distinct_posts_stream(spark: SparkSession, root: str) -> DataFrame:
     upd = read_batches(spark, f"{ws}/updates", "window_start TIMESTAMP, approx_posts BIGINT, batch_id BIGINT")
     return (upd.groupBy("window_start")
             .agg(F.max_by("approx_posts", "batch_id").cast("bigint").alias("approx_posts")))
+
+
+def stream_batch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The storing stream with per-micro-batch summaries: raw rows first,
+    then one summary row per non-empty micro-batch; returns the summaries."""
+    ws = workspace(spark, "stream_batch_summary")
+    records = decoded_submission_stream(_messages_stream(spark, root))
+    q = store.start_store(records, f"{ws}/raw", f"{ws}/checkpoint", f"{ws}/summary", trigger=FINITE)
+    q.awaitTermination()
+    return store.read_summaries(spark, f"{ws}/summary")
