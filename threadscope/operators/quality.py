@@ -38,32 +38,45 @@ def _count(df: DataFrame) -> DataFrame:
 def validate_landing(listings: DataFrame, authors: DataFrame, comments: DataFrame,
                      communities: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per fixed check with the number of rows breaking it (every copy
-    of a repeated row counts)."""
-    names = communities.select(F.col("display_name").alias("_cn")).distinct()
-    author_names = authors.select(F.col("name").alias("_an")).distinct()
-    comment_parents = (distinct_comments(comments)
-                       .select(F.col("comment_id").alias("_pid"), F.col("submission_id").alias("_psid")))
-    replies = comments.where(F.col("parent_id").isNotNull()).join(
-        comment_parents, F.col("parent_id") == F.col("_pid"), "left")
-    checks = [
-        ("listings", "duplicate_row", _excess_copies(listings)),
-        ("listings", "unknown_community",
-         _count(listings.join(names, F.col("community") == F.col("_cn"), "left_anti"))),
-        ("listings", "null_author", _count(listings.where(F.col("author").isNull()))),
-        ("listings", "unknown_author",
-         _count(listings.where(F.col("author").isNotNull())
-                .join(author_names, F.col("author") == F.col("_an"), "left_anti"))),
-        ("listings", "long_title", _count(listings.where(F.length("title") > TEXT_LIMIT))),
-        ("comments", "duplicate_row", _excess_copies(comments)),
-        ("comments", "missing_parent", _count(replies.where(F.col("_pid").isNull()))),
-        ("comments", "cross_post_parent",
-         _count(replies.where(F.col("_pid").isNotNull() & (F.col("_psid") != F.col("submission_id"))))),
-        ("rules", "unknown_community",
-         _count(rules.join(names, F.col("community") == F.col("_cn"), "left_anti"))),
-        ("communities", "no_rules",
-         _count(communities.join(rules.select(F.col("community").alias("_rc")).distinct(),
-                                 F.col("display_name") == F.col("_rc"), "left_anti"))),
+    of a repeated row counts).
+
+    The large tables are read twice each: once for exact-copy counts, once
+    for all other checks fused into a single aggregation after the lookups.
+    """
+    names = communities.select(F.col("display_name").alias("_cn"), F.lit(1).alias("_known_c")).distinct()
+    author_names = authors.select(F.col("name").alias("_an"), F.lit(1).alias("_known_a")).distinct()
+    parents = (distinct_comments(comments)
+               .select(F.col("comment_id").alias("_pid"), F.col("submission_id").alias("_psid")))
+
+    lst = (listings.join(names, F.col("community") == F.col("_cn"), "left")
+           .join(author_names, F.col("author") == F.col("_an"), "left"))
+    lst_counts = lst.agg(
+        F.count(F.when(F.col("_known_c").isNull(), 1)).alias("unknown_community"),
+        F.count(F.when(F.col("author").isNull(), 1)).alias("null_author"),
+        F.count(F.when(F.col("author").isNotNull() & F.col("_known_a").isNull(), 1)).alias("unknown_author"),
+        F.count(F.when(F.length("title") > TEXT_LIMIT, 1)).alias("long_title"))
+    com = comments.join(parents, F.col("parent_id") == F.col("_pid"), "left")
+    com_counts = com.agg(
+        F.count(F.when(F.col("parent_id").isNotNull() & F.col("_pid").isNull(), 1)).alias("missing_parent"),
+        F.count(F.when(F.col("_pid").isNotNull() & (F.col("_psid") != F.col("submission_id")), 1))
+        .alias("cross_post_parent"))
+    rule_counts = (rules.join(names, F.col("community") == F.col("_cn"), "left")
+                   .agg(F.count(F.when(F.col("_known_c").isNull(), 1)).alias("unknown_community")))
+    ruled = rules.select(F.col("community").alias("_rc")).distinct()
+    no_rules = (communities.join(ruled, F.col("display_name") == F.col("_rc"), "left_anti")
+                .agg(F.count(F.lit(1)).alias("no_rules")))
+
+    def rows(df: DataFrame, table: str, checks: list[str]) -> DataFrame:
+        return df.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("check_name"),
+                     F.col(c).cast("bigint").alias("violations")) for c in checks])).alias("r")).select("r.*")
+
+    parts = [
+        rows(_excess_copies(listings).withColumnRenamed("v", "duplicate_row"), "listings", ["duplicate_row"]),
+        rows(lst_counts, "listings", ["unknown_community", "null_author", "unknown_author", "long_title"]),
+        rows(_excess_copies(comments).withColumnRenamed("v", "duplicate_row"), "comments", ["duplicate_row"]),
+        rows(com_counts, "comments", ["missing_parent", "cross_post_parent"]),
+        rows(rule_counts, "rules", ["unknown_community"]),
+        rows(no_rules, "communities", ["no_rules"]),
     ]
-    parts = [df.select(F.lit(t).alias("table_name"), F.lit(c).alias("check_name"),
-                       F.col("v").cast("bigint").alias("violations")) for t, c, df in checks]
     return reduce(DataFrame.unionByName, parts)
