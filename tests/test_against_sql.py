@@ -2,7 +2,7 @@
 
 import pytest
 
-from threadscope.plans import listing_jobs, log_jobs
+from threadscope.plans import listing_jobs, log_jobs, state_jobs
 
 from .conftest import assert_same_rows, data_dir
 
@@ -46,6 +46,13 @@ CASES = {
     "producer_sessions": (log_jobs.producer_sessions, log_jobs.PRODUCER_SESSIONS_SQL),
     "audit_stored_results": (log_jobs.audit_stored_results, log_jobs.AUDIT_STORED_RESULTS_SQL),
     "first_level_comments": (listing_jobs.first_level_comments, listing_jobs.FIRST_LEVEL_COMMENTS_SQL),
+    "decode_profiles": (log_jobs.decode_profiles, log_jobs.DECODE_PROFILES_SQL),
+    "subscriber_growth": (log_jobs.subscriber_growth, log_jobs.SUBSCRIBER_GROWTH_SQL),
+    "dedup_messages": (log_jobs.dedup_messages, log_jobs.DEDUP_MESSAGES_SQL),
+    "unknown_fields": (log_jobs.unknown_fields, log_jobs.UNKNOWN_FIELDS_SQL),
+    "decode_quality_hourly": (log_jobs.decode_quality_hourly, log_jobs.DECODE_QUALITY_HOURLY_SQL),
+    "upsert_post_state": (state_jobs.upsert_post_state, state_jobs.UPSERT_POST_STATE_SQL),
+    "check_sink_contract": (state_jobs.check_sink_contract, state_jobs.CHECK_SINK_CONTRACT_SQL),
 }
 
 

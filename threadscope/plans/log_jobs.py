@@ -251,3 +251,96 @@ def payload_to_string(spark: SparkSession, root: str) -> DataFrame:
 def flatten_record(spark: SparkSession, root: str) -> DataFrame:
     """Decoded submissions as twelve top-level columns (the record, then timestamp)."""
     return ops.decode_messages(_messages(spark, root)).select(*schemas.SUBMISSION_FIELDS, "timestamp")
+
+
+def _profile_text(name: str) -> str:
+    return (f"CASE WHEN json_type(j, '$.{name}') = 'VARCHAR' OR json_type(j, '$.{name}') IN "
+            f"('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN json_extract_string(j, '$.{name}') END AS {name}")
+
+
+# Decoded profile records (one per distinct record), as DuckDB SQL.
+DECODED_PROFILES_CTE = f"""
+precs AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp",
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN decode(value) END AS j
+  FROM messages WHERE topic = 'forum.profiles'
+), profiles AS (
+  SELECT "partition", "offset", "timestamp",
+         {_profile_text('name')},
+         {_int_field('subscribers', 'BIGINT')}, {_int_field('active_users', 'BIGINT')},
+         {_profile_text('description')},
+         CASE WHEN json_type(j, '$.created_utc') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN TRY_CAST(json_extract_string(j, '$.created_utc') AS DOUBLE) END AS created_utc,
+         {_profile_text('url')},
+         CASE WHEN json_type(j, '$.nsfw') = 'BOOLEAN'
+              THEN CAST(json_extract_string(j, '$.nsfw') AS BOOLEAN) END AS nsfw,
+         CASE WHEN json_type(j, '$.rules') = 'ARRAY'
+              THEN CAST(json_extract_string(j, '$.rules[*]') AS VARCHAR[]) END AS rules
+  FROM precs
+)"""
+
+DECODE_PROFILES_SQL = f"WITH {DECODED_PROFILES_CTE} SELECT * FROM profiles"
+
+SUBSCRIBER_GROWTH_SQL = f"""
+WITH {DECODED_PROFILES_CTE},
+d AS (SELECT name, DATE '1970-01-01' + CAST(floor(epoch_us("timestamp") / 86400000000) AS INTEGER) AS day,
+             arg_max(subscribers, ("timestamp", "partition", "offset")) AS subscribers
+      FROM profiles WHERE name IS NOT NULL AND subscribers IS NOT NULL GROUP BY 1, 2)
+SELECT name, day, subscribers, subscribers - lag(subscribers) OVER (PARTITION BY name ORDER BY day) AS change
+FROM d
+"""
+
+DEDUP_MESSAGES_SQL = f"""
+WITH {DECODED_SUBMISSIONS_CTE},
+r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages WHERE topic = 'forum.submissions'),
+k AS (SELECT "partition", "offset" FROM (
+        SELECT "partition", "offset", value, "timestamp",
+               lag("timestamp") OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS prev
+        FROM r) x
+      WHERE value IS NULL OR prev IS NULL OR epoch_us("timestamp") - epoch_us(prev) > 30000000)
+SELECT d."partition", d."offset", d."timestamp", d.id, d.title, d.author, d.post_time, d.upvotes, d.downvotes,
+       d.num_comments, d.score, d.comment_karma, d.first_level_comments_count, d.second_level_comments_count
+FROM decoded d JOIN k USING ("partition", "offset")
+"""
+
+UNKNOWN_FIELDS_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "timestamp",
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN json_keys(decode(value)) END AS keys
+  FROM messages WHERE topic IN ('forum.submissions', 'forum.profiles')
+), f AS (
+  SELECT DISTINCT topic, "timestamp", rowid_, unnest(keys) AS field
+  FROM (SELECT *, row_number() OVER () AS rowid_ FROM r WHERE keys IS NOT NULL) x
+)
+SELECT topic, field, count(*) AS records, min("timestamp") AS first_seen FROM f
+WHERE NOT ((topic = 'forum.submissions' AND field IN ('id', 'title', 'author', 'post_time', 'upvotes',
+             'downvotes', 'num_comments', 'score', 'comment_karma', 'first_level_comments_count',
+             'second_level_comments_count'))
+        OR (topic = 'forum.profiles' AND field IN ('name', 'subscribers', 'active_users', 'description',
+             'created_utc', 'url', 'nsfw', 'rules')))
+GROUP BY topic, field
+"""
+
+DECODE_QUALITY_HOURLY_SQL = f"""
+WITH {DECODED_SUBMISSIONS_CTE}, {DECODED_PROFILES_CTE},
+n AS (
+  SELECT 'forum.submissions' AS topic, "timestamp", 11 AS fields,
+         (id IS NULL)::INT + (title IS NULL)::INT + (author IS NULL)::INT + (post_time IS NULL)::INT
+         + (upvotes IS NULL)::INT + (downvotes IS NULL)::INT + (num_comments IS NULL)::INT
+         + (score IS NULL)::INT + (comment_karma IS NULL)::INT + (first_level_comments_count IS NULL)::INT
+         + (second_level_comments_count IS NULL)::INT AS nulls
+  FROM decoded
+  UNION ALL
+  SELECT 'forum.profiles', "timestamp", 8,
+         (name IS NULL)::INT + (subscribers IS NULL)::INT + (active_users IS NULL)::INT
+         + (description IS NULL)::INT + (created_utc IS NULL)::INT + (url IS NULL)::INT
+         + (nsfw IS NULL)::INT + (rules IS NULL)::INT
+  FROM profiles)
+SELECT topic, make_timestamp(CAST(floor(epoch_us("timestamp") / 3600000000) * 3600000000 AS BIGINT)) AS hour,
+       count(*) AS records, count(*) FILTER (WHERE nulls = 0) AS "full",
+       count(*) FILTER (WHERE nulls > 0 AND nulls < fields) AS partial,
+       count(*) FILTER (WHERE nulls = fields) AS unparsed
+FROM n GROUP BY 1, 2
+"""

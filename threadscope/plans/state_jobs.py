@@ -114,3 +114,41 @@ def profile_versions(spark: SparkSession, root: str) -> DataFrame:
     profiles = mops.decode_profiles(read_table(spark, root, "messages"))
     merge_profile_history(spark, f"{ws}/history", profiles)
     return merge_profile_history(spark, f"{ws}/history", profiles)
+
+
+UPSERT_POST_STATE_SQL = """
+WITH d AS (SELECT DISTINCT ON (poll_id, community, hot_rank) * FROM listings),
+s AS (
+  SELECT id,
+         arg_min(struct_pack(community, hot_rank, title, author, created_utc, ups, downs, num_comments, score,
+                             polled_at),
+                 (-epoch_us(polled_at), -poll_id, hot_rank, community)) AS latest,
+         min(polled_at) AS first_polled_at, count(*) AS n_observations
+  FROM d GROUP BY id)
+SELECT id, latest.community, latest.hot_rank, latest.title, latest.author, latest.created_utc, latest.ups,
+       latest.downs, latest.num_comments, latest.score, first_polled_at, latest.polled_at AS last_polled_at,
+       n_observations
+FROM s
+"""
+
+CHECK_SINK_CONTRACT_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") "partition", "offset",
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN decode(value) END AS j
+  FROM messages WHERE topic = 'forum.submissions'
+), d AS (
+  SELECT "partition", "offset",
+         CASE WHEN json_type(j, '$.id') <> 'NULL' THEN json_extract_string(j, '$.id') END AS id,
+         CASE WHEN json_type(j, '$.title') <> 'NULL' THEN json_extract_string(j, '$.title') END AS title,
+         CASE WHEN json_type(j, '$.author') <> 'NULL' THEN json_extract_string(j, '$.author') END AS author
+  FROM r
+), c AS (
+  SELECT *, concat_ws(',', CASE WHEN length(id) > 255 THEN 'id' END,
+                           CASE WHEN length(title) > 255 THEN 'title' END,
+                           CASE WHEN length(author) > 255 THEN 'author' END) AS why
+  FROM d
+)
+SELECT "partition", "offset", id, title, author, why = '' AS accepted, CASE WHEN why <> '' THEN why END AS reason
+FROM c
+"""
