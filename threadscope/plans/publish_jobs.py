@@ -59,11 +59,14 @@ def snapshot_batch(batch: DataFrame, batch_id: int, out_path: str, authors: Data
                    profiles: DataFrame, watched=eops.WATCHED, n: int = 10) -> None:
     """One micro-batch of landed listings: publish each new poll's top
     submissions and one profile per watched community listed in it.
-    Polls already published (a poll landing again, late) are skipped."""
+    A (poll, community) listing already published (landing again, late) is
+    skipped; every published listing has its profile row, so those rows are
+    the record of what was published."""
     spark = batch.sparkSession
     rows = eops.filter_communities(batch, watched)
-    done = read_batches(spark, out_path, SNAPSHOT_SCHEMA).select("poll_id").distinct()
-    rows = rows.join(done, "poll_id", "left_anti")
+    done = (read_batches(spark, out_path, SNAPSHOT_SCHEMA)
+            .where(F.col("topic") == schemas.PROFILE_TOPIC).select("poll_id", "community").distinct())
+    rows = rows.join(done, ["poll_id", "community"], "left_anti")
     if rows.isEmpty():
         return
     subs = submissions_to_publish(rows, authors, comments, watched, n).select(

@@ -66,10 +66,14 @@ def workspace(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder
+    and read it back.
 
     Iterative jobs call this each round so that a lost executor replays one
-    round, not the whole loop, and plans stay small.
+    round, not the whole loop, and plans stay small. Writing a table computes
+    the round once (an RDD checkpoint would compute it a second time to save
+    it) and stores it compressed and columnar.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/threadscope/rounds/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

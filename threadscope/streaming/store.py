@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators.leaders import batch_summary
-from ..sources.sinks import guard_fresh_checkpoint, overwrite_batch, read_batches, write_summary
+from ..sources.sinks import _has_data, guard_fresh_checkpoint, overwrite_batch, read_batches
 
 RAW_COLUMNS = [f.name for f in schemas.RAW_SUBMISSIONS.fields if f.name != "batch_id"]
 
@@ -33,10 +33,11 @@ def store_batch(batch: DataFrame, batch_id: int, raw_path: str, summary_path: st
         overwrite_batch(batch.select(*RAW_COLUMNS), raw_path, batch_id)
         if between_writes is not None:
             between_writes(batch_id)
-        if summary_path:
-            row = batch_summary(batch, by=()).select(F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                                    *schemas.SUMMARY_LABELS)
-            write_summary(row, summary_path)
+        if summary_path and not _has_data(batch.sparkSession, f"{summary_path}/batch_id={batch_id}"):
+            # First write wins: a replayed batch finds its summary partition and
+            # leaves it; checking one partition keeps this O(1) per batch.
+            row = batch_summary(batch, by=()).select(*schemas.SUMMARY_LABELS)
+            row.write.mode("append").parquet(f"{summary_path}/batch_id={batch_id}")
     except Exception:
         if on_error != "quarantine" or not quarantine_path:
             raise
