@@ -200,6 +200,7 @@ def test_quarantine_keeps_the_stream_going(spark, workdir):
            quarantine_path=f"{ws}/quarantine").awaitTermination()
     assert set(_summaries(spark, ws)) == {0, 2}
     assert store.read_raw(spark, f"{ws}/quarantine").count() == 3
+    assert store.read_raw(spark, f"{ws}/raw").count() == 6
 
 
 def test_batch_summary_equals_stream_summary(spark, workdir):

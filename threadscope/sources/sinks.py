@@ -37,6 +37,18 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def drop_batch(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Remove partition ``batch_id=<id>`` of a batch table. Only the storing
+    stream calls this, for a partition it wrote moments before in the same
+    micro-batch, when that batch is diverted to quarantine."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={batch_id}")
+    fs = p.getFileSystem(conf)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def publish_topic(messages: DataFrame, path: str, topic: str, fmt: str = "parquet",
                   options: dict[str, str] | None = None) -> None:
     """Append ``value`` rows as unkeyed messages of ``topic``.

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators.leaders import batch_summary
-from ..sources.sinks import _has_data, guard_fresh_checkpoint, overwrite_batch, read_batches
+from ..sources.sinks import _has_data, drop_batch, guard_fresh_checkpoint, overwrite_batch, read_batches
 
 RAW_COLUMNS = [f.name for f in schemas.RAW_SUBMISSIONS.fields if f.name != "batch_id"]
 
@@ -25,12 +25,15 @@ def store_batch(batch: DataFrame, batch_id: int, raw_path: str, summary_path: st
                 between_writes: Callable[[int], None] | None = None) -> None:
     """Process one micro-batch: skip it when empty, append raw rows, then
     write its summary. ``on_error='quarantine'`` diverts a failing batch's
-    rows to the quarantine table and lets the stream go on."""
+    rows to the quarantine table (and out of the raw table) and lets the
+    stream go on; the default re-raises, so the batch is retried on restart."""
     if batch.isEmpty():
         return
     batch = batch.persist()
+    raw_written = False
     try:
         overwrite_batch(batch.select(*RAW_COLUMNS), raw_path, batch_id)
+        raw_written = True
         if between_writes is not None:
             between_writes(batch_id)
         if summary_path and not _has_data(batch.sparkSession, f"{summary_path}/batch_id={batch_id}"):
@@ -41,7 +44,11 @@ def store_batch(batch: DataFrame, batch_id: int, raw_path: str, summary_path: st
     except Exception:
         if on_error != "quarantine" or not quarantine_path:
             raise
+        # The whole batch moves to quarantine: its raw partition, written
+        # above in this call, is taken back so no row is stored twice.
         overwrite_batch(batch.select(*RAW_COLUMNS), quarantine_path, batch_id)
+        if raw_written:
+            drop_batch(batch.sparkSession, raw_path, batch_id)
     finally:
         batch.unpersist()
 
