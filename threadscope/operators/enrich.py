@@ -32,13 +32,13 @@ def hot_top_n(listings: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows of each (poll, community) listing by hot rank,
     ties by post id. Copies are removed on the way.
 
-    Both steps need rows clustered by (poll_id, community): the de-duplication
-    and the ranking share one exchange, and Spark's group limit trims each
-    listing to ``n`` rows before the window sorts it.
+    Copies are dropped first, with map-side de-duplication, so even a mass of
+    copies of one row never reaches a single task; the window then sees each
+    listing once, and Spark's group limit trims it to ``n`` rows before the
+    sort.
     """
     w = Window.partitionBy("poll_id", "community").orderBy("hot_rank", "id")
-    deduped = listings.repartition("poll_id", "community").dropDuplicates(LISTING_KEY)
-    return (deduped.withColumn("_rn", F.row_number().over(w))
+    return (distinct_listings(listings).withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") <= n).drop("_rn"))
 
 
