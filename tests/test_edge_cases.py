@@ -122,3 +122,15 @@ def test_top_n_filter_rules_profile_and_sink_contract(spark):
         .withColumn("id", F.lit("i")).withColumn("author", F.lit("a"))
     checked = {r["offset"]: (r["accepted"], r["reason"]) for r in quality.check_sink_contract(df).collect()}
     assert checked == {0: (True, None), 1: (True, None), 2: (True, None), 3: (False, "title")}
+
+
+def test_post_time_exact_at_bigint_edges(spark):
+    payloads = ['{"post_time": 9223372036854775807}', '{"post_time": 9223372036854775808}',
+                '{"post_time": 9007199254740993}', '{"post_time": -9223372036854775808}',
+                '{"post_time": 1e300}', '{"post_time": "17"}', '{"post_time": 12.9}', '{"post_time": -12.9}']
+    rows = [(i, bytearray(p.encode())) for i, p in enumerate(payloads)]
+    env = (spark.createDataFrame(rows, "offset BIGINT, value BINARY")
+           .withColumn("partition", F.lit(0)).withColumn("timestamp", F.current_timestamp()))
+    got = {r["offset"]: r["post_time"] for r in decoded_submissions(env).collect()}
+    assert got == {0: 9223372036854775807, 1: None, 2: 9007199254740993, 3: -9223372036854775808,
+                   4: None, 5: None, 6: 12, 7: -12}

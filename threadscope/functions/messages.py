@@ -22,13 +22,28 @@ def parse_submission(value: Column) -> Column:
     return F.from_json(payload_text(value), schemas.SUBMISSION_WIRE, {"mode": "PERMISSIVE"})
 
 
-def submission_fields(wire: Column) -> list[Column]:
-    """The eleven record fields from a parsed payload.
+_EXACT_DOUBLE = float(2 ** 53)
+
+
+def _post_time(wire: Column, text: Column | None) -> Column:
+    """Epoch seconds from the parsed double: a fraction truncates toward zero,
+    a value outside BIGINT is null. Beyond 2^53 a double is no longer exact,
+    so there the number's own text is read again (a rare, lazy branch)."""
+    d = wire.getField("post_time")
+    if text is None:
+        return d.try_cast("bigint")
+    exact = F.get_json_object(text, "$.post_time").try_cast("decimal(38,6)").try_cast("bigint")
+    return F.when(F.abs(d) < F.lit(_EXACT_DOUBLE), d.try_cast("bigint")).when(d.isNotNull(), exact)
+
+
+def submission_fields(wire: Column, text: Column | None = None) -> list[Column]:
+    """The eleven record fields from a parsed payload (``text`` is the
+    payload text, used only for very large ``post_time`` values).
 
     ``post_time`` accepts integer or float epoch seconds; a fraction truncates
     toward zero and a value outside BIGINT becomes null.
     """
-    return [(wire.getField(n).try_cast("bigint") if n == "post_time" else wire.getField(n)).alias(n)
+    return [(_post_time(wire, text) if n == "post_time" else wire.getField(n)).alias(n)
             for n in schemas.SUBMISSION_FIELDS]
 
 
@@ -48,8 +63,10 @@ def decoded_submissions(messages: DataFrame, keep: tuple[str, ...] = ("partition
     The payload is parsed in its own projection and the fields are read from
     that one result, so each message is parsed once however many fields are used.
     """
-    parsed = messages.select(*keep, parse_submission(F.col("value")).alias("_wire"), "timestamp")
-    return parsed.select(*keep, *submission_fields(F.col("_wire")), "timestamp")
+    parsed = messages.select(*keep, parse_submission(F.col("value")).alias("_wire"), "timestamp",
+                             F.col("value").alias("_value"))
+    fields = submission_fields(F.col("_wire"), payload_text(F.col("_value")))
+    return parsed.select(*keep, *fields, "timestamp")
 
 
 def decoded_profiles(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:

@@ -30,7 +30,9 @@ recs AS (
 ), decoded AS (
   SELECT "partition", "offset",
          {_text_field('id')}, {_text_field('title')}, {_text_field('author')},
-         CASE WHEN json_type(j, '$.post_time') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         CASE WHEN json_type(j, '$.post_time') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.post_time') AS BIGINT)
+              WHEN json_type(j, '$.post_time') = 'DOUBLE'
               THEN TRY_CAST(trunc(TRY_CAST(json_extract_string(j, '$.post_time') AS DOUBLE)) AS BIGINT)
          END AS post_time,
          {_int_field('upvotes')}, {_int_field('downvotes')}, {_int_field('num_comments')},
