@@ -13,7 +13,7 @@ from .. import schemas
 from ..functions.messages import decoded_profiles, decoded_submissions, payload_text
 from ..functions.timeutil import (MICROS_PER_SECOND, seconds_between, truncate_micros,
                                   utc_day, utc_hour_start)
-from .ordered import blocked_lag, blocked_running_max
+from .ordered import blocked_gap_sessions, blocked_lag, blocked_running_max
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -150,15 +150,11 @@ def producer_sessions(messages: DataFrame, gap_seconds: int = 300,
     """Sender sessions per partition: a new session starts where the gap to
     the previous record's timestamp exceeds ``gap_seconds``."""
     records = distinct_records(topic_records(messages, schemas.SUBMISSION_TOPIC))
-    decoded = decoded_submissions(records).select("partition", "offset", "timestamp", "id")
-    block = truncate_micros(F.col("timestamp"), block_micros)
-    order = ["timestamp", "offset"]
-    with_prev = blocked_lag(decoded, ["partition"], block, order, "timestamp", "_prev")
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("_prev").isNull()
-                         | (F.unix_micros("timestamp") - F.unix_micros("_prev") > gap_seconds * MICROS_PER_SECOND),
-                         F.col("timestamp")))
-    tagged = blocked_running_max(starts, ["partition"], block, order, "_start", "session_start")
+    decoded = (decoded_submissions(records).select("partition", "offset", "timestamp", "id")
+               .withColumn("_t", F.unix_micros("timestamp")))
+    tagged = blocked_gap_sessions(decoded, ["partition"], F.floor(F.col("_t") / block_micros),
+                                  ["_t", "offset"], "_t", gap_seconds * MICROS_PER_SECOND, "_start")
+    tagged = tagged.withColumn("session_start", F.timestamp_micros("_start"))
     return (tagged.groupBy("partition", "session_start")
             .agg(F.max("timestamp").alias("session_end"),
                  F.count(F.lit(1)).alias("records"),
