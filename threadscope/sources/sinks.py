@@ -71,6 +71,21 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
+def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str],
+                batchsize: int = 10_000, num_partitions: int | None = None) -> None:
+    """Append rows to a database table over JDBC.
+
+    Each partition commits on its own, so a replayed micro-batch can append
+    its rows again: this path is at-least-once, unlike the partition-overwrite
+    Parquet table. ``num_partitions`` caps concurrent connections.
+    """
+    props = {**properties, "batchsize": str(batchsize)}
+    if num_partitions:
+        props["numPartitions"] = str(num_partitions)
+        df = df.coalesce(num_partitions)
+    df.write.jdbc(url, table, mode="append", properties=props)
+
+
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a batch-partitioned table back with its declared schema (the
     partition value would otherwise be inferred as INT)."""
