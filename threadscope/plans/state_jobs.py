@@ -12,7 +12,7 @@ from ..operators.enrich import LISTING_KEY, distinct_listings
 from ..operators.leaders import batch_summary, submissions_with_batch
 from ..session import workspace
 from ..sources.landing import read_table
-from ..sources.sinks import _has_data, write_checked
+from ..sources.sinks import has_data, write_checked
 from ..sources.sinks import write_summary as merge_summary
 
 
@@ -53,7 +53,7 @@ def merge_post_state(spark: SparkSession, state_dir: str, listings: DataFrame) -
     """
     commits = f"{state_dir}/commits"
     last = -1
-    if _has_data(spark, commits):
+    if has_data(spark, commits):
         last = spark.read.parquet(commits).agg(F.max("merge")).first()[0]
     n = last + 1
     obs = distinct_listings(listings)
@@ -93,7 +93,7 @@ def merge_profile_history(spark: SparkSession, history_dir: str, profiles: DataF
     """
     cur = f"{history_dir}/current"
     runs = mops.profile_runs(profiles)
-    if _has_data(spark, cur):
+    if has_data(spark, cur):
         stored = spark.read.parquet(cur)
         starts = stored.select("name", F.col("valid_from").alias("timestamp"), F.lit(-1).alias("partition"),
                                F.lit(-1).cast("bigint").alias("offset"), *mops.PROFILE_CONTENT)

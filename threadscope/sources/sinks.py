@@ -22,7 +22,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
+def has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds any data file (ignores markers and hidden files)."""
     if not _exists(spark, path):
         return False
@@ -102,7 +102,7 @@ def write_summary(summary: DataFrame, path: str) -> DataFrame:
     this is a listing of partition folders, not a scan)."""
     spark = summary.sparkSession
     new = summary
-    if _has_data(spark, path):
+    if has_data(spark, path):
         stored = spark.read.schema(schemas.SUMMARY).parquet(path).select("batch_id").distinct()
         new = summary.join(stored, "batch_id", "left_anti")
     new = new.dropDuplicates(["batch_id"])
@@ -123,8 +123,8 @@ def write_checked(rows: DataFrame, accepted_path: str, rejected_path: str, limit
 def guard_fresh_checkpoint(spark: SparkSession, checkpoint: str, *targets: str) -> None:
     """Refuse to start a new checkpoint against non-empty targets: a new
     checkpoint restarts batch ids at 0, which would collide with stored ids."""
-    started = _has_data(spark, os.path.join(checkpoint, "offsets")) if checkpoint else False
+    started = has_data(spark, os.path.join(checkpoint, "offsets")) if checkpoint else False
     if not started:
         for t in targets:
-            if _has_data(spark, t):
+            if has_data(spark, t):
                 raise RuntimeError(f"refusing a fresh checkpoint at {checkpoint}: target {t} is not empty")

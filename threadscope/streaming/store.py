@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators.leaders import batch_summary
-from ..sources.sinks import _has_data, drop_batch, guard_fresh_checkpoint, overwrite_batch, read_batches
+from ..sources.sinks import has_data, drop_batch, guard_fresh_checkpoint, overwrite_batch, read_batches
 
 RAW_COLUMNS = [f.name for f in schemas.RAW_SUBMISSIONS.fields if f.name != "batch_id"]
 
@@ -36,7 +36,7 @@ def store_batch(batch: DataFrame, batch_id: int, raw_path: str, summary_path: st
         raw_written = True
         if between_writes is not None:
             between_writes(batch_id)
-        if summary_path and not _has_data(batch.sparkSession, f"{summary_path}/batch_id={batch_id}"):
+        if summary_path and not has_data(batch.sparkSession, f"{summary_path}/batch_id={batch_id}"):
             # First write wins: a replayed batch finds its summary partition and
             # leaves it; checking one partition keeps this O(1) per batch.
             row = batch_summary(batch, by=()).select(*schemas.SUMMARY_LABELS)
