@@ -15,7 +15,7 @@ from threadscope.functions.messages import decoded_profiles, decoded_submissions
 from threadscope.operators import listings as lops
 from threadscope.operators.leaders import batch_summary
 from threadscope.plans import log_jobs, publish_jobs, state_jobs
-from threadscope.sources.sinks import write_summary
+from threadscope.sources.sinks import read_batches, write_summary
 from threadscope.streaming import jobs, store
 from threadscope.streaming.sources import decoded_submission_stream, topic_stream
 
@@ -234,3 +234,21 @@ def test_post_state_is_idempotent_and_order_free(spark, workdir):
     merged = lops.post_state_rows(state_jobs.merge_post_state(spark, f"{workdir}/s", listings))
     cols = whole.columns
     assert _rows(merged, cols) == _rows(whole, cols)
+
+
+def test_window_updates_track_totals(spark, workdir):
+    _land(spark, f"{workdir}/in", BATCHES)
+    rec = decoded_submission_stream(topic_stream(spark, f"{workdir}/in", max_files_per_trigger=1), dedupe=False)
+    jobs.start_window_counts(rec, f"{workdir}/inc", f"{workdir}/ck", minutes=10, trigger=FINITE,
+                             updates_path=f"{workdir}/upd").awaitTermination()
+    totals = {r["window_start"]: (r["records"], r["posts"], r["authors"])
+              for r in jobs.window_totals(spark, f"{workdir}/inc").collect()}
+    assert sum(t[0] for t in totals.values()) == 9
+    upd = read_batches(spark, f"{workdir}/upd",
+                       "window_start TIMESTAMP, window_end TIMESTAMP, records BIGINT, posts BIGINT, "
+                       "authors BIGINT, batch_id BIGINT")
+    assert upd.select("batch_id").distinct().count() == 3
+    latest = {r["window_start"]: tuple(r["v"]) for r in
+              upd.groupBy("window_start").agg(F.max_by(F.struct("records", "posts", "authors"), "batch_id").alias("v"))
+              .collect()}
+    assert latest == totals

@@ -117,13 +117,15 @@ WINDOW_COUNT_KINDS = {"r": "records", "p": "posts", "a": "authors"}
 
 
 def start_window_counts(records: DataFrame, increments_path: str, checkpoint: str,
-                        minutes: int = 10, trigger=None):
+                        minutes: int = 10, trigger=None, updates_path: str | None = None):
     """Exact per-window record, post and author counts, late records included.
 
     Each record contributes the distinct keys (window, 'r', record key),
     (window, 'p', id) and (window, 'a', author); a stateful de-duplication
     passes each key once, so every micro-batch only adds counts. The
     per-batch increments are written replay-safely; totals are their sums.
+    With ``updates_path`` each micro-batch also emits the current totals of
+    the windows it touched.
     """
     step = minutes * 60 * MICROS_PER_SECOND
     ws = truncate_micros(F.col("timestamp"), step).alias("window_start")
@@ -138,14 +140,24 @@ def start_window_counts(records: DataFrame, increments_path: str, checkpoint: st
     def process(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("window_start", "kind").agg(F.count(F.lit(1)).alias("n"))
         overwrite_batch(counts, increments_path, batch_id)
+        if updates_path:
+            # Emit the touched windows' totals as of this batch.
+            spark = batch.sparkSession
+            touched = counts.select("window_start").distinct()
+            totals = window_totals(spark, increments_path, minutes, upto=batch_id).join(touched, "window_start")
+            overwrite_batch(totals, updates_path, batch_id)
 
     return (keys.writeStream.outputMode("append").foreachBatch(process)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "0 seconds"})).start())
 
 
-def window_totals(spark: SparkSession, increments_path: str, minutes: int = 10) -> DataFrame:
+def window_totals(spark: SparkSession, increments_path: str, minutes: int = 10,
+                  upto: int | None = None) -> DataFrame:
+    """Per-window totals from the increments of batches up to ``upto`` (all by default)."""
     inc = read_batches(spark, increments_path, "window_start TIMESTAMP, kind STRING, n BIGINT, batch_id BIGINT")
+    if upto is not None:
+        inc = inc.where(F.col("batch_id") <= upto)
     sums = [F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).cast("bigint").alias(name)
             for k, name in WINDOW_COUNT_KINDS.items()]
     return (inc.groupBy("window_start").agg(*sums)
@@ -156,7 +168,8 @@ def window_totals(spark: SparkSession, increments_path: str, minutes: int = 10)
 def stream_window_counts(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, "stream_window_counts")
     records = decoded_submission_stream(_messages_stream(spark, root), dedupe=False)
-    q = start_window_counts(records, f"{ws}/increments", f"{ws}/checkpoint", trigger=FINITE)
+    q = start_window_counts(records, f"{ws}/increments", f"{ws}/checkpoint", trigger=FINITE,
+                            updates_path=f"{ws}/updates")
     q.awaitTermination()
     return window_totals(spark, f"{ws}/increments")
 
