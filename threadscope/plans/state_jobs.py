@@ -19,7 +19,7 @@ from ..sources.sinks import write_summary as merge_summary
 def check_sink_contract(spark: SparkSession, root: str) -> DataFrame:
     """Decoded submissions split by the raw table's 255-character limit:
     accepted rows to the bounded table, rejected rows with a reason to
-    quarantine. Returns every record with its verdict."""
+    quarantine. Returns every record with its outcome."""
     ws = workspace(spark, "check_sink_contract")
     rows = mops.decode_messages(read_table(spark, root, "messages"))
     write_checked(rows, f"{ws}/raw", f"{ws}/quarantine")
