@@ -53,6 +53,16 @@ def console_sink(spark: SparkSession, root: str) -> DataFrame:
     return decode_messages(read_table(spark, root, "messages")).select(*DECODED_COLUMNS)
 
 
+def print_rows(df: DataFrame, batch_id: int | None = None) -> None:
+    """Print every row with cells in full, one partition at a time, so the
+    driver never holds more than one partition of the batch."""
+    cols = df.columns
+    print(f"-------- batch {batch_id} --------" if batch_id is not None else "--------")
+    print("|" + "|".join(cols) + "|")
+    for row in df.toLocalIterator():
+        print("|" + "|".join("null" if v is None else str(v) for v in row) + "|")
+
+
 def start_console_log(records: DataFrame, log_path: str, checkpoint: str, trigger=None):
     """A console sink that also keeps what it printed (one partition per
     micro-batch), so its output can be audited and replayed safely."""
@@ -61,7 +71,7 @@ def start_console_log(records: DataFrame, log_path: str, checkpoint: str, trigge
         if batch.isEmpty():
             return
         batch = batch.persist()
-        batch.select(*DECODED_COLUMNS).show(n=2**31 - 1, truncate=False)
+        print_rows(batch.select(*DECODED_COLUMNS), batch_id)
         overwrite_batch(batch, log_path, batch_id)
         batch.unpersist()
 
