@@ -15,7 +15,7 @@ from .sketches import lower_quantiles
 
 def author_leaderboard(listings: DataFrame, authors: DataFrame, n: int = 10, top: int = 10) -> DataFrame:
     """Per community, the ``top`` authors with most distinct posts reaching its top ``n``."""
-    rows = hot_top_n(listings, n).where(F.col("author").isNotNull())
+    rows = hot_top_n(listings, n, "author").where(F.col("author").isNotNull())
     counts = rows.groupBy("community", "author").agg(F.count_distinct("id").alias("top_posts"))
     w = Window.partitionBy("community").orderBy(F.desc("top_posts"), "author")
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
@@ -26,7 +26,7 @@ def author_leaderboard(listings: DataFrame, authors: DataFrame, n: int = 10, top
 
 def author_streaks(listings: DataFrame, n: int = 10) -> DataFrame:
     """Each author's longest run of consecutive UTC days with a post in some top ``n``."""
-    days = (hot_top_n(listings, n).where(F.col("author").isNotNull())
+    days = (hot_top_n(listings, n, "author", "polled_at").where(F.col("author").isNotNull())
             .select("author", utc_day(F.col("polled_at")).alias("day")).distinct())
     w = Window.partitionBy("author").orderBy("day")
     islands = days.withColumn("_grp", F.date_sub(F.col("day"), F.row_number().over(w)))
@@ -63,7 +63,7 @@ def community_overlap(listings: DataFrame) -> DataFrame:
 
 def cross_community_authors(listings: DataFrame) -> DataFrame:
     """Authors listed in two or more communities."""
-    obs = distinct_listings(listings).where(F.col("author").isNotNull())
+    obs = distinct_listings(listings, "author", "id").where(F.col("author").isNotNull())
     return (obs.groupBy("author")
             .agg(F.count_distinct("community").alias("communities"),
                  F.count_distinct("id").alias("posts"),

@@ -14,10 +14,18 @@ LISTING_KEY = ["poll_id", "community", "hot_rank"]
 WATCHED = ("TerraceTalk", "OffsideWire")
 
 
-def distinct_listings(listings: DataFrame) -> DataFrame:
-    """Listing rows with landing copies removed. Rows equal in poll, community
-    and rank are copies, so those three columns are the key."""
-    return listings.dropDuplicates(LISTING_KEY)
+def distinct_listings(listings: DataFrame, *columns: str) -> DataFrame:
+    """Listing rows with landing copies removed, keeping the key (poll,
+    community, rank) and ``columns`` (all columns when none are named).
+
+    Rows equal in the key are identical copies, so they stay identical under
+    any projection that keeps the key: a plain hash-based ``distinct`` over
+    just the needed columns removes them, reading nothing else.
+    """
+    if columns:
+        keep = LISTING_KEY + [c for c in dict.fromkeys(columns) if c not in LISTING_KEY]
+        listings = listings.select(*keep)
+    return listings.distinct()
 
 
 def filter_communities(df: DataFrame, names, column: str = "community") -> DataFrame:
@@ -28,23 +36,25 @@ def filter_communities(df: DataFrame, names, column: str = "community") -> DataF
     return df.where(F.col(column).isin(names))
 
 
-def hot_top_n(listings: DataFrame, n: int = 10) -> DataFrame:
+def hot_top_n(listings: DataFrame, n: int = 10, *columns: str) -> DataFrame:
     """The first ``n`` rows of each (poll, community) listing by hot rank,
     ties by post id. Copies are removed on the way.
 
     Copies are dropped first, with map-side de-duplication, so even a mass of
     copies of one row never reaches a single task; the window then sees each
     listing once, and Spark's group limit trims it to ``n`` rows before the
-    sort.
+    sort. With ``columns``, only those (plus the key and id) are read and kept.
     """
     w = Window.partitionBy("poll_id", "community").orderBy("hot_rank", "id")
-    return (distinct_listings(listings).withColumn("_rn", F.row_number().over(w))
+    rows = distinct_listings(listings, "id", *columns) if columns else distinct_listings(listings)
+    return (rows.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") <= n).drop("_rn"))
 
 
 def distinct_comments(comments: DataFrame) -> DataFrame:
-    """One row per comment id (rows equal in comment_id are copies)."""
-    return comments.dropDuplicates(["comment_id"])
+    """One row per comment id. Rows equal in comment_id are identical copies,
+    so a hash-based ``distinct`` over the three columns removes them."""
+    return comments.select("comment_id", "submission_id", "parent_id").distinct()
 
 
 def thread_depth_counts(comments: DataFrame) -> DataFrame:

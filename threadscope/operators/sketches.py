@@ -43,7 +43,7 @@ def approx_distinct_authors(listings: DataFrame, rsd: float = 0.02) -> DataFrame
 def approx_score_quantiles(listings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of scores per community,
     with the exact row count. Rank error is at most 1/``accuracy``."""
-    obs = distinct_listings(listings)
+    obs = distinct_listings(listings, "score")
     q = F.percentile_approx("score", [0.5, 0.9, 0.99], accuracy)
     agg = obs.groupBy("community").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("community", "n", F.col("_q")[0].cast("int").alias("p50"),
@@ -57,7 +57,7 @@ def approx_heavy_authors(listings: DataFrame, share: float = 0.01) -> DataFrame:
     row per author, so the counts are exact (well inside any stated error) at
     the cost of one aggregation; the total is a scalar subquery.
     """
-    obs = distinct_listings(listings)
+    obs = distinct_listings(listings, "author")
     total = obs.agg(F.count(F.lit(1))).scalar()
     counts = (obs.where(F.col("author").isNotNull())
               .groupBy("author").agg(F.count(F.lit(1)).alias("approx_count")))

@@ -174,7 +174,7 @@ def enrich_submissions(spark: SparkSession, root: str) -> DataFrame:
 
 def author_karma(spark: SparkSession, root: str) -> DataFrame:
     listings, authors = load(spark, root, "listings", "authors")
-    rows = eops.author_karma(eops.distinct_listings(listings), authors)
+    rows = eops.author_karma(eops.distinct_listings(listings, "id", "author"), authors)
     return rows.select("poll_id", "community", "hot_rank", "id", "author", "comment_karma")
 
 
