@@ -101,7 +101,7 @@ def with_thread_counts(posts: DataFrame, comments: DataFrame) -> DataFrame:
 def project_submission(listings: DataFrame) -> DataFrame:
     """Rename landed post attributes to the submission record's names."""
     return (listings
-            .withColumn("post_time", F.col("created_utc").cast("bigint"))
+            .withColumn("post_time", F.col("created_utc").try_cast("bigint"))
             .withColumnRenamed("ups", "upvotes")
             .withColumnRenamed("downs", "downvotes"))
 
