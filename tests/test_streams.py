@@ -252,3 +252,37 @@ def test_window_updates_track_totals(spark, workdir):
               upd.groupBy("window_start").agg(F.max_by(F.struct("records", "posts", "authors"), "batch_id").alias("v"))
               .collect()}
     assert latest == totals
+
+
+def test_profile_history_merges_in_time_order(spark, workdir):
+    from threadscope.operators import messages as mops
+    profiles = mops.decode_profiles(spark.read.schema(schemas.MESSAGES).parquet(f"{data_dir(SF)}/messages.parquet"))
+    whole = mops.profile_versions(spark.read.schema(schemas.MESSAGES).parquet(f"{data_dir(SF)}/messages.parquet"))
+    cut = profiles.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
+    early = profiles.where(F.unix_micros("timestamp") <= cut)
+    late = profiles.where(F.unix_micros("timestamp") > cut)
+    state_jobs.merge_profile_history(spark, f"{workdir}/h", early)
+    state_jobs.merge_profile_history(spark, f"{workdir}/h", late)
+    merged = state_jobs.merge_profile_history(spark, f"{workdir}/h", late)
+    cols = ["name", "version", "valid_from", "valid_to", "description", "created_utc", "url", "nsfw"]
+    assert _rows(merged, cols) == _rows(whole, cols)
+
+
+def test_profile_history_closes_versions_on_change(spark, workdir):
+    from threadscope.operators import messages as mops
+    t = lambda m: dt.datetime(2026, 3, 1, 0, m)
+    # made-up decoded profile records
+    recs = [("A", t(1), 0, 1, "x"), ("A", t(2), 0, 2, "x"), ("A", t(3), 0, 3, "y"), ("A", t(4), 0, 4, "y"),
+            ("A", t(5), 0, 5, "x"), ("B", t(1), 0, 6, "z"), (None, t(2), 0, 7, "w")]
+    rows = [(p, o, ts, n, 10, None, d, 1.0, "/c/", False, ["r"]) for n, ts, p, o, d in recs]
+    df = spark.createDataFrame(rows, "partition INT, offset BIGINT, timestamp TIMESTAMP, name STRING, "
+                                     "subscribers BIGINT, active_users BIGINT, description STRING, "
+                                     "created_utc DOUBLE, url STRING, nsfw BOOLEAN, rules ARRAY<STRING>")
+    state_jobs.merge_profile_history(spark, f"{workdir}/h", df.where(F.col("timestamp") < t(3)))
+    state_jobs.merge_profile_history(spark, f"{workdir}/h", df.where(F.col("timestamp") >= t(3)))
+    got = state_jobs.merge_profile_history(spark, f"{workdir}/h", df)
+    expect = [("A", 1, t(1), t(3), "x"), ("A", 2, t(3), t(5), "y"), ("A", 3, t(5), None, "x"),
+              ("B", 1, t(1), None, "z")]
+    assert _rows(got, ["name", "version", "valid_from", "valid_to", "description"]) == expect
+    whole = mops.number_versions(mops.profile_runs(df))
+    assert _rows(whole, ["name", "version", "valid_from", "valid_to", "description"]) == expect

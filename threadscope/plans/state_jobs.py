@@ -42,6 +42,20 @@ def write_summary(spark: SparkSession, root: str) -> DataFrame:
         *[f.name for f in schemas.SUMMARY.fields])
 
 
+def last_commit(spark: SparkSession, state_dir: str) -> int:
+    """Number of the last completed merge under ``state_dir`` (-1 if none)."""
+    commits = f"{state_dir}/commits"
+    if not has_data(spark, commits):
+        return -1
+    return spark.read.parquet(commits).agg(F.max("merge")).first()[0]
+
+
+def commit(spark: SparkSession, state_dir: str, n: int) -> None:
+    """Mark merge ``n`` complete; written last, after the merge's data."""
+    spark.createDataFrame([(True,)], "done BOOLEAN").write.mode("overwrite").parquet(
+        f"{state_dir}/commits/merge={n}")
+
+
 def merge_post_state(spark: SparkSession, state_dir: str, listings: DataFrame) -> DataFrame:
     """Upsert observations into the post-state table at ``state_dir``.
 
@@ -51,10 +65,7 @@ def merge_post_state(spark: SparkSession, state_dir: str, listings: DataFrame) -
     a load (or loading polls in any order) gives the same table; an
     interrupted merge is redone under the same number.
     """
-    commits = f"{state_dir}/commits"
-    last = -1
-    if has_data(spark, commits):
-        last = spark.read.parquet(commits).agg(F.max("merge")).first()[0]
+    last = last_commit(spark, state_dir)
     n = last + 1
     obs = distinct_listings(listings)
     applied_path = f"{state_dir}/applied"
@@ -68,7 +79,7 @@ def merge_post_state(spark: SparkSession, state_dir: str, listings: DataFrame) -
     obs.select(*LISTING_KEY).withColumn("merge", F.lit(n)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("merge").parquet(applied_path)
     delta.write.mode("overwrite").parquet(f"{state_dir}/versions/v={n}")
-    spark.createDataFrame([(True,)], "done BOOLEAN").write.mode("overwrite").parquet(f"{commits}/merge={n}")
+    commit(spark, state_dir, n)
     return spark.read.parquet(f"{state_dir}/versions/v={n}")
 
 
@@ -90,21 +101,24 @@ def merge_profile_history(spark: SparkSession, history_dir: str, profiles: DataF
     records changes nothing, and the open version is closed when a newer
     record brings different content. Records older than a name's stored
     history cannot reopen closed versions; rebuild from the log for that.
+
+    Each merge writes ``versions/v=<n>/`` and then ``commits/merge=<n>``;
+    readers take the last committed version, so an interrupted merge leaves
+    the previous history intact and is redone under the same number.
     """
-    cur = f"{history_dir}/current"
+    last = last_commit(spark, history_dir)
+    n = last + 1
     runs = mops.profile_runs(profiles)
-    if has_data(spark, cur):
-        stored = spark.read.parquet(cur)
+    if last >= 0:
+        stored = spark.read.parquet(f"{history_dir}/versions/v={last}")
         starts = stored.select("name", F.col("valid_from").alias("timestamp"), F.lit(-1).alias("partition"),
                                F.lit(-1).cast("bigint").alias("offset"), *mops.PROFILE_CONTENT)
         fresh = runs.select("name", F.col("valid_from").alias("timestamp"), "partition", "offset",
                             *mops.PROFILE_CONTENT)
         runs = mops.profile_runs(starts.unionByName(fresh))
-    history = mops.number_versions(runs)
-    nxt = f"{history_dir}/next"
-    history.write.mode("overwrite").parquet(nxt)
-    spark.read.parquet(nxt).write.mode("overwrite").parquet(cur)
-    return spark.read.parquet(cur)
+    mops.number_versions(runs).write.mode("overwrite").parquet(f"{history_dir}/versions/v={n}")
+    commit(spark, history_dir, n)
+    return spark.read.parquet(f"{history_dir}/versions/v={n}")
 
 
 def profile_versions(spark: SparkSession, root: str) -> DataFrame:
