@@ -13,6 +13,8 @@ one round only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 from ..session import cut_lineage
@@ -30,30 +32,37 @@ def _resolve(state: DataFrame) -> DataFrame:
     twice the previous reach, so a round that resolves nothing leaves only
     chains that never end (loops and chains leading into loops), which stay
     pending.
+
+    Only moving rows are rewritten: each round writes the pending rows' new
+    pointers once, rows resolved in that round join the read-only set of
+    settled rows, and the lookup side is settled rows plus pending rows.
     """
     state = cut_lineage(state)
-    pending = state.where(F.col("status") == PENDING).count()
+    settled = [state.where(F.col("status") != PENDING)]
+    pending = state.where(F.col("status") == PENDING)
+    count = pending.count()
     for _ in range(MAX_ROUNDS):
-        if pending == 0:
+        if count == 0:
             break
-        look = state.select(F.col("id").alias("a_id"), F.col("status").alias("a_status"),
+        known = reduce(DataFrame.unionByName, settled + [pending])
+        look = known.select(F.col("id").alias("a_id"), F.col("status").alias("a_status"),
                             F.col("anc").alias("a_anc"), F.col("dist").alias("a_dist"),
                             F.col("root").alias("a_root"), F.col("depth").alias("a_depth"))
-        moving = state.where(F.col("status") == PENDING).join(look, F.col("anc") == F.col("a_id"), "left")
         st = F.col("a_status")
-        moved = moving.select(
+        moved = cut_lineage(pending.join(look, F.col("anc") == F.col("a_id"), "left").select(
             "id", "sid",
             F.when(st == DONE, DONE).when(st == PENDING, PENDING).otherwise(BROKEN).alias("status"),
             F.when(st == PENDING, F.col("a_anc")).alias("anc"),
             F.when(st == PENDING, F.col("dist") + F.col("a_dist")).alias("dist"),
             F.when(st == DONE, F.col("a_root")).alias("root"),
-            F.when(st == DONE, F.col("dist") + F.col("a_depth")).alias("depth"))
-        state = cut_lineage(state.where(F.col("status") != PENDING).unionByName(moved))
-        now = state.where(F.col("status") == PENDING).count()
-        if now == pending:
+            F.when(st == DONE, F.col("dist") + F.col("a_depth")).alias("depth")))
+        settled.append(moved.where(F.col("status") != PENDING))
+        pending = moved.where(F.col("status") == PENDING)
+        now = pending.count()
+        if now == count:
             break
-        pending = now
-    return state
+        count = now
+    return reduce(DataFrame.unionByName, settled + [pending])
 
 
 def _initial_state(comments: DataFrame, same_post: bool) -> DataFrame:
