@@ -134,3 +134,17 @@ def test_post_time_exact_at_bigint_edges(spark):
     got = {r["offset"]: r["post_time"] for r in decoded_submissions(env).collect()}
     assert got == {0: 9223372036854775807, 1: None, 2: 9007199254740993, 3: -9223372036854775808,
                    4: None, 5: None, 6: 12, 7: -12}
+
+
+def test_read_from_offsets_starting_positions(spark):
+    from threadscope.operators.messages import read_from_offsets
+    # made-up envelopes: two partitions, a landing copy and another topic
+    env = spark.createDataFrame(
+        [(schemas.SUBMISSION_TOPIC, p, o, None, None) for p in (0, 1) for o in range(5)]
+        + [(schemas.SUBMISSION_TOPIC, 0, 3, None, None), (schemas.PROFILE_TOPIC, 0, 9, None, None)],
+        schemas.MESSAGES)
+    keys = lambda df: sorted((r["partition"], r["offset"]) for r in df.collect())
+    assert keys(read_from_offsets(env)) == [(p, o) for p in (0, 1) for o in range(5)]
+    assert keys(read_from_offsets(env, starting={0: 3})) == [(0, 3), (0, 4)] + [(1, o) for o in range(5)]
+    assert keys(read_from_offsets(env, starting={0: 3, 1: 5})) == [(0, 3), (0, 4)]
+    assert read_from_offsets(env, starting="latest").count() == 0
