@@ -13,6 +13,7 @@ from threadscope.plans import listing_jobs, log_jobs
 from .conftest import data_dir
 
 SFS = ["sf0.01", "odd"]
+APPROX_SFS = ["sf0.01", "odd", "sf0.1"]
 
 
 def _pdf(spark, sf, table):
@@ -144,7 +145,7 @@ def test_titles_and_terms(spark, sf):
     assert got_t == expect_t
 
 
-@pytest.mark.parametrize("sf", SFS)
+@pytest.mark.parametrize("sf", APPROX_SFS)
 def test_approximate_queries_within_bounds(spark, sf):
     lst = _listings(spark, sf)
     day = lst.polled_at.dt.tz_convert("UTC").dt.date if lst.polled_at.dt.tz is not None else lst.polled_at.dt.date

@@ -33,7 +33,7 @@ def lower_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     return hist.groupBy(*keys).agg(*aggs)
 
 
-def approx_distinct_authors(listings: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_authors(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-null authors per community and UTC day
     (HyperLogLog++, relative standard deviation ``rsd``; deterministic)."""
     return (listings.groupBy("community", utc_day(F.col("polled_at")).alias("day"))

@@ -185,7 +185,7 @@ def stream_window_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_approx_distinct_posts(records: DataFrame, updates_path: str, checkpoint: str,
-                                rsd: float = 0.02, trigger=None):
+                                rsd: float = 0.01, trigger=None):
     """Hourly approximate distinct posts; each window's HyperLogLog sketch is
     the aggregation state in the checkpoint, and updated windows are emitted
     every micro-batch."""
