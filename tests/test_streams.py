@@ -286,3 +286,10 @@ def test_profile_history_closes_versions_on_change(spark, workdir):
     assert _rows(got, ["name", "version", "valid_from", "valid_to", "description"]) == expect
     whole = mops.number_versions(mops.profile_runs(df))
     assert _rows(whole, ["name", "version", "valid_from", "valid_to", "description"]) == expect
+
+
+def test_console_sink_prints_and_returns_decoded(spark, capfd):
+    cols = [*schemas.SUBMISSION_FIELDS, "timestamp"]
+    got = jobs.console_sink(spark, data_dir("sf0.001"))
+    expect = log_jobs.decode_messages(spark, data_dir("sf0.001")).select(*cols)
+    assert _rows(got, cols) == _rows(expect, cols)

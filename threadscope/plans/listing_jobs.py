@@ -445,3 +445,28 @@ def encode_messages(spark: SparkSession, root: str) -> DataFrame:
     from .. import schemas
     rows = eops.enrich_submissions(*load(spark, root, "listings", "authors", "comments"))
     return rows.select("batch_id", "community", "hot_rank", encode_record(*schemas.SUBMISSION_FIELDS).alias("value"))
+
+
+# Runs of Unicode white space, spelled out for engines whose \s is ASCII-only.
+_WS = r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+DUPLICATE_TITLES_SQL = f"""
+WITH t AS (
+  SELECT lower(regexp_replace(regexp_replace(title, '{_WS}', ' ', 'g'), '^ | $', '', 'g')) AS title_norm,
+         id, community
+  FROM listings)
+SELECT title_norm, count(DISTINCT id) AS posts, count(DISTINCT community) AS communities, min(id) AS first_id
+FROM t GROUP BY title_norm HAVING count(DISTINCT id) >= 2
+"""
+
+TRENDING_TITLE_TERMS_SQL = f"""
+WITH d AS ({_DEDUP}),
+f AS (SELECT id, arg_min(struct_pack(polled_at, title), (polled_at, poll_id, hot_rank, community)) AS r
+      FROM d GROUP BY id),
+w AS (SELECT DISTINCT {_DAY.format(c='r.polled_at')} AS day, id,
+             unnest(regexp_extract_all(lower(r.title), '[\\p{{L}}\\p{{Nd}}]+')) AS word
+      FROM f),
+c AS (SELECT day, word, count(*) AS posts FROM w WHERE length(word) >= 3 GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, word) AS rk FROM c)
+SELECT day, CAST(rk AS INTEGER) AS rank, word, posts FROM r WHERE rk <= 20
+"""
