@@ -31,7 +31,8 @@ def _decoded(spark):
 
 
 def _rows(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
+    key = lambda t: tuple((v is None, str(v)) for v in t)
+    return sorted((tuple(r[c] for c in cols) for r in df.select(*cols).collect()), key=key)
 
 
 def test_store_console_fanout_equal_decoded(spark):
