@@ -17,20 +17,47 @@ from ..functions.timeutil import utc_day
 _SCALE = 1_000_000
 
 
-def lower_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+def lower_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                    accuracy: int = 10_000) -> DataFrame:
     """Per group of ``keys``: for each output name, the smallest ``value``
     with at least the given fraction of the group's non-null values at or
-    below it. Exact, in integer arithmetic."""
-    hist = (df.where(F.col(value).isNotNull())
-            .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    wt = Window.partitionBy(*keys)
-    hist = (hist.withColumn("_cum", F.sum("_n").over(w))
-            .withColumn("_tot", F.sum("_n").over(wt)))
-    aggs = [F.min(F.when(F.col("_cum") * _SCALE >= F.lit(round(p * _SCALE)) * F.col("_tot"),
-                         F.col(value))).alias(name)
-            for name, p in probs.items()]
-    return hist.groupBy(*keys).agg(*aggs)
+    below it. Exact, in integer arithmetic, and no group is ordered in one
+    task:
+
+    1. A mergeable quantile sketch (rank error at most n/``accuracy``) gives,
+       per group, values at fractions p - 2/accuracy and p + 2/accuracy; the
+       exact answer lies between them.
+    2. One aggregation counts each group's values below the lower bracket.
+    3. Only the values inside the bracket (about 4n/``accuracy`` of them) are
+       ranked, starting from that count.
+    """
+    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    delta = 2.0 / accuracy
+    fractions = []
+    for p in probs.values():
+        fractions += [max(p - delta, 0.0), min(p + delta, 1.0)]
+    sketch = (vals.groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+                   F.percentile_approx("_v", fractions, accuracy).alias("_q")))
+    parts = []
+    for i, (name, p) in enumerate(probs.items()):
+        lo = F.col("_min") if p - delta <= 0 else F.col("_q")[2 * i]
+        hi = F.col("_max") if p + delta >= 1 else F.col("_q")[2 * i + 1]
+        bounds = sketch.select(*keys, "_n", lo.alias("_lo"), hi.alias("_hi"))
+        tagged = vals.join(bounds, keys)
+        below = (tagged.groupBy(*keys)
+                 .agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below")))
+        hist = (tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+                .groupBy(*keys, "_v", "_n").agg(F.count(F.lit(1)).alias("_c")))
+        w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        ranked = hist.join(below, keys).withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
+        need = F.lit(round(p * _SCALE)) * F.col("_n")
+        parts.append(ranked.groupBy(*keys)
+                     .agg(F.min(F.when(F.col("_cum") * _SCALE >= need, F.col("_v"))).alias(name)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.join(part, keys, "full_outer")
+    return out
 
 
 def approx_distinct_authors(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
