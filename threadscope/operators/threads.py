@@ -137,7 +137,8 @@ def subtree_sizes(comments: DataFrame, depths: DataFrame | None = None) -> DataF
     levels = max(1, int(max_depth - 1).bit_length())
 
     # up[k]: (x, a) with a = 2^k-th ancestor of x, where it exists.
-    up = [cut_lineage(nodes.where(F.col("depth") > 1).select(F.col("id").alias("x"), F.col("parent_id").alias("a")))]
+    # ``nodes`` is already materialised, so the first level is a projection of it.
+    up = [nodes.where(F.col("depth") > 1).select(F.col("id").alias("x"), F.col("parent_id").alias("a"))]
     for k in range(1, levels):
         prev = up[k - 1]
         nxt = (prev.join(prev.select(F.col("x").alias("_m"), F.col("a").alias("_a2")), F.col("a") == F.col("_m"))
@@ -166,10 +167,11 @@ def subtree_sizes(comments: DataFrame, depths: DataFrame | None = None) -> DataF
     carry = None
     for k in reversed(range(levels)):
         level = starts[k] if carry is None else starts[k].unionByName(carry)
-        level = cut_lineage(level.groupBy("z").agg(F.sum("cnt").alias("cnt")))
+        level = level.groupBy("z").agg(F.sum("cnt").alias("cnt"))
         if k == 0:
             carry = level
             break
+        level = cut_lineage(level)
         upper = (level.join(up[k - 1], F.col("z") == F.col("x"))
                  .select(F.col("a").alias("z"), "cnt"))
         carry = level.unionByName(upper)

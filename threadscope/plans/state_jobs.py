@@ -12,7 +12,7 @@ from ..operators.enrich import LISTING_KEY, distinct_listings
 from ..operators.leaders import batch_summary, submissions_with_batch
 from ..session import workspace
 from ..sources.landing import read_table
-from ..sources.sinks import has_data, write_checked
+from ..sources.sinks import child_names, touch, write_checked
 from ..sources.sinks import write_summary as merge_summary
 
 
@@ -43,24 +43,23 @@ def write_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_commit(spark: SparkSession, state_dir: str) -> int:
-    """Number of the last completed merge under ``state_dir`` (-1 if none)."""
-    commits = f"{state_dir}/commits"
-    if not has_data(spark, commits):
-        return -1
-    return spark.read.parquet(commits).agg(F.max("merge")).first()[0]
+    """Number of the last completed merge under ``state_dir`` (-1 if none):
+    the largest marker name in ``commits/`` (a listing, not a Spark job)."""
+    done = [int(n) for n in child_names(spark, f"{state_dir}/commits") if n.isdigit()]
+    return max(done, default=-1)
 
 
 def commit(spark: SparkSession, state_dir: str, n: int) -> None:
-    """Mark merge ``n`` complete; written last, after the merge's data."""
-    spark.createDataFrame([(True,)], "done BOOLEAN").write.mode("overwrite").parquet(
-        f"{state_dir}/commits/merge={n}")
+    """Mark merge ``n`` complete with an empty marker, written after the
+    merge's data."""
+    touch(spark, f"{state_dir}/commits/{n}")
 
 
 def merge_post_state(spark: SparkSession, state_dir: str, listings: DataFrame) -> DataFrame:
     """Upsert observations into the post-state table at ``state_dir``.
 
     Layout: ``applied/`` holds the keys of every merged observation,
-    ``versions/v=<n>/`` the state after merge n, and ``commits/merge=<n>`` marks a
+    ``versions/v=<n>/`` the state after merge n, and ``commits/<n>`` marks a
     merge complete. Observations already applied are skipped, so re-running
     a load (or loading polls in any order) gives the same table; an
     interrupted merge is redone under the same number.
@@ -102,7 +101,7 @@ def merge_profile_history(spark: SparkSession, history_dir: str, profiles: DataF
     record brings different content. Records older than a name's stored
     history cannot reopen closed versions; rebuild from the log for that.
 
-    Each merge writes ``versions/v=<n>/`` and then ``commits/merge=<n>``;
+    Each merge writes ``versions/v=<n>/`` and then the marker ``commits/<n>``;
     readers take the last committed version, so an interrupted merge leaves
     the previous history intact and is redone under the same number.
     """

@@ -37,6 +37,26 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (none when it is missing)."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path``."""
+    p, fs = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def drop_batch(spark: SparkSession, path: str, batch_id: int) -> None:
     """Remove partition ``batch_id=<id>`` of a batch table. Only the storing
     stream calls this, for a partition it wrote moments before in the same
