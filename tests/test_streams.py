@@ -294,3 +294,28 @@ def test_console_sink_prints_and_returns_decoded(spark, capfd):
     got = jobs.console_sink(spark, data_dir("sf0.001"))
     expect = log_jobs.decode_messages(spark, data_dir("sf0.001")).select(*cols)
     assert _rows(got, cols) == _rows(expect, cols)
+
+
+def test_snapshot_stream_skips_a_poll_landing_again(spark, workdir):
+    # made-up listing polls for the two watched communities
+    def poll_rows(poll, minute):
+        ts = dt.datetime(2026, 3, 2, 0, minute)
+        return [(poll, ts, c, r, f"{c[:2]}{poll}{r:02d}", f"title {r}", None, 1.7e9, 10 * r, 0, r, 10 * r)
+                for c in ("TerraceTalk", "OffsideWire") for r in range(1, 13 if c == "TerraceTalk" else 4)]
+
+    folder = f"{workdir}/listings"
+    for i, rows in enumerate([poll_rows(1, 0), poll_rows(2, 1), poll_rows(1, 0)]):
+        df = spark.createDataFrame(rows, schemas.LISTINGS)
+        df.coalesce(1).write.parquet(f"{folder}/part{i}")
+    q = publish_jobs.start_snapshot_stream(spark, f"{folder}/*", data_dir(SF), f"{workdir}/out", f"{workdir}/ck",
+                                           trigger=FINITE, max_files_per_trigger=1)
+    q.awaitTermination()
+    out = read_batches(spark, f"{workdir}/out", publish_jobs.SNAPSHOT_SCHEMA)
+    counts = {(r["topic"], r["poll_id"], r["community"]): r["count"]
+              for r in out.groupBy("topic", "poll_id", "community").count().collect()}
+    assert counts == {
+        (schemas.SUBMISSION_TOPIC, 1, "TerraceTalk"): 10, (schemas.SUBMISSION_TOPIC, 1, "OffsideWire"): 3,
+        (schemas.SUBMISSION_TOPIC, 2, "TerraceTalk"): 10, (schemas.SUBMISSION_TOPIC, 2, "OffsideWire"): 3,
+        (schemas.PROFILE_TOPIC, 1, "TerraceTalk"): 1, (schemas.PROFILE_TOPIC, 1, "OffsideWire"): 1,
+        (schemas.PROFILE_TOPIC, 2, "TerraceTalk"): 1, (schemas.PROFILE_TOPIC, 2, "OffsideWire"): 1,
+    }
