@@ -45,3 +45,11 @@ def test_projection_pushdown_on_listings(spark):
     plan = _plan(listing_jobs.posting_hour_profile(spark, data_dir("sf0.01")))
     read = re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
     assert read == "struct<community:string,id:string,created_utc:double>"
+
+
+def test_command_line_lists_and_runs(spark, tmp_path, capsys):
+    from threadscope.__main__ import available_jobs, main
+    jobs = available_jobs()
+    assert {"batch_summary", "comment_depths", "store_raw_submissions", "publish_profiles"} <= set(jobs)
+    assert main(["batch_summary", data_dir("sf0.001"), str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0
