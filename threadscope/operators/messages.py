@@ -26,9 +26,13 @@ def topic_records(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == F.lit(topic))
 
 
-def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset)."""
-    return messages.dropDuplicates(RECORD_KEY)
+def distinct_records(messages: DataFrame, *columns: str) -> DataFrame:
+    """One row per (topic, partition, offset), keeping ``columns`` (all when
+    none are named). Rows equal in those three are identical copies, so a
+    hash-based ``distinct`` over the kept columns removes them."""
+    if columns:
+        messages = messages.select(*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY])
+    return messages.distinct()
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def late_messages(messages: DataFrame, threshold_seconds: float = 60.0,
                   block_rows: int = OFFSET_BLOCK) -> DataFrame:
     """Records more than ``threshold_seconds`` older than some record at a
     smaller offset of the same topic partition."""
-    records = distinct_records(messages).select("topic", "partition", "offset", "timestamp")
+    records = distinct_records(messages, "timestamp")
     scanned = blocked_running_max(records, ["topic", "partition"],
                                   F.floor(F.col("offset") / block_rows), ["offset"],
                                   "timestamp", "prior_max_timestamp", inclusive=False)

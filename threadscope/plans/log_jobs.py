@@ -130,7 +130,7 @@ def author_max_upvotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_row_count(spark: SparkSession, root: str) -> DataFrame:
-    recs = ops.distinct_records(ops.topic_records(_messages(spark, root), schemas.SUBMISSION_TOPIC))
+    recs = ops.distinct_records(ops.topic_records(_messages(spark, root), schemas.SUBMISSION_TOPIC), "timestamp")
     return leaders.batch_row_count(recs.withColumn("batch_id", batch_id_of(F.col("timestamp"))))
 
 
