@@ -47,6 +47,7 @@ CASES = {
     "audit_stored_results": (log_jobs.audit_stored_results, log_jobs.AUDIT_STORED_RESULTS_SQL),
     "first_level_comments": (listing_jobs.first_level_comments, listing_jobs.FIRST_LEVEL_COMMENTS_SQL),
     "decode_profiles": (log_jobs.decode_profiles, log_jobs.DECODE_PROFILES_SQL),
+    "leader_counts": (log_jobs.leader_counts, log_jobs.LEADER_COUNTS_SQL),
     "duplicate_titles": (listing_jobs.duplicate_titles, listing_jobs.DUPLICATE_TITLES_SQL),
     "trending_title_terms": (listing_jobs.trending_title_terms, listing_jobs.TRENDING_TITLE_TERMS_SQL),
     "subscriber_growth": (log_jobs.subscriber_growth, log_jobs.SUBSCRIBER_GROWTH_SQL),

@@ -77,3 +77,15 @@ def highest_score_title(submissions: DataFrame, by=("batch_id",)) -> DataFrame:
 
 def highest_comment_karma_author(submissions: DataFrame, by=("batch_id",)) -> DataFrame:
     return batch_summary(submissions, by, [LEADER_SPECS[4]])
+
+
+def leader_counts(summary: DataFrame) -> DataFrame:
+    """Per author: batches led by upvotes and batches led by comment karma.
+    Null leaders (a batch whose winning row has no author) are not counted."""
+    up = summary.select(F.col("most_upvoted_author").alias("author"), F.lit(1).alias("_u"), F.lit(0).alias("_k"))
+    karma = summary.select(F.col("highest_comment_karma_author").alias("author"), F.lit(0).alias("_u"),
+                           F.lit(1).alias("_k"))
+    return (up.unionByName(karma).where(F.col("author").isNotNull())
+            .groupBy("author")
+            .agg(F.sum("_u").cast("bigint").alias("upvote_batches"),
+                 F.sum("_k").cast("bigint").alias("karma_batches")))

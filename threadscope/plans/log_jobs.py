@@ -346,3 +346,17 @@ SELECT topic, make_timestamp(CAST(floor(epoch_us("timestamp") / 3600000000) * 36
        count(*) FILTER (WHERE nulls = fields) AS unparsed
 FROM n GROUP BY 1, 2
 """
+
+
+LEADER_COUNTS_SQL = f"""
+WITH s AS ({BATCH_SUMMARY_SQL}),
+u AS (SELECT most_upvoted_author AS author, 1 AS u, 0 AS k FROM s
+      UNION ALL SELECT highest_comment_karma_author, 0, 1 FROM s)
+SELECT author, CAST(sum(u) AS BIGINT) AS upvote_batches, CAST(sum(k) AS BIGINT) AS karma_batches
+FROM u WHERE author IS NOT NULL GROUP BY author
+"""
+
+
+def leader_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many 30-second batches each author led, by upvotes and by comment karma."""
+    return leaders.leader_counts(batch_summary(spark, root))
