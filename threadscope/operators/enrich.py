@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from .joins import join_dimension
 
 LISTING_KEY = ["poll_id", "community", "hot_rank"]
+# Communities the poller watches by default (exact, case-sensitive names).
 WATCHED = ("TerraceTalk", "OffsideWire")
 
 
