@@ -24,20 +24,38 @@ DONE, PENDING, BROKEN = 0, 1, 2
 MAX_ROUNDS = 64
 
 
+def _jump(pending: DataFrame, known: DataFrame) -> DataFrame:
+    """One pointer jump: each pending row looks up its ancestor's state and
+    either settles (ancestor settled) or points twice as far."""
+    look = known.select(F.col("id").alias("a_id"), F.col("status").alias("a_status"),
+                        F.col("anc").alias("a_anc"), F.col("dist").alias("a_dist"),
+                        F.col("root").alias("a_root"), F.col("depth").alias("a_depth"))
+    st = F.col("a_status")
+    return pending.join(look, F.col("anc") == F.col("a_id"), "left").select(
+        "id", "sid",
+        F.when(st == DONE, DONE).when(st == PENDING, PENDING).otherwise(BROKEN).alias("status"),
+        F.when(st == PENDING, F.col("a_anc")).alias("anc"),
+        F.when(st == PENDING, F.col("dist") + F.col("a_dist")).alias("dist"),
+        F.when(st == DONE, F.col("a_root")).alias("root"),
+        F.when(st == DONE, F.col("dist") + F.col("a_depth")).alias("depth"))
+
+
 def _resolve(state: DataFrame) -> DataFrame:
     """Pointer-jump until no pending chain resolves any more.
 
     ``state``: id, status, anc, dist, root, depth. Pending rows point at
-    ``anc`` ``dist`` links up. A round resolves every chain whose end is within
-    twice the previous reach, so a round that resolves nothing leaves only
+    ``anc`` ``dist`` links up. Each round the pending row nearest the end of
+    its chain always settles, so a round that settles nothing leaves only
     chains that never end (loops and chains leading into loops), which stay
-    pending.
+    pending. A chain of length L settles in about log2(L) rounds.
 
     Only moving rows are rewritten: each round writes the pending rows' new
-    pointers once, rows resolved in that round join the read-only set of
-    settled rows, and the lookup side is settled rows plus pending rows.
+    pointers once, rows settled in that round join the read-only set of
+    settled rows, and the lookup side is settled rows plus pending rows. The
+    first jump runs together with building the initial state.
     """
-    state = cut_lineage(state)
+    first = _jump(state.where(F.col("status") == PENDING), state)
+    state = cut_lineage(state.where(F.col("status") != PENDING).unionByName(first))
     settled = [state.where(F.col("status") != PENDING)]
     pending = state.where(F.col("status") == PENDING)
     count = pending.count()
@@ -45,17 +63,7 @@ def _resolve(state: DataFrame) -> DataFrame:
         if count == 0:
             break
         known = reduce(DataFrame.unionByName, settled + [pending])
-        look = known.select(F.col("id").alias("a_id"), F.col("status").alias("a_status"),
-                            F.col("anc").alias("a_anc"), F.col("dist").alias("a_dist"),
-                            F.col("root").alias("a_root"), F.col("depth").alias("a_depth"))
-        st = F.col("a_status")
-        moved = cut_lineage(pending.join(look, F.col("anc") == F.col("a_id"), "left").select(
-            "id", "sid",
-            F.when(st == DONE, DONE).when(st == PENDING, PENDING).otherwise(BROKEN).alias("status"),
-            F.when(st == PENDING, F.col("a_anc")).alias("anc"),
-            F.when(st == PENDING, F.col("dist") + F.col("a_dist")).alias("dist"),
-            F.when(st == DONE, F.col("a_root")).alias("root"),
-            F.when(st == DONE, F.col("dist") + F.col("a_depth")).alias("depth")))
+        moved = cut_lineage(_jump(pending, known))
         settled.append(moved.where(F.col("status") != PENDING))
         pending = moved.where(F.col("status") == PENDING)
         now = pending.count()
