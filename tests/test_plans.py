@@ -53,3 +53,10 @@ def test_command_line_lists_and_runs(spark, tmp_path, capsys):
     assert {"batch_summary", "comment_depths", "store_raw_submissions", "publish_profiles"} <= set(jobs)
     assert main(["batch_summary", data_dir("sf0.001"), str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+
+
+@pytest.mark.parametrize("name", sorted(THREAD_JOBS))
+def test_thread_jobs_plan_no_udf_or_cartesian(spark, name):
+    plan = _plan(getattr(listing_jobs, name)(spark, data_dir("sf0.001")))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in plan, (name, bad)
