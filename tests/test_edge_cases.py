@@ -148,3 +148,31 @@ def test_read_from_offsets_starting_positions(spark):
     assert keys(read_from_offsets(env, starting={0: 3})) == [(0, 3), (0, 4)] + [(1, o) for o in range(5)]
     assert keys(read_from_offsets(env, starting={0: 3, 1: 5})) == [(0, 3), (0, 4)]
     assert read_from_offsets(env, starting="latest").count() == 0
+
+
+def test_validate_landing_counts_every_check(spark):
+    import datetime as dt
+    from threadscope.operators.quality import validate_landing
+    ts = dt.datetime(2026, 3, 1)
+    # made-up landed rows that break each check at least once
+    row = lambda poll, comm, rank, author, title: (poll, ts, comm, rank, f"p{poll}{rank}", title, author,
+                                                   1.0, 1, 0, 1, 1)
+    listings = spark.createDataFrame([
+        row(1, "A", 1, "u1", "t"), row(1, "A", 1, "u1", "t"), row(1, "A", 1, "u1", "t"),
+        row(1, "Nowhere", 2, "u1", "t"), row(1, "A", 3, None, "t"), row(1, "A", 4, "ghost", "x" * 256),
+    ], schemas.LISTINGS)
+    authors = spark.createDataFrame([("u1", 5, 0, 0.0)], schemas.AUTHORS)
+    comments = spark.createDataFrame([
+        ("c1", "p1", None), ("c1", "p1", None), ("c2", "p1", "c1"), ("c3", "p2", "c1"), ("c4", "p1", "gone"),
+    ], schemas.COMMENTS)
+    communities = spark.createDataFrame([("A", 1, None, None, 1.0, "/c/A/", False),
+                                         ("B", 1, None, None, 1.0, "/c/B/", False)], schemas.COMMUNITIES)
+    rules = spark.createDataFrame([("A", 1, "r", None, "all"), ("Gone", 1, "r", None, "all")], schemas.RULES)
+    got = {(r["table_name"], r["check_name"]): r["violations"]
+           for r in validate_landing(listings, authors, comments, communities, rules).collect()}
+    assert got == {
+        ("listings", "duplicate_row"): 2, ("listings", "unknown_community"): 1, ("listings", "null_author"): 1,
+        ("listings", "unknown_author"): 1, ("listings", "long_title"): 1,
+        ("comments", "duplicate_row"): 1, ("comments", "missing_parent"): 1, ("comments", "cross_post_parent"): 1,
+        ("rules", "unknown_community"): 1, ("communities", "no_rules"): 1,
+    }
