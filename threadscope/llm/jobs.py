@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from threadscope.llm import byte_pairs, packing, token_files, tokenization
+from threadscope.llm import byte_pairs, language_id, packing, quality, token_files, tokenization
 from threadscope.session import workspace
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -48,3 +48,28 @@ def token_file_entries(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(table(spark, folder, "documents"), "doc_id",
                                   lambda text: tokenization.token_ids(text, words, end=2), "text", path)
     return token_files.read_token_files(spark, path)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, from its text and its site, and whether to keep it."""
+    documents = table(spark, folder, "documents")
+    classifier = quality.train_classifier(documents, table(spark, folder, "labels"))
+    return (quality.score_quality(documents, classifier)
+            .select("doc_id", "site_quality.*", (F.col("site_quality.score") >= quality.KEEP).alias("keep")))
+
+
+# One document in five, by a checksum of its id, teaches nothing and shows how
+# well unseen documents are told apart.
+def _held_out(parts: int, part: int) -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    documents = table(spark, folder, "documents")
+    held_out = _held_out(5, 0)
+    profiles = language_id.learn_profiles(documents.filter(~held_out), "text", "lang")
+    return (documents.select("doc_id", held_out.alias("held_out"),
+                             language_id.identify(F.col("text"), profiles).alias("found"))
+            .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"),
+                    F.col("found.likeness").alias("score")))
