@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from threadscope.llm import byte_pairs, language_id, packing, quality, token_files, tokenization
+from threadscope.llm import byte_pairs, language_id, neighbours, packing, quality, token_files, tokenization
 from threadscope.session import workspace
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -73,3 +73,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
                              language_id.identify(F.col("text"), profiles).alias("found"))
             .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"),
                     F.col("found.likeness").alias("score")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
