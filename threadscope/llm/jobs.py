@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from threadscope.llm import byte_pairs, language_id, neighbours, packing, quality, token_files, tokenization
+from threadscope.llm import (
+    byte_pairs, jaccard, language_id, language_model, neighbours, packing, quality, token_files, tokenization)
 from threadscope.session import workspace
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -79,3 +80,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth embedding."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its shingle count and its group of similar documents."""
+    return jaccard.similar_components(table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is to a model learned from six sevenths of them."""
+    documents = table(spark, folder, "documents")
+    held_out = _held_out(7, 2)
+    model = language_model.learn(documents.filter(~held_out))
+    return language_model.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
