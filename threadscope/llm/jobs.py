@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from threadscope.llm import (
-    byte_pairs, jaccard, language_id, language_model, neighbours, packing, quality, token_files, tokenization)
+    bm25, byte_pairs, jaccard, language_id, language_model, neighbours, packing, quality, token_files,
+    tokenization)
 from threadscope.session import workspace
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -95,3 +96,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score(documents, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like every twentieth one, by its whole text."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return bm25.search(documents, documents.filter(F.col("doc_id") % 20 == 0))

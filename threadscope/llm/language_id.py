@@ -21,6 +21,8 @@ from threadscope.llm.text_arrays import mix, runs, text_bytes
 
 UNKNOWN = "und"
 PROFILE_SIZE = 300
+# Texts less alike than this to every profile are in none of the languages.
+LIKE = 0.2
 _BLOCK_BYTES, _BLOCK_TEXTS = 1 << 20, 1 << 12
 _MOST = (1 << 20) - 1
 
