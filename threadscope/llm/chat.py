@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from threadscope.llm.byte_pairs import decode_ids
+from threadscope.llm.tokenization import one_thread
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 _BATCH_CHARS = 1 << 20
@@ -51,6 +52,7 @@ def chat_vocabulary(vocabulary: str) -> str:
 def _tokenizer(vocabulary: str):
     from tokenizers import Tokenizer
 
+    one_thread()
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -121,8 +121,7 @@ def cut_pieces(documents: DataFrame, ids: Column, capacity: int, *keep: str) ->
             F.crc32(F.substring(F.col("_ids"), (4 * at + 1).cast("int"), F.lit(4 * capacity))).alias("ids_crc32")))
     return (documents.select(*keep, ids.alias("_ids"))
             .withColumn("doc_tokens", (F.octet_length("_ids") / 4).cast("long"))
-            .filter("doc_tokens > 0")
-            .select(*keep, "doc_tokens", F.inline(cut)))
+            .select(*keep, "doc_tokens", F.inline(F.when(total > 0, cut))))
 
 
 def pack_sequences(documents: DataFrame, id_column: str, ids: Column, capacity: int = 2048) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 import re
 import sys
 import unicodedata
@@ -181,6 +182,7 @@ def library_encoder(vocabulary: str) -> PieceEncoder:
     """An encoder that leaves distinct pieces to the ``tokenizers`` library."""
     from tokenizers import Tokenizer
 
+    one_thread()
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -193,6 +195,12 @@ def library_encoder(vocabulary: str) -> PieceEncoder:
     return PieceEncoder(encode, control_tokens(vocabulary))
 
 
+def one_thread() -> None:
+    """Keep the ``tokenizers`` library to the calling thread: Spark already runs a
+    task on every core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
+
 def flatten(lists: Iterable[list[int]], total: int) -> np.ndarray:
     return np.fromiter((i for ids in lists for i in ids), np.int32, total)
 
