@@ -7,7 +7,7 @@ wrong JSON type or out of range is null on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from .. import schemas
 
@@ -17,39 +17,69 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def one_object(text: Column, fields: T.StructType) -> Column:
+    """``text`` parsed as exactly one JSON object; null for anything else.
+
+    The parser stops after the first value and would accept what follows it, so
+    the text is parsed as the only item of a list. Text fields are read as typed
+    values, because a plain read turns numbers, flags and objects into text.
+    """
+    wire = T.StructType([T.StructField(f.name, f.dataType if _is_plain(f) else T.VariantType()) for f in fields])
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(wire), _STRICT)
+    return F.when(F.size(items) == 1, items[0])
+
+
+def _is_plain(field: T.StructField) -> bool:
+    return not isinstance(field.dataType, (T.StringType, T.ArrayType))
+
+
+def _typed(wire: Column, field: T.StructField, text: Column) -> Column:
+    """A field of the parsed object, null unless it has the declared JSON type.
+    A number in a text field keeps its own spelling."""
+    value = wire.getField(field.name)
+    if _is_plain(field):
+        return value
+    kind = F.schema_of_variant(value)
+    if isinstance(field.dataType, T.ArrayType):
+        return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), value.cast(field.dataType))
+    spelled = F.regexp_extract(text, f'"{field.name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return (F.when(kind == "STRING", value.cast("string"))
+            .when(kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE"), spelled))
+
+
 def parse_submission(value: Column) -> Column:
     """The payload parsed against the submission wire schema (one parse)."""
-    return F.from_json(payload_text(value), schemas.SUBMISSION_WIRE, {"mode": "PERMISSIVE"})
+    return one_object(payload_text(value), schemas.SUBMISSION_WIRE)
 
 
 _EXACT_DOUBLE = float(2 ** 53)
 
 
-def _post_time(wire: Column, text: Column | None) -> Column:
+def _post_time(wire: Column, text: Column) -> Column:
     """Epoch seconds from the parsed double: a fraction truncates toward zero,
     a value outside BIGINT is null. Beyond 2^53 a double is no longer exact,
     so there the number's own text is read again (a rare, lazy branch)."""
     d = wire.getField("post_time")
-    if text is None:
-        return d.try_cast("bigint")
     exact = F.get_json_object(text, "$.post_time").try_cast("decimal(38,6)").try_cast("bigint")
     return F.when(F.abs(d) < F.lit(_EXACT_DOUBLE), d.try_cast("bigint")).when(d.isNotNull(), exact)
 
 
-def submission_fields(wire: Column, text: Column | None = None) -> list[Column]:
-    """The eleven record fields from a parsed payload (``text`` is the
-    payload text, used only for very large ``post_time`` values).
+def submission_fields(wire: Column, text: Column) -> list[Column]:
+    """The eleven record fields from a parsed payload and its text.
 
     ``post_time`` accepts integer or float epoch seconds; a fraction truncates
     toward zero and a value outside BIGINT becomes null.
     """
-    return [(_post_time(wire, text) if n == "post_time" else wire.getField(n)).alias(n)
-            for n in schemas.SUBMISSION_FIELDS]
+    return [(_post_time(wire, text) if f.name == "post_time" else _typed(wire, f, text)).alias(f.name)
+            for f in schemas.SUBMISSION_WIRE]
 
 
 def parse_profile(value: Column) -> Column:
     """The payload parsed against the profile schema (one parse)."""
-    return F.from_json(payload_text(value), schemas.PROFILE, {"mode": "PERMISSIVE"})
+    return one_object(payload_text(value), schemas.PROFILE)
 
 
 def encode_record(*cols: str | Column) -> Column:
@@ -70,5 +100,6 @@ def decoded_submissions(messages: DataFrame, keep: tuple[str, ...] = ("partition
 
 
 def decoded_profiles(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
-    parsed = messages.select(*keep, parse_profile(F.col("value")).alias("_wire"))
-    return parsed.select(*keep, *[F.col("_wire").getField(n).alias(n) for n in schemas.PROFILE_FIELDS])
+    parsed = messages.select(*keep, parse_profile(F.col("value")).alias("_wire"), F.col("value").alias("_value"))
+    return parsed.select(*keep, *[_typed(F.col("_wire"), f, payload_text(F.col("_value"))).alias(f.name)
+                                  for f in schemas.PROFILE])

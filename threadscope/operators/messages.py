@@ -7,10 +7,10 @@ offset is a separate record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from .. import schemas
-from ..functions.messages import decoded_profiles, decoded_submissions, payload_text
+from ..functions.messages import decoded_profiles, decoded_submissions, one_object, payload_text
 from ..functions.timeutil import (MICROS_PER_SECOND, seconds_between, truncate_micros,
                                   utc_day, utc_hour_start)
 from .ordered import blocked_gap_sessions, blocked_lag, blocked_running_max
@@ -128,7 +128,9 @@ def unknown_fields(messages: DataFrame) -> DataFrame:
     records = distinct_records(messages).where(F.col("topic").isin(list(schemas.TOPIC_FIELDS)))
     declared = F.create_map(*[x for t, names in schemas.TOPIC_FIELDS.items()
                               for x in (F.lit(t), F.array(*[F.lit(n) for n in names]))])
-    keys = F.json_object_keys(payload_text(F.col("value")))
+    text = payload_text(F.col("value"))
+    keys = F.when(one_object(text, T.StructType([T.StructField("id", T.BooleanType())])).isNotNull(),
+                  F.json_object_keys(text))
     fields = (records
               .select("topic", "timestamp", F.array_distinct(keys).alias("keys"))
               .where(F.col("keys").isNotNull())
