@@ -15,7 +15,7 @@ from threadscope.functions.messages import decoded_profiles, decoded_submissions
 from threadscope.operators import listings as lops
 from threadscope.operators.leaders import batch_summary
 from threadscope.plans import log_jobs, publish_jobs, state_jobs
-from threadscope.sources.sinks import read_batches, write_summary
+from threadscope.sources.sinks import has_data, read_batches, read_summary, write_summary
 from threadscope.streaming import jobs, store
 from threadscope.streaming.sources import decoded_submission_stream, topic_stream
 
@@ -221,10 +221,52 @@ def test_write_summary_first_write_wins(spark, workdir):
     write_summary(first, path)
     write_summary(second, path)
     write_summary(second, path)
-    got = {r["batch_id"]: r["most_upvoted_author"] for r in store.read_summaries(spark, path).collect()}
+    got = {r["batch_id"]: r["most_upvoted_author"] for r in read_summary(spark, path).collect()}
     assert got == {1: "a", 2: "c"}
 
 
+def test_write_summary_keeps_stored_rows_and_their_type(spark):
+    merged = state_jobs.write_summary(spark, data_dir(SF))
+    stored = spark.read.parquet(f"{data_dir(SF)}/stored_results.parquet")
+    assert dict(merged.dtypes)["batch_id"] == "double"
+    assert stored.exceptAll(merged.select(*stored.columns)).isEmpty()
+    assert merged.groupBy("batch_id").count().where("count > 1").isEmpty()
+    assert merged.count() > stored.count()
+
+
+def test_files_of_an_interrupted_write_are_no_data(spark, workdir):
+    spark.range(3).write.parquet(f"{workdir}/t/_temporary/0")
+    assert not has_data(spark, f"{workdir}/t")
+    spark.range(3).write.parquet(f"{workdir}/t/batch_id=0")
+    assert has_data(spark, f"{workdir}/t")
+
+
+def test_post_state_merge_after_an_interrupted_one(spark, workdir):
+    listings = spark.read.schema(schemas.LISTINGS).parquet(f"{data_dir('odd')}/listings.parquet")
+    early, late = (listings.where(F.col("poll_id") % 2 == i) for i in (0, 1))
+    state_jobs.merge_post_state(spark, f"{workdir}/s", early)
+    # What a merge leaves that stopped after writing its keys.
+    lops.distinct_listings(late).select("poll_id", "community", "hot_rank").write.parquet(f"{workdir}/s/applied/merge=1")
+    state_jobs.merge_post_state(spark, f"{workdir}/s", early)
+    got = state_jobs.merge_post_state(spark, f"{workdir}/s", late)
+    whole = lops.post_state(lops.distinct_listings(listings))
+    assert lops.post_state_rows(got).exceptAll(lops.post_state_rows(whole)).isEmpty()
+    assert got.count() == whole.count()
+
+
+def test_profile_history_with_equal_times_and_late_records(spark, workdir):
+    # made-up profile records: two share a time, and one arrives late inside a run
+    t = dt.datetime(2026, 3, 1)
+    records = [("A", t, 0, 1, "x"), ("A", t, 0, 2, "y"), ("A", t + dt.timedelta(hours=1), 0, 3, "z"),
+               ("A", t + dt.timedelta(hours=3), 0, 4, "z"), ("A", t + dt.timedelta(hours=2), 0, 5, "late")]
+    df = spark.createDataFrame([(*r, 1.0, "/c/A/", False, ["r"]) for r in records],
+                               "name string, timestamp timestamp, partition int, offset bigint, description string, "
+                               "created_utc double, url string, nsfw boolean, rules array<string>")
+    for part in (df.where("offset < 5"), df.where("offset < 5"), df):
+        got = state_jobs.merge_profile_history(spark, f"{workdir}/h", part)
+    assert [r.description for r in got.orderBy("version").collect()] == ["x", "y", "z", "late", "z"]
+
+
 def test_post_state_is_idempotent_and_order_free(spark, workdir):
     listings = spark.read.schema(schemas.LISTINGS).parquet(f"{data_dir('odd')}/listings.parquet")
     whole = lops.post_state_rows(lops.post_state(lops.distinct_listings(listings)))
@@ -310,7 +352,7 @@ def test_snapshot_stream_skips_a_poll_landing_again(spark, workdir):
     q = publish_jobs.start_snapshot_stream(spark, f"{folder}/*", data_dir(SF), f"{workdir}/out", f"{workdir}/ck",
                                            trigger=FINITE, max_files_per_trigger=1)
     q.awaitTermination()
-    out = read_batches(spark, f"{workdir}/out", publish_jobs.SNAPSHOT_SCHEMA)
+    out = publish_jobs.read_snapshots(spark, f"{workdir}/out")
     counts = {(r["topic"], r["poll_id"], r["community"]): r["count"]
               for r in out.groupBy("topic", "poll_id", "community").count().collect()}
     assert counts == {
@@ -319,3 +361,16 @@ def test_snapshot_stream_skips_a_poll_landing_again(spark, workdir):
         (schemas.PROFILE_TOPIC, 1, "TerraceTalk"): 1, (schemas.PROFILE_TOPIC, 1, "OffsideWire"): 1,
         (schemas.PROFILE_TOPIC, 2, "TerraceTalk"): 1, (schemas.PROFILE_TOPIC, 2, "OffsideWire"): 1,
     }
+
+
+def test_snapshot_stream_completes_a_poll_that_lands_in_parts(spark, workdir):
+    # a made-up poll of eight posts, landed as two files
+    rows = [(1, dt.datetime(2026, 3, 2), "TerraceTalk", r, f"p{r}", f"title {r}", None, 1.7e9, r, 0, r, r)
+            for r in range(1, 9)]
+    for i, part in enumerate((rows[:4], rows[4:])):
+        spark.createDataFrame(part, schemas.LISTINGS).coalesce(1).write.parquet(f"{workdir}/listings/part{i}")
+    publish_jobs.start_snapshot_stream(spark, f"{workdir}/listings/*", data_dir(SF), f"{workdir}/out", f"{workdir}/ck",
+                                       trigger=FINITE, max_files_per_trigger=1).awaitTermination()
+    out = publish_jobs.read_snapshots(spark, f"{workdir}/out")
+    assert out.where(F.col("topic") == schemas.SUBMISSION_TOPIC).select("id").distinct().count() == 8
+    assert out.count() == 9

@@ -8,7 +8,6 @@ from ..functions.leaders import leader_columns
 from ..functions.text import normalize_title, title_words
 from ..functions.timeutil import utc_day
 from .enrich import distinct_listings, enrich_submissions, hot_top_n, thread_depth_counts
-from .joins import join_dimension
 from .listings import FIRST_ROW
 from .sketches import lower_quantiles
 
@@ -20,7 +19,7 @@ def author_leaderboard(listings: DataFrame, authors: DataFrame, n: int = 10, top
     w = Window.partitionBy("community").orderBy(F.desc("top_posts"), "author")
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     karma = authors.select(F.col("name").alias("_name"), F.col("comment_karma"))
-    return (join_dimension(ranked, karma, F.col("author") == F.col("_name"), "left")
+    return (ranked.join(karma, F.col("author") == F.col("_name"), "left")
             .select("community", F.col("rank").cast("int"), "author", "top_posts", "comment_karma"))
 
 
@@ -75,7 +74,7 @@ def author_karma_by_community(listings: DataFrame, authors: DataFrame) -> DataFr
     """Per community, the spread of comment karma over its distinct listed authors."""
     members = listings.where(F.col("author").isNotNull()).select("community", "author").distinct()
     karma = authors.select(F.col("name").alias("_name"), F.col("comment_karma").alias("karma"))
-    known = join_dimension(members, karma, F.col("author") == F.col("_name"), "left")
+    known = members.join(karma, F.col("author") == F.col("_name"), "left")
     counts = (known.groupBy("community")
               .agg(F.count("_name").alias("authors_known"),
                    F.count(F.when(F.col("_name").isNull(), 1)).alias("unknown_authors"),
@@ -121,7 +120,7 @@ def community_thread_stats(listings: DataFrame, comments: DataFrame) -> DataFram
     comment totals and their ratio."""
     posts = listings.select("community", "id").distinct()
     counts = thread_depth_counts(comments).select(F.col("submission_id").alias("_sid"), "first_level", "second_level")
-    joined = join_dimension(posts, counts, F.col("id") == F.col("_sid"), "left")
+    joined = posts.join(counts, F.col("id") == F.col("_sid"), "left")
     l1 = F.coalesce("first_level", F.lit(0))
     l2 = F.coalesce("second_level", F.lit(0))
     agg = (joined.groupBy("community")

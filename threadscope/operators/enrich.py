@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from .joins import join_dimension
 
 LISTING_KEY = ["poll_id", "community", "hot_rank"]
 # Communities the poller watches by default (exact, case-sensitive names).
@@ -83,7 +82,7 @@ def author_karma(listings: DataFrame, authors: DataFrame, karma_default=0) -> Da
     """Attach the author's comment karma (exact name match), ``karma_default``
     for null or unknown authors. ``authors.name`` is unique, so rows never multiply."""
     karma = authors.select(F.col("name").alias("_name"), F.col("comment_karma").alias("_karma"))
-    joined = join_dimension(listings, karma, F.col("author") == F.col("_name"), "left")
+    joined = listings.join(karma, F.col("author") == F.col("_name"), "left")
     value = F.col("_karma") if karma_default is None else F.coalesce(F.col("_karma"), F.lit(karma_default))
     return joined.withColumn("comment_karma", value.cast("int")).drop("_name", "_karma")
 
@@ -92,7 +91,7 @@ def with_thread_counts(posts: DataFrame, comments: DataFrame) -> DataFrame:
     counts = thread_depth_counts(comments).select(
         F.col("submission_id").alias("_sid"), F.col("first_level").alias("_l1"),
         F.col("second_level").alias("_l2"))
-    joined = join_dimension(posts, counts, F.col("id") == F.col("_sid"), "left")
+    joined = posts.join(counts, F.col("id") == F.col("_sid"), "left")
     return (joined
             .withColumn("first_level_comments_count", F.coalesce("_l1", F.lit(0)).cast("int"))
             .withColumn("second_level_comments_count", F.coalesce("_l2", F.lit(0)).cast("int"))
@@ -144,7 +143,7 @@ def community_profile(communities: DataFrame, rules: DataFrame) -> DataFrame:
     """The profile record of every community, with its ordered rule names
     (an empty list when it has none)."""
     r = community_rules(rules).select(F.col("community").alias("_c"), F.col("rules").alias("_rules"))
-    joined = join_dimension(communities, r, F.col("display_name") == F.col("_c"), "left")
+    joined = communities.join(r, F.col("display_name") == F.col("_c"), "left")
     return joined.select(
         F.col("display_name").alias("name"), "subscribers",
         F.col("active_user_count").alias("active_users"), "description", "created_utc", "url",

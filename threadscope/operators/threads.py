@@ -21,7 +21,6 @@ from ..session import cut_lineage
 from .enrich import distinct_comments
 
 DONE, PENDING, BROKEN = 0, 1, 2
-MAX_ROUNDS = 64
 
 
 def _jump(pending: DataFrame, known: DataFrame) -> DataFrame:
@@ -59,9 +58,7 @@ def _resolve(state: DataFrame) -> DataFrame:
     settled = [state.where(F.col("status") != PENDING)]
     pending = state.where(F.col("status") == PENDING)
     count = pending.count()
-    for _ in range(MAX_ROUNDS):
-        if count == 0:
-            break
+    while count:
         known = reduce(DataFrame.unionByName, settled + [pending])
         moved = cut_lineage(_jump(pending, known))
         settled.append(moved.where(F.col("status") != PENDING))

@@ -3,7 +3,7 @@ as JSON messages, and the poll-by-poll snapshot stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from .. import schemas
 from ..functions.messages import encode_record
@@ -21,8 +21,14 @@ SUBMISSION_OUT = ["poll_id", "community", "hot_rank", "id", "title", "author", "
 def submissions_to_publish(listings: DataFrame, authors: DataFrame, comments: DataFrame,
                            watched=eops.WATCHED, n: int = 10) -> DataFrame:
     """The watched communities' top ``n`` per poll, enriched, with the JSON value."""
-    top = eops.hot_top_n(eops.filter_communities(listings, watched), n)
-    rows = eops.enrich(top, authors, comments).select(*SUBMISSION_OUT)
+    return enriched_messages(eops.hot_top_n(eops.filter_communities(listings, watched), n), authors, comments)
+
+
+def enriched_messages(top: DataFrame, authors: DataFrame, comments: DataFrame) -> DataFrame:
+    """Listing rows as submission records with their JSON value. Only the threads
+    of these posts are counted."""
+    posts = top.select(F.col("id").alias("submission_id")).distinct()
+    rows = eops.enrich(top, authors, comments.join(posts, "submission_id", "left_semi")).select(*SUBMISSION_OUT)
     return rows.withColumn("value", encode_record(*schemas.SUBMISSION_FIELDS))
 
 
@@ -57,25 +63,44 @@ SNAPSHOT_SCHEMA = "topic STRING, poll_id BIGINT, community STRING, id STRING, va
 
 def snapshot_batch(batch: DataFrame, batch_id: int, out_path: str, authors: DataFrame, comments: DataFrame,
                    profiles: DataFrame, watched=eops.WATCHED, n: int = 10) -> None:
-    """One micro-batch of landed listings: publish each new poll's top
-    submissions and one profile per watched community listed in it.
-    A (poll, community) listing already published (landing again, late) is
-    skipped; every published listing has its profile row, so those rows are
-    the record of what was published."""
+    """One micro-batch of landed listings: publish each poll's top submissions
+    and one profile per watched community listed in it, to two topic folders.
+
+    What earlier batches published of the same polls is left out, post by post,
+    so a poll that lands again adds nothing and one that lands in parts is
+    completed up to ``n`` submissions. A replayed batch replaces its own rows."""
     spark = batch.sparkSession
-    rows = eops.filter_communities(batch, watched)
-    done = (read_batches(spark, out_path, SNAPSHOT_SCHEMA)
-            .where(F.col("topic") == schemas.PROFILE_TOPIC).select("poll_id", "community").distinct())
-    rows = rows.join(done, ["poll_id", "community"], "left_anti")
-    if rows.isEmpty():
-        return
-    subs = submissions_to_publish(rows, authors, comments, watched, n).select(
-        F.lit(schemas.SUBMISSION_TOPIC).alias("topic"), "poll_id", "community", "id", "value")
-    present = rows.select("poll_id", "community").distinct()
-    profs = (present.join(profiles, present["community"] == profiles["name"])
-             .select(F.lit(schemas.PROFILE_TOPIC).alias("topic"), "poll_id", "community",
-                     F.lit(None).cast("string").alias("id"), "value"))
-    overwrite_batch(subs.unionByName(profs), out_path, batch_id)
+    listing = ["poll_id", "community"]
+    rows = eops.filter_communities(batch, watched).persist()
+    try:
+        present = rows.select(*listing).distinct()
+
+        def published(topic: str) -> DataFrame:
+            earlier = read_batches(spark, f"{out_path}/{topic}", SNAPSHOT_SCHEMA).where(F.col("batch_id") < batch_id)
+            return earlier.select(*listing, "id").join(present, listing, "left_semi")
+
+        before = published(schemas.SUBMISSION_TOPIC)
+        counts = before.groupBy(*listing).agg(F.count("*").alias("_before"))
+        place = Window.partitionBy(*listing).orderBy("hot_rank", "id")
+        top = (eops.hot_top_n(rows.join(before, [*listing, "id"], "left_anti"), n)
+               .join(counts, listing, "left").withColumn("_place", F.row_number().over(place))
+               .where(F.col("_place") + F.coalesce("_before", F.lit(0)) <= n).drop("_place", "_before"))
+        subs = enriched_messages(top, authors, comments).select(
+            F.lit(schemas.SUBMISSION_TOPIC).alias("topic"), *listing, "id", "value")
+        profs = (present.join(published(schemas.PROFILE_TOPIC), listing, "left_anti")
+                 .join(profiles, F.col("community") == profiles["name"])
+                 .select(F.lit(schemas.PROFILE_TOPIC).alias("topic"), *listing,
+                         F.lit(None).cast("string").alias("id"), "value"))
+        for topic, messages in ((schemas.SUBMISSION_TOPIC, subs), (schemas.PROFILE_TOPIC, profs)):
+            overwrite_batch(messages, f"{out_path}/{topic}", batch_id)
+    finally:
+        rows.unpersist()
+
+
+def read_snapshots(spark: SparkSession, out_path: str) -> DataFrame:
+    """All messages that the snapshot stream published to both topic folders."""
+    return read_batches(spark, f"{out_path}/{schemas.SUBMISSION_TOPIC}", SNAPSHOT_SCHEMA).unionByName(
+        read_batches(spark, f"{out_path}/{schemas.PROFILE_TOPIC}", SNAPSHOT_SCHEMA))
 
 
 def start_snapshot_stream(spark: SparkSession, listings_path: str, root: str, out_path: str, checkpoint: str,
@@ -83,8 +108,8 @@ def start_snapshot_stream(spark: SparkSession, listings_path: str, root: str, ou
                           max_files_per_trigger: int | None = None):
     """Read landed listings as a file stream and publish every poll.
 
-    A poll must land whole in one file (as the poller writes it) so that it
-    is never split across micro-batches. The default trigger fires every 30
+    A poll that lands whole in one file stays in one micro-batch; one that lands
+    in parts is completed as they arrive. The default trigger fires every 30
     seconds, like the poller's cadence.
     """
     listings = read_stream_table(spark, listings_path, schemas.LISTINGS, "parquet", max_files_per_trigger)
@@ -104,7 +129,7 @@ def poll_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
     q = start_snapshot_stream(spark, table_path(root, "listings"), root, f"{ws}/out", f"{ws}/checkpoint",
                               trigger={"availableNow": True})
     q.awaitTermination()
-    return read_batches(spark, f"{ws}/out", SNAPSHOT_SCHEMA).drop("batch_id")
+    return read_snapshots(spark, f"{ws}/out").drop("batch_id")
 
 
 def publish_topics(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from ..operators.enrich import LISTING_KEY, distinct_listings
 from ..operators.leaders import batch_summary, submissions_with_batch
 from ..session import workspace
 from ..sources.landing import read_table
-from ..sources.sinks import child_names, touch, write_checked
+from ..sources.sinks import child_names, read_summary, touch, write_checked
 from ..sources.sinks import write_summary as merge_summary
 
 
@@ -33,13 +33,10 @@ def write_summary(spark: SparkSession, root: str) -> DataFrame:
     """Merge summaries recomputed from the log into a copy of the stored
     summary table, first write wins, and return the merged table."""
     ws = workspace(spark, "write_summary")
-    stored = read_table(spark, root, "stored_results")
-    (stored.withColumn("batch_id", F.col("batch_id").cast("bigint"))
-     .write.partitionBy("batch_id").parquet(f"{ws}/summary"))
+    merge_summary(read_table(spark, root, "stored_results"), f"{ws}/summary")
     fresh = batch_summary(submissions_with_batch(read_table(spark, root, "messages"), dedupe=False))
     merge_summary(fresh, f"{ws}/summary")
-    return spark.read.schema(schemas.SUMMARY).parquet(f"{ws}/summary").select(
-        *[f.name for f in schemas.SUMMARY.fields])
+    return read_summary(spark, f"{ws}/summary")
 
 
 def last_commit(spark: SparkSession, state_dir: str) -> int:
@@ -75,8 +72,8 @@ def merge_post_state(spark: SparkSession, state_dir: str, listings: DataFrame) -
     if last >= 0:
         previous = spark.read.parquet(f"{state_dir}/versions/v={last}")
         delta = lops.merge_post_states(previous, delta)
-    obs.select(*LISTING_KEY).withColumn("merge", F.lit(n)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("merge").parquet(applied_path)
+    # Replaces what an interrupted merge left under this number, even by nothing.
+    obs.select(*LISTING_KEY).write.mode("overwrite").parquet(f"{applied_path}/merge={n}")
     delta.write.mode("overwrite").parquet(f"{state_dir}/versions/v={n}")
     commit(spark, state_dir, n)
     return spark.read.parquet(f"{state_dir}/versions/v={n}")
@@ -95,27 +92,30 @@ def upsert_post_state(spark: SparkSession, root: str) -> DataFrame:
 def merge_profile_history(spark: SparkSession, history_dir: str, profiles: DataFrame) -> DataFrame:
     """Merge decoded profile records into the validity-interval history.
 
-    Each stored version stands for its first record; new records are merged
-    with those starts and the runs are recomputed, so re-applying the same
-    records changes nothing, and the open version is closed when a newer
-    record brings different content. Records older than a name's stored
-    history cannot reopen closed versions; rebuild from the log for that.
+    ``records/merge=<n>/`` keeps each merge's new records with their place in the
+    log. The versions of every name that has new ones are derived from all its
+    records, so late records, equal timestamps and repeated merges give the
+    history that one pass over the log gives; other names keep their versions.
 
-    Each merge writes ``versions/v=<n>/`` and then the marker ``commits/<n>``;
-    readers take the last committed version, so an interrupted merge leaves
-    the previous history intact and is redone under the same number.
+    Each merge writes its records, ``versions/v=<n>/`` and then the marker
+    ``commits/<n>``; readers take the last committed version, so an interrupted
+    merge leaves the previous history intact and is redone under the same number.
     """
     last = last_commit(spark, history_dir)
     n = last + 1
-    runs = mops.profile_runs(profiles)
+    place = ["timestamp", "partition", "offset"]
+    fresh = profiles.where(F.col("name").isNotNull()).select("name", *place, *mops.PROFILE_CONTENT)
+    if last >= 0:
+        known = spark.read.parquet(f"{history_dir}/records").where(F.col("merge") <= last)
+        fresh = fresh.join(known.select(*place[1:]), place[1:], "left_anti")
+    fresh.write.mode("overwrite").parquet(f"{history_dir}/records/merge={n}")
+    records = spark.read.parquet(f"{history_dir}/records").where(F.col("merge") <= n)
+    touched = records.where(F.col("merge") == n).select("name").distinct()
+    versions = mops.number_versions(mops.profile_runs(records.drop("merge").join(touched, "name", "left_semi")))
     if last >= 0:
         stored = spark.read.parquet(f"{history_dir}/versions/v={last}")
-        starts = stored.select("name", F.col("valid_from").alias("timestamp"), F.lit(-1).alias("partition"),
-                               F.lit(-1).cast("bigint").alias("offset"), *mops.PROFILE_CONTENT)
-        fresh = runs.select("name", F.col("valid_from").alias("timestamp"), "partition", "offset",
-                            *mops.PROFILE_CONTENT)
-        runs = mops.profile_runs(starts.unionByName(fresh))
-    mops.number_versions(runs).write.mode("overwrite").parquet(f"{history_dir}/versions/v={n}")
+        versions = versions.unionByName(stored.join(touched, "name", "left_anti"))
+    versions.write.mode("overwrite").parquet(f"{history_dir}/versions/v={n}")
     commit(spark, history_dir, n)
     return spark.read.parquet(f"{history_dir}/versions/v={n}")
 

@@ -23,16 +23,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds any data file (ignores markers and hidden files)."""
+    """True when ``path`` holds any data file. Markers, hidden files and all that
+    lies in a hidden folder do not count: an interrupted write leaves its files
+    below ``_temporary``."""
     if not _exists(spark, path):
         return False
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    files = p.getFileSystem(conf).listFiles(p, True)
+    fs = p.getFileSystem(conf)
+    top = fs.makeQualified(p).toString()
+    files = fs.listFiles(p, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith((".", "_")):
+        inside = files.next().getPath().toString()[len(top):].strip("/")
+        if not any(part.startswith((".", "_")) for part in inside.split("/")):
             return True
     return False
 
@@ -114,20 +118,30 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_summary(summary: DataFrame, path: str) -> DataFrame:
+BATCHES_PER_DAY = 24 * 60 * 2
+
+
+def write_summary(summary: DataFrame, path: str) -> None:
     """Merge summaries into the stored summary table: at most one row per
-    batch_id, the first write wins. Returns the rows that were new.
+    batch_id, the first write wins, stored rows are never rewritten.
 
-    Only stored batch ids are read (the table is partitioned by batch_id, so
-    this is a listing of partition folders, not a scan)."""
+    The table is partitioned by the day of its 30-second batches, so files
+    follow days and not batches, and only days with new rows are looked at."""
     spark = summary.sparkSession
-    new = summary
+    new = (summary.withColumn("batch_id", F.col("batch_id").cast("double")).dropDuplicates(["batch_id"])
+           .withColumn("day", F.floor(F.col("batch_id") / BATCHES_PER_DAY)))
     if has_data(spark, path):
-        stored = spark.read.schema(schemas.SUMMARY).parquet(path).select("batch_id").distinct()
-        new = summary.join(stored, "batch_id", "left_anti")
-    new = new.dropDuplicates(["batch_id"])
-    new.write.mode("append").partitionBy("batch_id").parquet(path)
-    return new
+        stored = spark.read.schema(_SUMMARY_FILES).parquet(path).select("day", "batch_id")
+        new = new.join(stored, ["day", "batch_id"], "left_anti")
+    new.repartition("day").write.mode("append").partitionBy("day").parquet(path)
+
+
+_SUMMARY_FILES = schemas.STORED_RESULTS.simpleString()[len("struct<"):-1].replace(":", " ") + ", day bigint"
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The stored summary table."""
+    return spark.read.schema(_SUMMARY_FILES).parquet(path).drop("day")
 
 
 def write_checked(rows: DataFrame, accepted_path: str, rejected_path: str, limit: int = 255) -> DataFrame:

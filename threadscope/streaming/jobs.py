@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import schemas
 from ..functions.timeutil import MICROS_PER_SECOND, truncate_micros
-from ..operators.joins import join_dimension
 from ..session import workspace
 from ..sources.landing import read_table, table_path
 from ..sources.sinks import overwrite_batch, read_batches
@@ -112,7 +111,7 @@ def stream_karma_refresh(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, "stream_karma_refresh")
     records = decoded_submission_stream(_messages_stream(spark, root))
     authors = read_table(spark, root, "authors").select(F.col("name"), F.col("comment_karma").alias("current_karma"))
-    joined = (join_dimension(records, authors, F.col("author") == F.col("name"), "inner")
+    joined = (records.join(authors, F.col("author") == F.col("name"), "inner")
               .select("partition", "offset", "author", F.col("comment_karma").alias("sent_karma"),
                       "current_karma",
                       (F.col("current_karma").cast("bigint") - F.col("comment_karma")).alias("karma_change")))
