@@ -143,7 +143,18 @@ class RankedMerges:
 
 @functools.lru_cache(maxsize=2)
 def rank_array_encoder(vocabulary: str) -> PieceEncoder:
-    return PieceEncoder(RankedMerges(vocabulary).encode, control_tokens(vocabulary))
+    merges, controls = RankedMerges(vocabulary), control_tokens(vocabulary)
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = merges.encode(pieces)
+        # A control string is one piece and has an id of its own.
+        for at in [i for i, piece in enumerate(pieces) if piece in controls]:
+            start = int(lengths[:at].sum())
+            ids = np.concatenate([ids[:start], [controls[pieces[at]]], ids[start + lengths[at]:]]).astype(np.int32)
+            lengths[at] = 1
+        return ids, lengths
+
+    return PieceEncoder(encode, controls)
 
 
 @functools.lru_cache(maxsize=2)
