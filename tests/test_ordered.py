@@ -51,8 +51,8 @@ def test_blocked_scans_match_sequential(spark, seed, block):
             best = v if best is None else (best if v is None else max(best, v))
 
 
-@pytest.mark.parametrize("accuracy", [20, 100, 10_000])
-def test_lower_quantiles_exact_with_narrow_brackets(spark, accuracy):
+@pytest.mark.parametrize("accuracy, slack", [(20, 2), (10_000, 2), (20, 0), (100, -3)])
+def test_lower_quantiles_exact_with_narrow_or_missed_brackets(spark, accuracy, slack):
     from threadscope.operators.sketches import lower_quantiles
     rng = random.Random(accuracy)
     rows = [("hot", rng.choice([rng.randint(-50, 50), 7, 7, 7])) for _ in range(3000)]
@@ -60,7 +60,7 @@ def test_lower_quantiles_exact_with_narrow_brackets(spark, accuracy):
     df = spark.createDataFrame(rows, "g STRING, v INT")
     probs = {"q10": 0.1, "q50": 0.5, "q90": 0.9, "q99": 0.99, "q0": 0.0, "q100": 1.0}
     got = {r["g"]: tuple(r[k] for k in probs) for r in
-           lower_quantiles(df, ["g"], "v", probs, accuracy=accuracy).collect()}
+           lower_quantiles(df, ["g"], "v", probs, accuracy=accuracy, slack=slack).collect()}
     for g in {r[0] for r in rows}:
         vals = sorted(v for k, v in rows if k == g and v is not None)
         exp = tuple(min(v for v in vals if sum(1 for x in vals if x <= v) * 1_000_000 >= round(p * 1_000_000) * len(vals))

@@ -18,21 +18,22 @@ _SCALE = 1_000_000
 
 
 def lower_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                    accuracy: int = 10_000) -> DataFrame:
+                    accuracy: int = 10_000, slack: float = 2.0) -> DataFrame:
     """Per group of ``keys``: for each output name, the smallest ``value``
     with at least the given fraction of the group's non-null values at or
     below it. Exact, in integer arithmetic, and no group is ordered in one
     task:
 
     1. A mergeable quantile sketch (rank error at most n/``accuracy``) gives,
-       per group, values at fractions p - 2/accuracy and p + 2/accuracy; the
-       exact answer lies between them.
-    2. One aggregation counts each group's values below the lower bracket.
+       per group, values at fractions p - slack/accuracy and p + slack/accuracy;
+       the exact answer lies between them.
+    2. One aggregation counts each group's values below and inside the bracket.
+       Where the answer's rank lies outside, the bracket becomes the whole group.
     3. Only the values inside the bracket (about 4n/``accuracy`` of them) are
        ranked, starting from that count.
     """
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    delta = 2.0 / accuracy
+    delta = slack / accuracy
     fractions = []
     for p in probs.values():
         fractions += [max(p - delta, 0.0), min(p + delta, 1.0)]
@@ -43,15 +44,22 @@ def lower_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     for i, (name, p) in enumerate(probs.items()):
         lo = F.col("_min") if p - delta <= 0 else F.col("_q")[2 * i]
         hi = F.col("_max") if p + delta >= 1 else F.col("_q")[2 * i + 1]
-        bounds = sketch.select(*keys, "_n", lo.alias("_lo"), hi.alias("_hi"))
-        tagged = vals.join(bounds, keys)
-        below = (tagged.groupBy(*keys)
-                 .agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below")))
-        hist = (tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-                .groupBy(*keys, "_v", "_n").agg(F.count(F.lit(1)).alias("_c")))
-        w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = hist.join(below, keys).withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
         need = F.lit(round(p * _SCALE)) * F.col("_n")
+        bounds = sketch.select(*keys, "_n", "_min", "_max", lo.alias("_lo"), hi.alias("_hi"))
+        inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+        counts = (vals.join(bounds, keys).groupBy(*keys)
+                  .agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"),
+                       F.count(F.when(inside, 1)).alias("_inside")))
+        holds = ((F.col("_below") * _SCALE < need) | (F.col("_below") == 0)) & (
+            (F.col("_below") + F.col("_inside")) * _SCALE >= need)
+        checked = bounds.join(counts, keys).select(
+            *keys, "_n", F.when(holds, F.col("_lo")).otherwise(F.col("_min")).alias("_lo"),
+            F.when(holds, F.col("_hi")).otherwise(F.col("_max")).alias("_hi"),
+            F.when(holds, F.col("_below")).otherwise(0).alias("_below"))
+        hist = (vals.join(checked, keys).where(inside)
+                .groupBy(*keys, "_v", "_n", "_below").agg(F.count(F.lit(1)).alias("_c")))
+        w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        ranked = hist.withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
         parts.append(ranked.groupBy(*keys)
                      .agg(F.min(F.when(F.col("_cum") * _SCALE >= need, F.col("_v"))).alias(name)))
     out = parts[0]

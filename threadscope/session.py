@@ -2,8 +2,8 @@
 
 Jobs that write (sinks, stream checkpoints, lineage cuts) put their files under
 the folder the cluster names in ``spark.checkpoint.dir``. That folder must be on
-storage every executor can reach; nothing here falls back to a machine-local
-temporary folder.
+storage every executor can reach. Only a single-machine session may leave it
+unset; it then gets a temporary folder.
 """
 
 from __future__ import annotations
