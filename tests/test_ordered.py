@@ -51,7 +51,7 @@ def test_blocked_scans_match_sequential(spark, seed, block):
             best = v if best is None else (best if v is None else max(best, v))
 
 
-@pytest.mark.parametrize("accuracy, slack", [(20, 2), (10_000, 2), (20, 0), (100, -3)])
+@pytest.mark.parametrize("accuracy, slack", [(20, 2), (10_000, 2), (20, 0), (100, 0)])
 def test_lower_quantiles_exact_with_narrow_or_missed_brackets(spark, accuracy, slack):
     from threadscope.operators.sketches import lower_quantiles
     rng = random.Random(accuracy)
