@@ -21,10 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from threadscope.llm.text_arrays import runs, spread, word_hashes
+from threadscope.llm.text_arrays import runs, spread, text_slices, word_hashes
 
 K1, B = 1.2, 0.75
 BLOCK_QUERIES = 16_384
+SHARD_BYTES = 1 << 24
 _BLOCK_TEXTS = 64
 _SLICE = 1 << 16
 _NAME = np.uint64((1 << 48) - 1)
@@ -135,12 +136,6 @@ class Shard:
         return found, self.full_scores(held, found)
 
 
-def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), _SLICE):
-            yield batch.slice(first, _SLICE)
-
-
 def _weigh(documents: DataFrame, rows: pa.Table) -> tuple[Queries, float]:
     """A block of queries with word weights from the whole corpus, and the mean
     length of all texts."""
@@ -149,7 +144,7 @@ def _weigh(documents: DataFrame, rows: pa.Table) -> tuple[Queries, float]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, texts, length = np.zeros(len(distinct) + 1, np.int64), 0, 0
-        for batch in _bounded(batches):
+        for batch in text_slices(batches, 0, SHARD_BYTES):
             _, found, _, count = bags(batch.column(0))
             place = np.searchsorted(distinct, found)
             place[place == len(distinct)] = 0
@@ -203,7 +198,7 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
 def _search_block(documents: DataFrame, asked: Queries, mean_length: float, k: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _bounded(batches):
+        for batch in text_slices(batches, 1, SHARD_BYTES):
             ids = batch.column(0).to_numpy()
             shard = Shard(batch.column(1), asked, mean_length)
             by_id = np.argsort(ids, kind="stable")

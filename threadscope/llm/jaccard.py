@@ -29,13 +29,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from threadscope.llm.components import connected_components
-from threadscope.llm.text_arrays import mix, pack48, runs, spread, unpack48, word_hashes
+from threadscope.llm.text_arrays import mix, pack48, runs, spread, text_slices, unpack48, word_hashes
 from threadscope.session import cut_lineage
 
 WORDS = 5
 PERCENT = 75
 BLOCK_SETS = 16_384
-_TEXTS = 1 << 14
+SLICE_BYTES = 1 << 23
 _VALUE = np.uint64((1 << 48) - 1)
 _STEP = 0x9FB21C651E98DF25
 
@@ -73,17 +73,11 @@ def set_names(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix((sums[ends] - sums[ends - sizes]) + sizes.astype(np.uint64)).view(np.int64)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), _TEXTS):
-            yield batch.slice(first, _TEXTS)
-
-
 def document_sets(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``node``, the name of
     its shingle set."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in text_slices(batches, 1, SLICE_BYTES):
             values, sizes = shingle_sets(batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), pa.array(set_names(values, sizes))],
@@ -103,7 +97,7 @@ _NAMES = [part.split()[0] for part in _SENT.split(", ")]
 def _send(buckets: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for number, batch in enumerate(_slices(batches)):
+        for number, batch in enumerate(text_slices(batches, 0, SLICE_BYTES)):
             values, sizes = shingle_sets(batch.column(0))
             nodes = set_names(values, sizes)
             keep = np.zeros(len(sizes), bool)

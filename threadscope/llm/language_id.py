@@ -23,7 +23,7 @@ UNKNOWN = "und"
 PROFILE_SIZE = 300
 # Texts less alike than this to every profile are in none of the languages.
 LIKE = 0.2
-_BLOCK_BYTES, _BLOCK_TEXTS = 1 << 20, 1 << 12
+_BLOCK_BYTES, _BLOCK_TEXTS = 1 << 19, 1 << 12
 _MOST = (1 << 20) - 1
 
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from threadscope.llm.text_arrays import pack48, runs, spread, unpack48, word_hashes
+from threadscope.llm.text_arrays import pack48, runs, spread, text_slices, unpack48, word_hashes
 from threadscope.session import cut_lineage
 
 # At most this many words have their own restaurant: those that make up at least
@@ -35,7 +35,7 @@ BURN_IN, SAMPLES = 1, 2
 STRENGTH = 1.0
 _OTHER, _START = 0, 1
 _END_OF_TEXT = np.uint64(0xE0D0F7E87)
-_TEXTS = 1 << 14
+SLICE_BYTES = 1 << 23
 _INDEX = np.uint64((1 << 48) - 1)
 
 
@@ -56,12 +56,6 @@ def contexts_of(names: np.ndarray, first: np.ndarray, contexts: np.ndarray) -> n
     return out
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), _TEXTS):
-            yield batch.slice(first, _TEXTS)
-
-
 def find_contexts(texts: DataFrame) -> np.ndarray:
     """Sorted names of the words that get a restaurant of their own.
 
@@ -69,7 +63,7 @@ def find_contexts(texts: DataFrame) -> np.ndarray:
     so batches report only their frequent words.
     """
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in text_slices(batches, 0, SLICE_BYTES):
             names, _ = tokens(batch.column(0))
             names = np.sort(names)
             at, length = runs(names)
@@ -192,7 +186,7 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.ra
 def count_pairs(texts: DataFrame, contexts: np.ndarray, buckets: int) -> DataFrame:
     """Every word's customers in every restaurant, one row per bucket of words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in text_slices(batches, 0, SLICE_BYTES):
             names, first = tokens(batch.column(0))
             keys = np.sort(names << np.uint64(8) | contexts_of(names, first, contexts))
             at, length = runs(keys)
@@ -373,7 +367,7 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for number, batch in enumerate(_slices(batches)):
+        for number, batch in enumerate(text_slices(batches, 1, SLICE_BYTES)):
             names, first = tokens(batch.column(1))
             texts, place = len(batch), contexts_of(names, first, light.contexts)
             owner = np.repeat(np.arange(texts), np.diff(first))

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from threadscope.llm.text_arrays import text_bytes, word_hashes
+from threadscope.llm.text_arrays import text_bytes, text_slices, word_hashes
 from threadscope.session import cut_lineage
 
 SAMPLE = 20_000
@@ -43,6 +43,12 @@ def features(column: pa.Array) -> np.ndarray:
     """One row of numbers per text: how much of it is signs, shouting, digits,
     capitals and stops, how long its words are, how much it repeats itself,
     and its length. All read the whole text; a null text counts as empty."""
+    table = pa.RecordBatch.from_arrays([column], ["text"])
+    parts = [_measure(part.column(0)) for part in text_slices(iter([table]), 0, 1 << 21)]
+    return np.concatenate(parts) if parts else np.empty((0, _FEATURES))
+
+
+def _measure(column: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(column)
     words, first = word_hashes(column)
     size = np.maximum(np.diff(offsets), 1)

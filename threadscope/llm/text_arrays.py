@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 
 # White space that separates words: space and tab to carriage return.
 _BREAK = np.zeros(256, bool)
@@ -148,6 +148,21 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)), first
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: int, size: int,
+                texts: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+    """The batches cut between rows, so that a slice holds about ``size`` bytes of
+    text and at most ``texts`` rows: memory then follows neither the batch size
+    nor the usual length of a text."""
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(column))
+        first = 0
+        while first < len(batch):
+            last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
+            last = min(max(last, first + 1), first + texts, len(batch))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def pack48(values: np.ndarray) -> bytes:
     """48-bit numbers in six bytes each."""
     return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()

@@ -28,7 +28,7 @@ _ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
 _LETTER, _NUMBER, _SIGN, _SPACE = 0, 1, 2, 3
 _UNICODE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                   0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-_BLOCK_CHARS = 1 << 20
+_BLOCK_CHARS = 1 << 19
 
 
 @functools.cache
@@ -80,7 +80,7 @@ class PieceEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 controls: dict[str, int], slots: int = 1 << 21):
+                 controls: dict[str, int], slots: int = 1 << 20):
         self._encode = encode
         self._controls = controls
         self._control = re.compile("|".join(map(re.escape, sorted(controls, key=len, reverse=True)))
