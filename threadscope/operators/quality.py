@@ -55,10 +55,11 @@ def validate_landing(listings: DataFrame, authors: DataFrame, comments: DataFram
         F.count(F.when(F.col("author").isNull(), 1)).alias("null_author"),
         F.count(F.when(F.col("author").isNotNull() & F.col("_known_a").isNull(), 1)).alias("unknown_author"),
         F.count(F.when(F.length("title") > TEXT_LIMIT, 1)).alias("long_title"))
-    com = comments.join(parents, F.col("parent_id") == F.col("_pid"), "left")
+    # Top-level comments look up themselves: as nulls they would all meet in one task.
+    com = comments.join(parents, F.coalesce("parent_id", "comment_id") == F.col("_pid"), "left")
     com_counts = com.agg(
         F.count(F.when(F.col("parent_id").isNotNull() & F.col("_pid").isNull(), 1)).alias("missing_parent"),
-        F.count(F.when(F.col("_pid").isNotNull() & (F.col("_psid") != F.col("submission_id")), 1))
+        F.count(F.when(F.col("parent_id").isNotNull() & (F.col("_psid") != F.col("submission_id")), 1))
         .alias("cross_post_parent"))
     rule_counts = (rules.join(names, F.col("community") == F.col("_cn"), "left")
                    .agg(F.count(F.when(F.col("_known_c").isNull(), 1)).alias("unknown_community")))

@@ -4,11 +4,9 @@ Threads can be thousands of levels deep and one thread may hold a large share
 of all comments, so nothing here walks a thread in one task. Chains are
 resolved by pointer jumping: every round each unresolved comment replaces its
 pointer with its pointer's pointer, so a chain of length L resolves in about
-log2(L) rounds of one join each. Subtree sizes use binary lifting: each
-comment's ancestor path is split into power-of-two segments, and segment
-counts are pushed down level by level. Every round's state is checkpointed
-to the shared folder, which bounds lineage and lets a lost executor recompute
-one round only.
+log2(L) rounds of one join each. Subtree sizes add up counts from below while
+the pointers double. Every round's state is checkpointed to the shared folder,
+which bounds lineage and lets a lost executor recompute one round only.
 """
 
 from __future__ import annotations
@@ -76,7 +74,8 @@ def _initial_state(comments: DataFrame, same_post: bool) -> DataFrame:
     nodes = distinct_comments(comments).select(F.col("comment_id").alias("id"),
                                                F.col("submission_id").alias("sid"), "parent_id")
     parents = nodes.select(F.col("id").alias("p_id"), F.col("sid").alias("p_sid"))
-    linked = nodes.join(parents, F.col("parent_id") == F.col("p_id"), "left")
+    # Top-level comments look up themselves: as nulls they would all meet in one task.
+    linked = nodes.join(parents, F.coalesce("parent_id", "id") == F.col("p_id"), "left")
     valid = F.col("p_id").isNotNull()
     if same_post:
         valid = valid & (F.col("p_sid") == F.col("sid"))
@@ -122,71 +121,35 @@ def subtree_sizes(comments: DataFrame, depths: DataFrame | None = None) -> DataF
     """Direct replies and all replies beneath every comment reachable from its
     thread's top level.
 
-    Binary lifting: ``up[k]`` maps a comment to its 2^k-th ancestor. Each
-    comment's proper ancestors (depth - 1 of them, from its parent up) are
-    split into power-of-two segments; segment starts are counted per
-    (start, level), carried with (start, remaining length) so equal suffixes
-    merge. Pushing level-k counts down to level k-1 (a segment is its lower
-    half plus its upper half) ends with, per comment, the number of
-    descendants whose path covers it.
+    One doubling loop. Before a round, ``above`` is a comment's ancestor ``span``
+    levels up and ``within`` counts the comments fewer than ``span`` levels below
+    it, itself included. A round adds the counts of the comments exactly ``span``
+    levels below and points twice as far up, so a thread of depth d takes about
+    log2(d) rounds. Depths tell which comments still have such an ancestor: only
+    those are joined.
     """
     d = depths if depths is not None else comment_depths(comments)
-    reach = d.where(F.col("depth").isNotNull())
-    nodes = (distinct_comments(comments).select(F.col("comment_id").alias("id"), "parent_id")
-             .join(reach.select(F.col("comment_id").alias("id"), "submission_id", "depth"), "id"))
-    nodes = cut_lineage(nodes)
-    direct = (nodes.where(F.col("depth") > 1).groupBy(F.col("parent_id").alias("id"))
-              .agg(F.count(F.lit(1)).alias("direct_replies")))
-
-    max_depth = nodes.agg(F.max("depth")).first()[0] or 1
-    levels = max(1, int(max_depth - 1).bit_length())
-
-    # up[k]: (x, a) with a = 2^k-th ancestor of x, where it exists.
-    # ``nodes`` is already materialised, so the first level is a projection of it.
-    up = [nodes.where(F.col("depth") > 1).select(F.col("id").alias("x"), F.col("parent_id").alias("a"))]
-    for k in range(1, levels):
-        prev = up[k - 1]
-        nxt = (prev.join(prev.select(F.col("x").alias("_m"), F.col("a").alias("_a2")), F.col("a") == F.col("_m"))
-               .select("x", F.col("_a2").alias("a")))
-        up.append(cut_lineage(nxt))
-
-    # Phase 1: split every path into segments (start z, level k).
-    cur = (nodes.where(F.col("depth") > 1)
-           .groupBy(F.col("parent_id").alias("z"), (F.col("depth") - 1).cast("bigint").alias("rem"))
-           .agg(F.count(F.lit(1)).alias("cnt")))
-    starts: dict[int, DataFrame] = {}
-    for k in reversed(range(levels)):
-        bit = F.shiftright(F.col("rem"), k).bitwiseAND(F.lit(1)) == 1
-        cur = cut_lineage(cur)
-        hit = cur.where(bit)
-        starts[k] = hit.groupBy("z").agg(F.sum("cnt").alias("cnt"))
-        if k == 0:
-            break
-        rest = hit.where(F.col("rem") > (1 << k))
-        advanced = (rest.join(up[k], F.col("z") == F.col("x"))
-                    .select(F.col("a").alias("z"), (F.col("rem") - (1 << k)).alias("rem"), "cnt"))
-        cur = (cur.where(~bit).unionByName(advanced)
-               .groupBy("z", "rem").agg(F.sum("cnt").alias("cnt")))
-
-    # Phase 2: push segment counts down to single comments.
-    carry = None
-    for k in reversed(range(levels)):
-        level = starts[k] if carry is None else starts[k].unionByName(carry)
-        level = level.groupBy("z").agg(F.sum("cnt").alias("cnt"))
-        if k == 0:
-            carry = level
-            break
-        level = cut_lineage(level)
-        upper = (level.join(up[k - 1], F.col("z") == F.col("x"))
-                 .select(F.col("a").alias("z"), "cnt"))
-        carry = level.unionByName(upper)
-    desc = carry.select(F.col("z").alias("id"), F.col("cnt").alias("descendants"))
-
-    return (nodes.select("id", "submission_id")
-            .join(direct, "id", "left").join(desc, "id", "left")
-            .select(F.col("id").alias("comment_id"), "submission_id",
-                    F.coalesce("direct_replies", F.lit(0)).cast("bigint").alias("direct_replies"),
-                    F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants")))
+    state = cut_lineage(
+        d.where(F.col("depth").isNotNull())
+        .join(distinct_comments(comments).select("comment_id", F.col("parent_id").alias("above")), "comment_id")
+        .select("comment_id", "submission_id", "depth", "above", F.lit(1).cast("bigint").alias("within"),
+                F.lit(0).cast("bigint").alias("direct_replies")))
+    deepest = state.agg(F.max("depth")).first()[0] or 1
+    span = 1
+    while span < deepest:
+        lower = state.where(F.col("depth") > span)
+        below = lower.groupBy(F.col("above").alias("_id")).agg(F.sum("within").alias("_below"))
+        further = lower.select(F.col("comment_id").alias("_from"), F.col("above").alias("_to"))
+        moved = (state.where(F.col("depth") > 2 * span).join(further, F.col("above") == F.col("_from"))
+                 .withColumn("above", F.col("_to")).drop("_from", "_to"))
+        ended = state.where(F.col("depth") <= 2 * span).withColumn("above", F.lit(None).cast("string"))
+        added = F.coalesce("_below", F.lit(0))
+        state = cut_lineage(
+            moved.unionByName(ended).join(below, F.col("comment_id") == F.col("_id"), "left")
+            .select("comment_id", "submission_id", "depth", "above", (F.col("within") + added).alias("within"),
+                    (added if span == 1 else F.col("direct_replies")).alias("direct_replies")))
+        span *= 2
+    return state.select("comment_id", "submission_id", "direct_replies", (F.col("within") - 1).alias("descendants"))
 
 
 def comment_cycles(comments: DataFrame) -> DataFrame:
