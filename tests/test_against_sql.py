@@ -9,6 +9,7 @@ from .conftest import assert_same_rows, data_dir
 CASES = {
     "decode_messages": (log_jobs.decode_messages, log_jobs.DECODE_MESSAGES_SQL),
     "batch_summary": (log_jobs.batch_summary, log_jobs.BATCH_SUMMARY_SQL),
+    "community_batch_summary": (log_jobs.community_batch_summary, log_jobs.COMMUNITY_BATCH_SUMMARY_SQL),
     "author_max_upvotes": (log_jobs.author_max_upvotes, log_jobs.AUTHOR_MAX_UPVOTES_SQL),
     "batch_row_count": (log_jobs.batch_row_count, log_jobs.BATCH_ROW_COUNT_SQL),
     "read_from_offsets": (log_jobs.read_from_offsets, log_jobs.READ_FROM_OFFSETS_SQL),

@@ -14,6 +14,7 @@ from ..functions.leaders import LEADER_SPECS, leader_columns
 from ..functions.messages import decoded_submissions
 from ..functions.timeutil import batch_id_of
 from .messages import distinct_records, topic_records
+from .ordered import blocked_running_max
 
 BATCH_SECONDS = 30
 
@@ -47,6 +48,28 @@ def batch_summary(submissions: DataFrame, by: list[str] | tuple[str, ...] = ("ba
     return submissions.agg(*cols)
 
 
+def with_community(submissions: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add each submission's ``community``: that of the latest poll, at or before
+    the record's time, that listed its post. Within a poll time the greatest poll
+    id, the best rank and the first name decide. Null where no such poll exists.
+
+    Polls and records of a post are scanned together in order of time, cut by the
+    hour, so neither a post with a long history nor records without an id meet in
+    one task.
+    """
+    place = F.struct(-F.col("poll_id"), F.col("hot_rank"), F.col("community"))
+    listed = (listings.where(F.col("id").isNotNull() & F.col("polled_at").isNotNull())
+              .groupBy("id", F.col("polled_at").alias("_at")).agg(F.min_by("community", place).alias("_name"))
+              .select("id", "_at", F.struct("_at", "_name").alias("_listed"), F.lit(False).alias("_record"),
+                      F.lit(0).cast("bigint").alias("_spread")))
+    alone = F.when(F.col("id").isNull(), F.xxhash64("partition", "offset")).otherwise(0)
+    records = submissions.select("*", F.col("timestamp").alias("_at"), F.lit(True).alias("_record"),
+                                 alone.alias("_spread"))
+    found = blocked_running_max(records.unionByName(listed, allowMissingColumns=True), ["id", "_spread"],
+                                F.floor(F.unix_seconds("_at") / 3600), ["_at", "_record"], "_listed", "_latest")
+    return found.where("_record").select(*submissions.columns, F.col("_latest._name").alias("community"))
+
+
 def author_max_upvotes(submissions: DataFrame, by: tuple[str, ...] = ("batch_id",)) -> DataFrame:
     """Each author's largest upvotes per group (the maximum, not the sum).
     Null authors form one group."""

@@ -44,21 +44,38 @@ recs AS (
 
 DECODE_MESSAGES_SQL = f"WITH {DECODED_SUBMISSIONS_CTE} SELECT * FROM decoded"
 
-BATCH_SUMMARY_SQL = f"""
-WITH {DECODED_SUBMISSIONS_CTE}, b AS (
-  SELECT CAST(floor(epoch_us("timestamp") / 30000000) AS BIGINT) AS batch_id, * FROM decoded
-)
-SELECT DISTINCT batch_id,
-  first_value(author) OVER (PARTITION BY batch_id
+def _leaders_by(keys: str) -> str:
+    """The five leaders' labels over the rows that share ``keys``."""
+    return f"""
+  first_value(author) OVER (PARTITION BY {keys}
     ORDER BY upvotes DESC NULLS LAST, author ASC NULLS LAST) AS most_upvoted_author,
-  first_value(title) OVER (PARTITION BY batch_id
+  first_value(title) OVER (PARTITION BY {keys}
     ORDER BY downvotes DESC NULLS LAST, title ASC NULLS LAST) AS higher_downvotes_title,
-  first_value(title) OVER (PARTITION BY batch_id
+  first_value(title) OVER (PARTITION BY {keys}
     ORDER BY num_comments DESC NULLS LAST, title ASC NULLS LAST) AS most_num_comments_title,
-  first_value(title) OVER (PARTITION BY batch_id
+  first_value(title) OVER (PARTITION BY {keys}
     ORDER BY score DESC NULLS LAST, title ASC NULLS LAST) AS highest_score_title,
-  first_value(author) OVER (PARTITION BY batch_id
-    ORDER BY comment_karma DESC NULLS LAST, author ASC NULLS LAST) AS highest_comment_karma_author
+  first_value(author) OVER (PARTITION BY {keys}
+    ORDER BY comment_karma DESC NULLS LAST, author ASC NULLS LAST) AS highest_comment_karma_author"""
+
+
+BATCH_SUMMARY_SQL = f"""
+WITH {DECODED_SUBMISSIONS_CTE}, b AS (
+  SELECT CAST(floor(epoch_us("timestamp") / 30000000) AS BIGINT) AS batch_id, * FROM decoded
+)
+SELECT DISTINCT batch_id, {_leaders_by("batch_id")}
+FROM b
+"""
+
+COMMUNITY_BATCH_SUMMARY_SQL = f"""
+WITH {DECODED_SUBMISSIONS_CTE}, listed AS (
+  SELECT DISTINCT ON (id, polled_at) id, polled_at, community FROM listings
+  ORDER BY id, polled_at, poll_id DESC, hot_rank, community
+), b AS (
+  SELECT CAST(floor(epoch_us(d."timestamp") / 30000000) AS BIGINT) AS batch_id, l.community, d.*
+  FROM decoded d ASOF LEFT JOIN listed l ON d.id = l.id AND d."timestamp" >= l.polled_at
+)
+SELECT DISTINCT batch_id, community, {_leaders_by("batch_id, community")}
 FROM b
 """
 
@@ -218,6 +235,14 @@ def _batch_submissions(spark: SparkSession, root: str) -> DataFrame:
     return leaders.submissions_with_batch(_messages(spark, root), dedupe=False)
 
 
+def community_batch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The five leaders per 30-second batch and community, each submission counting
+    for the community whose listing last showed it."""
+    messages, listings = load(spark, root, "messages", "listings")
+    rows = leaders.with_community(leaders.submissions_with_batch(messages, dedupe=False), listings)
+    return leaders.batch_summary(rows, ("batch_id", "community"))
+
+
 def most_upvoted_author(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, the author with the greatest maximum upvotes."""
     return leaders.most_upvoted_author(_batch_submissions(spark, root))

@@ -87,12 +87,14 @@ def publish_topic(messages: DataFrame, path: str, topic: str, fmt: str = "parque
     out.write.mode("append").partitionBy("topic").format(fmt).options(**(options or {})).save(path)
 
 
-def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def overwrite_batch(df: DataFrame, path: str, batch_id: int, *within: str) -> None:
     """Write one micro-batch as partition ``batch_id=<id>`` of ``path``,
-    replacing that partition only, so a replayed batch never doubles rows."""
+    replacing that partition only, so a replayed batch never doubles rows.
+    With ``within``, the batch has one partition below each value of those
+    columns; they must follow from the batch's rows alone."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
+       .partitionBy(*within, "batch_id").parquet(path))
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str],

@@ -123,6 +123,7 @@ def stream_karma_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 WINDOW_COUNT_KINDS = {"r": "records", "p": "posts", "a": "authors"}
+INCREMENTS = "window_start TIMESTAMP, kind STRING, n BIGINT, day BIGINT, batch_id BIGINT"
 
 
 def start_window_counts(records: DataFrame, increments_path: str, checkpoint: str,
@@ -134,7 +135,8 @@ def start_window_counts(records: DataFrame, increments_path: str, checkpoint: st
     passes each key once, so every micro-batch only adds counts. The
     per-batch increments are written replay-safely; totals are their sums.
     With ``updates_path`` each micro-batch also emits the current totals of
-    the windows it touched.
+    the windows it touched; increments lie in folders by day, and only those
+    windows' days are read.
     """
     step = minutes * 60 * MICROS_PER_SECOND
     ws = truncate_micros(F.col("timestamp"), step).alias("window_start")
@@ -148,12 +150,15 @@ def start_window_counts(records: DataFrame, increments_path: str, checkpoint: st
 
     def process(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("window_start", "kind").agg(F.count(F.lit(1)).alias("n"))
-        overwrite_batch(counts, increments_path, batch_id)
+        day = F.floor(F.unix_seconds("window_start") / 86_400)
+        overwrite_batch(counts.withColumn("day", day), increments_path, batch_id, "day")
         if updates_path:
-            # Emit the touched windows' totals as of this batch.
-            spark = batch.sparkSession
-            touched = counts.select("window_start").distinct()
-            totals = window_totals(spark, increments_path, minutes, upto=batch_id).join(touched, "window_start")
+            earlier = read_batches(batch.sparkSession, increments_path, INCREMENTS).where(F.col("batch_id") <= batch_id)
+            touched = earlier.where(F.col("batch_id") == batch_id).select("day", "window_start").distinct()
+            # The days of one micro-batch's records; as literals they prune folders.
+            days = [row.day for row in touched.select("day").distinct().collect()]
+            totals = sum_increments(earlier.where(F.col("day").isin(days))
+                                    .join(touched, ["day", "window_start"], "left_semi"), minutes)
             overwrite_batch(totals, updates_path, batch_id)
 
     return (keys.writeStream.outputMode("append").foreachBatch(process)
@@ -161,15 +166,16 @@ def start_window_counts(records: DataFrame, increments_path: str, checkpoint: st
             .trigger(**(trigger or {"processingTime": "0 seconds"})).start())
 
 
-def window_totals(spark: SparkSession, increments_path: str, minutes: int = 10,
-                  upto: int | None = None) -> DataFrame:
-    """Per-window totals from the increments of batches up to ``upto`` (all by default)."""
-    inc = read_batches(spark, increments_path, "window_start TIMESTAMP, kind STRING, n BIGINT, batch_id BIGINT")
-    if upto is not None:
-        inc = inc.where(F.col("batch_id") <= upto)
+def window_totals(spark: SparkSession, increments_path: str, minutes: int = 10) -> DataFrame:
+    """Per-window totals from all batches' increments."""
+    return sum_increments(read_batches(spark, increments_path, INCREMENTS), minutes)
+
+
+def sum_increments(increments: DataFrame, minutes: int) -> DataFrame:
+    """One row per window with its record, post and author counts."""
     sums = [F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).cast("bigint").alias(name)
             for k, name in WINDOW_COUNT_KINDS.items()]
-    return (inc.groupBy("window_start").agg(*sums)
+    return (increments.groupBy("window_start").agg(*sums)
             .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_end"),
                     "records", "posts", "authors"))
 
