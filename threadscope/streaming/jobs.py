@@ -52,27 +52,18 @@ def console_sink(spark: SparkSession, root: str) -> DataFrame:
     return decode_messages(read_table(spark, root, "messages")).select(*DECODED_COLUMNS)
 
 
-def print_rows(df: DataFrame, batch_id: int | None = None) -> None:
-    """Print every row with cells in full, one partition at a time, so the
-    driver never holds more than one partition of the batch."""
-    cols = df.columns
-    print(f"-------- batch {batch_id} --------" if batch_id is not None else "--------")
-    print("|" + "|".join(cols) + "|")
-    for row in df.toLocalIterator():
-        print("|" + "|".join("null" if v is None else str(v) for v in row) + "|")
+PREVIEW_ROWS = 20
 
 
 def start_console_log(records: DataFrame, log_path: str, checkpoint: str, trigger=None):
-    """A console sink that also keeps what it printed (one partition per
-    micro-batch), so its output can be audited and replayed safely."""
+    """A console log: executors write every record to ``log_path`` (one partition
+    per micro-batch, replaced on replay), and the first rows of each micro-batch
+    are printed from there, cells in full."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch = batch.persist()
-        print_rows(batch.select(*DECODED_COLUMNS), batch_id)
         overwrite_batch(batch, log_path, batch_id)
-        batch.unpersist()
+        written = read_batches(batch.sparkSession, log_path, schemas.RAW_SUBMISSIONS)
+        written.where(F.col("batch_id") == batch_id).select(*DECODED_COLUMNS).show(PREVIEW_ROWS, truncate=False)
 
     return (records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "0 seconds"})).start())

@@ -27,11 +27,11 @@ def store_batch(batch: DataFrame, batch_id: int, raw_path: str, summary_path: st
     write its summary. ``on_error='quarantine'`` diverts a failing batch's
     rows to the quarantine table (and out of the raw table) and lets the
     stream go on; the default re-raises, so the batch is retried on restart."""
-    if batch.isEmpty():
-        return
     batch = batch.persist()
     raw_written = False
     try:
+        if batch.isEmpty():
+            return
         overwrite_batch(batch.select(*RAW_COLUMNS), raw_path, batch_id)
         raw_written = True
         if between_writes is not None:
