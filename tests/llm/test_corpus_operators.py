@@ -107,9 +107,9 @@ def test_elias_fano_selects():
 
 
 def test_token_files_read_back(spark, documents, rows, workdir, tokenizer):
-    path = f"{workdir}/tokens"
+    path, words = f"{workdir}/tokens", jobs.vocabulary()
     token_files.write_token_files(
-        documents, "doc_id", lambda text: tokenization.token_ids(text, jobs.vocabulary(), end=2), "text", path)
+        documents, "doc_id", lambda texts: tokenization.closed_ids(texts, words, end=2), "text", path)
     found = token_files.read_token_files(spark, path).toPandas().sort_values("start")
     assert found.start.tolist() == [0, *found.n_tokens.cumsum().tolist()[:-1]]
     assert found.doc_id.dropna().is_monotonic_increasing

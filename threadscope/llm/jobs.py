@@ -48,7 +48,7 @@ def token_file_entries(spark: SparkSession, folder: str) -> DataFrame:
     words = vocabulary()
     path = workspace(spark, "token-files")
     token_files.write_token_files(table(spark, folder, "documents"), "doc_id",
-                                  lambda text: tokenization.token_ids(text, words, end=2), "text", path)
+                                  lambda texts: tokenization.closed_ids(texts, words, end=2), "text", path)
     return token_files.read_token_files(spark, path)
 
 

@@ -14,13 +14,16 @@ ids; one line feed, which Spark's text writer adds.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from threadscope.llm.text_arrays import text_slices
+
+SLICE_BYTES = 1 << 22
 MAGIC = b"TOKRUN01"
 _HEADER = 8
 
@@ -131,11 +134,13 @@ def _encode_run(place: int, names: list[int | None], packed: list[bytes]) -> byt
     return b"".join([MAGIC, head.tobytes(), bounds, coded, ids.astype(f"<u{width}").tobytes()])
 
 
-def write_token_files(documents: DataFrame, id_column: str, tokenize, text_column: str, path: str) -> None:
+def write_token_files(documents: DataFrame, id_column: str, tokenize: Callable[[pa.Array], pa.Array],
+                      text_column: str, path: str) -> None:
     """Write all documents' ids to ``path``, in ascending order of their ids.
 
-    ``tokenize`` maps the text column to packed ids. Texts are sorted before
-    they are tokenized, so each is encoded once. Documents without an id come
+    ``tokenize`` maps an Arrow column of texts to packed ids; it gets slices of
+    bounded size. Texts are sorted before they are tokenized, so each is encoded
+    once. Documents without an id come
     first; equal ids keep the input's order, which also lets one id that many
     rows share spread over files. Each partition gives one file.
     """
@@ -143,14 +148,14 @@ def write_token_files(documents: DataFrame, id_column: str, tokenize, text_colum
                                 F.monotonically_increasing_id().alias("row"))
                .repartitionByRange(F.col("doc_id").asc_nulls_first(), "row")
                .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "row")
-               .select("doc_id", tokenize(F.col("text")).alias("ids")))
+               .select("doc_id", "text"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: list[int | None] = []
         packed: list[bytes] = []
-        for batch in batches:
+        for batch in text_slices(batches, 1, SLICE_BYTES):
             names += batch.column(0).to_pylist()
-            packed += batch.column(1).to_pylist()
+            packed += tokenize(batch.column(1)).to_pylist()
         if names:
             content = _encode_run(TaskContext.get().partitionId(), names, packed)
             yield pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])

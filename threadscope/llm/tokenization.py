@@ -212,13 +212,18 @@ def pack_ids(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
         None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
 
 
-def token_ids(text: Column, vocabulary: str, end: int) -> Column:
+def closed_ids(column: pa.Array, vocabulary: str, end: int) -> pa.Array:
     """Ids of each whole text by the ``tokenizers`` library, closed by ``end``,
     packed as little-endian unsigned 32-bit integers. A null or empty text has
     the closing id alone."""
+    ids, counts = library_encoder(vocabulary).encode_column(column)
+    return pack_ids(np.insert(ids, np.cumsum(counts), end), counts + 1)
+
+
+def token_ids(text: Column, vocabulary: str, end: int) -> Column:
+    """``closed_ids`` as a column expression."""
     @F.arrow_udf("binary")
     def encode(column: pa.Array) -> pa.Array:
-        ids, counts = library_encoder(vocabulary).encode_column(column)
-        return pack_ids(np.insert(ids, np.cumsum(counts), end), counts + 1)
+        return closed_ids(column, vocabulary, end)
 
     return encode(text)
