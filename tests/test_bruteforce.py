@@ -3,11 +3,14 @@ versions over the same tables."""
 
 import json
 
+import numpy as np
 import pandas as pd
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from threadscope import schemas
+from threadscope.operators.listings import forecast_peak_upvotes
 from threadscope.plans import listing_jobs, log_jobs
 
 from .conftest import data_dir
@@ -166,3 +169,22 @@ def test_approximate_queries_within_bounds(spark, sf):
     assert set(counts[counts >= 0.01 * n].index) <= set(got)
     for a, c in got.items():
         assert counts[a] >= 0.005 * n and abs(c - counts[a]) <= 0.001 * n
+
+
+def test_forecast_uses_the_first_row_and_the_past_only(spark):
+    cutoff = pd.Timestamp("2026-03-20", tz="UTC")
+    rows = spark.read.parquet(f"{data_dir('sf0.01')}/listings.parquet").distinct()
+    whole = listing_jobs.forecast_peak_upvotes(spark, data_dir("sf0.01")).toPandas().set_index("id")
+    history = rows.groupBy("id").agg(F.min("polled_at").alias("seen"), F.max("ups").alias("peak")).toPandas().set_index("id")
+    asked = history[history.seen.dt.tz_localize("UTC") >= cutoff]
+    assert sorted(whole.index) == sorted(asked.index)
+    assert (whole.predicted_peak_ups >= whole.first_ups).all()
+    level = lambda ups: np.log1p(np.maximum(ups, 0))
+    off = lambda forecast: (level(forecast) - level(asked.peak[whole.index])).abs().mean()
+    assert off(whole.predicted_peak_ups) < 0.05 + 0.7 * off(whole.first_ups)
+    # Later rows of the posts asked about change nothing.
+    seen = rows.join(rows.groupBy("id").agg(F.min("polled_at").alias("seen")), "id")
+    firsts = seen.where((F.col("polled_at") < F.lit(str(cutoff)).cast("timestamp")) | (F.col("polled_at") == F.col("seen")))
+    again = forecast_peak_upvotes(firsts.drop("seen"), F.lit(str(cutoff)).cast("timestamp")).toPandas().set_index("id")
+    assert again.predicted_peak_ups.to_dict() == whole.predicted_peak_ups.to_dict()
+    assert forecast_peak_upvotes(rows.limit(0), F.lit(str(cutoff)).cast("timestamp")).isEmpty()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import authors as aops
 from ..operators import enrich as eops
@@ -470,3 +470,9 @@ c AS (SELECT day, word, count(*) AS posts FROM w WHERE length(word) >= 3 GROUP B
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, word) AS rk FROM c)
 SELECT day, CAST(rk AS INTEGER) AS rank, word, posts FROM r WHERE rk <= 20
 """
+
+
+def forecast_peak_upvotes(spark: SparkSession, root: str, cutoff: str = "2026-03-20T00:00:00Z") -> DataFrame:
+    """The most upvotes that posts first seen since ``cutoff`` will reach,
+    forecast from how earlier posts grew."""
+    return lops.forecast_peak_upvotes(load(spark, root, "listings")[0], F.lit(cutoff).cast("timestamp"))
