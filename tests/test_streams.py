@@ -6,6 +6,9 @@ Envelope files and listing rows built here are made up for the tests.
 import datetime as dt
 import json
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,10 +17,11 @@ from threadscope import schemas
 from threadscope.functions.messages import decoded_profiles, decoded_submissions
 from threadscope.operators import listings as lops
 from threadscope.operators.leaders import batch_summary
+from threadscope.operators.messages import decode_messages
 from threadscope.plans import log_jobs, publish_jobs, state_jobs
 from threadscope.sources.sinks import has_data, read_batches, read_summary, write_summary
 from threadscope.streaming import jobs, store
-from threadscope.streaming.sources import decoded_submission_stream, topic_stream
+from threadscope.streaming.sources import decoded_submission_stream, from_starts, settle_starts, topic_stream
 
 from .conftest import data_dir
 
@@ -331,11 +335,64 @@ def test_profile_history_closes_versions_on_change(spark, workdir):
     assert _rows(whole, ["name", "version", "valid_from", "valid_to", "description"]) == expect
 
 
-def test_console_sink_prints_and_returns_decoded(spark, capfd):
+def test_console_sink_prints_the_rows_it_returns(spark, workdir):
+    # Executors print to the console of their own process, so the job runs in a new one.
+    done = subprocess.run(
+        [sys.executable, "-m", "threadscope", "console_sink", data_dir("sf0.001"), f"{workdir}/out",
+         "--master", "local[4]", "--checkpoint-dir", f"{workdir}/ck"],
+        cwd=Path(__file__).parents[1], stdout=subprocess.PIPE, stderr=subprocess.STDOUT, text=True, timeout=300, check=True)
+    printed = [json.loads(line) for line in done.stdout.splitlines() if line.startswith('{"id":')]
+    expect = log_jobs.decode_messages(spark, data_dir("sf0.001"))
     cols = [*schemas.SUBMISSION_FIELDS, "timestamp"]
-    got = jobs.console_sink(spark, data_dir("sf0.001"))
-    expect = log_jobs.decode_messages(spark, data_dir("sf0.001")).select(*cols)
-    assert _rows(got, cols) == _rows(expect, cols)
+    assert _rows(spark.read.parquet(f"{workdir}/out"), cols) == _rows(expect, cols)
+    order = lambda rows: sorted(map(str, rows))
+    assert order([r[c] for c in schemas.SUBMISSION_FIELDS] for r in printed) == \
+        order(list(r) for r in expect.select(*schemas.SUBMISSION_FIELDS).collect())
+
+
+def test_latest_start_is_settled_once(spark, workdir):
+    # made-up log of three partitions; a fourth appears after the first start
+    def records(partitions, offsets):
+        return spark.createDataFrame([(schemas.SUBMISSION_TOPIC, p, o, dt.datetime(2026, 3, 1), bytearray(b"{}"))
+                                      for p in partitions for o in offsets], schemas.MESSAGES)
+
+    starting = {0: "latest", 1: "earliest", 2: 3, 3: "latest"}
+    records(range(3), range(5)).write.parquet(f"{workdir}/log")
+    for _ in range(2):
+        log = spark.read.parquet(f"{workdir}/log")
+        starts = settle_starts(log, f"{workdir}/starts", starting)
+        got = {p: sorted(r.offset for r in from_starts(log, starts).where(F.col("partition") == p).collect())
+               for p in range(4)}
+        records(range(4), range(5, 8)).write.mode("append").parquet(f"{workdir}/log")
+    assert got == {0: [5, 6, 7], 1: list(range(8)), 2: [3, 4, 5, 6, 7], 3: [5, 6, 7]}
+    assert {tuple(r) for r in settle_starts(log, f"{workdir}/all", "latest").collect()} == {(p, 8) for p in range(4)}
+    assert settle_starts(log, f"{workdir}/none", "earliest").isEmpty()
+
+
+REPAIRS = [  # made-up payloads: how they decode after mending, and the outcome
+    (b'[{"id": "a", "upvotes": 3}]', ("a", None, 3), "repaired"),
+    (b'{"ID": "b", "Id": "c", "id": null, "upvotes": "12"}', (None, None, 12), "repaired"),
+    (b'{"ID": "b", "Id": "c", "upvotes": 1}', ("b", None, 1), "repaired"),
+    (b'{"id": "d", "title": "12", "upvotes": "99999999999"}', ("d", "12", None), None),
+    (b'{"id": "e", "upvotes": " 7"}', ("e", None, None), None),
+    (b'{"id": "f", "title": 1.50, "upvotes": "5"}', ("f", "1.50", 5), "repaired"),
+    (b'[{"id": "g"}, {"id": "h"}]', (None, None, None), "quarantined"),
+    (b'{"id": "cut', (None, None, None), "quarantined"),
+    (None, (None, None, None), "quarantined"),
+]
+
+
+def test_repair_recovers_known_faults_only(spark, workdir):
+    log = spark.createDataFrame([(schemas.SUBMISSION_TOPIC, 0, i, dt.datetime(2026, 3, 1 + i % 2), p and bytearray(p))
+                                 for i, (p, _, _) in enumerate(REPAIRS)], schemas.MESSAGES)
+    decode_messages(log).withColumn("day", F.to_date("timestamp")).write.partitionBy("day").parquet(f"{workdir}/raw")
+    for _ in range(2):
+        found = state_jobs.repair_stored(spark, log, f"{workdir}/raw", f"{workdir}/quarantine")
+        raw = {r.offset: (r.id, r.title, r.upvotes) for r in spark.read.parquet(f"{workdir}/raw").collect()}
+        assert raw == {i: fields for i, (_, fields, _) in enumerate(REPAIRS)}
+        assert {r.offset: r.status for r in found.collect()} == {i: s for i, (_, _, s) in enumerate(REPAIRS) if s}
+        kept = {r.offset: r.value and bytes(r.value) for r in spark.read.parquet(f"{workdir}/quarantine").collect()}
+        assert kept == {i: p for i, (p, _, s) in enumerate(REPAIRS) if s == "quarantined"}
 
 
 def test_snapshot_stream_skips_a_poll_landing_again(spark, workdir):

@@ -7,6 +7,8 @@ wrong JSON type or out of range is null on its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from .. import schemas
@@ -103,3 +105,43 @@ def decoded_profiles(messages: DataFrame, keep: tuple[str, ...] = ("partition",
     parsed = messages.select(*keep, parse_profile(F.col("value")).alias("_wire"), F.col("value").alias("_value"))
     return parsed.select(*keep, *[_typed(F.col("_wire"), f, payload_text(F.col("_value"))).alias(f.name)
                                   for f in schemas.PROFILE])
+
+
+_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
+def mended_payload(value: Column) -> Column:
+    """The submission payload written anew without three known sender faults.
+
+    A list of exactly one object is read as that object, a field whose name is
+    absent is taken from the first name that differs in ASCII case only, and a
+    quoted number in a number field loses its quotes. Null when there is no object.
+    """
+    text = payload_text(value)
+    entries = T.MapType(T.StringType(), T.VariantType())
+    inside = F.regexp_extract(text, r"(?s)^\s*\[(.*)\]\s*$", 1)
+    unwrapped = F.when(text.rlike(r"^\s*\["), inside).otherwise(text)
+    items = F.from_json(F.concat(F.lit("["), unwrapped, F.lit("]")), T.ArrayType(entries), _STRICT)
+    folded = lambda name: F.translate(name, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+    def token(field: T.StructField, item: Column) -> Column:
+        if not _is_plain(field):
+            return F.to_json(item)
+        bare = F.when(F.schema_of_variant(item) == "STRING", item.cast("string"))
+        return F.when(bare.rlike(_NUMBER), bare).otherwise(F.to_json(item))
+
+    def written(found: Column) -> Column:
+        fields = []
+        for field in schemas.SUBMISSION_WIRE:
+            alike = F.array_min(F.filter(F.map_keys(found), lambda name: folded(name) == field.name))
+            name = F.when(F.map_contains_key(found, field.name), F.lit(field.name)).otherwise(alike)
+            fields.append(F.concat(F.lit(f'"{field.name}":'), _once(found[name], lambda item: token(field, item))))
+        # concat_ws leaves out fields that are absent.
+        return F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))
+
+    return F.encode(_once(items, lambda i: F.when(F.size(i) == 1, _once(i[0], written))), "UTF-8")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from .. import schemas
-from ..functions.messages import decoded_profiles, decoded_submissions, one_object, payload_text
+from ..functions.messages import (decoded_profiles, decoded_submissions, mended_payload, one_object,
+                                  payload_text)
 from ..functions.timeutil import (MICROS_PER_SECOND, seconds_between, truncate_micros,
                                   utc_day, utc_hour_start)
 from .ordered import blocked_gap_sessions, blocked_lag, blocked_running_max
@@ -49,19 +50,21 @@ def decode_profiles(messages: DataFrame) -> DataFrame:
 
 
 def read_from_offsets(messages: DataFrame, topic: str = schemas.SUBMISSION_TOPIC,
-                      starting: str | dict[int, int] = "earliest") -> DataFrame:
+                      starting: str | dict[int, str | int] = "earliest") -> DataFrame:
     """Records of ``topic`` at or after each partition's starting offset.
 
     ``starting`` is 'earliest', 'latest' (nothing already stored) or a map of
-    partition to first offset; partitions not in the map start at the earliest.
+    partition to one of these or to a first offset; partitions not in the map
+    start at the earliest.
     """
     records = distinct_records(topic_records(messages, topic))
     if starting == "latest":
         return records.limit(0)
     if isinstance(starting, dict) and starting:
+        named = {"earliest": 0, "latest": 2 ** 63 - 1}
         start = F.coalesce(
             F.element_at(F.create_map(*[x for p, o in starting.items()
-                                        for x in (F.lit(int(p)), F.lit(int(o)))]),
+                                        for x in (F.lit(int(p)), F.lit(named.get(o, o)).cast("bigint"))]),
                          F.col("partition")),
             F.lit(0).cast("bigint"))
         records = records.where(F.col("offset") >= start)
@@ -215,3 +218,25 @@ def number_versions(runs: DataFrame) -> DataFrame:
     return (runs.withColumn("version", F.row_number().over(w))
             .withColumn("valid_to", F.lead("valid_from").over(w))
             .select("name", "version", "valid_from", "valid_to", *PROFILE_CONTENT))
+
+
+def repaired_submissions(messages: DataFrame) -> DataFrame:
+    """Decoded submission records with the fields that mending recovers, and a
+    ``status``: 'repaired' where a field was recovered, 'quarantined' where all
+    are still null, else null. Mending fills null fields only. ``value`` is the
+    original payload of quarantined records."""
+    records = distinct_records(topic_records(messages, schemas.SUBMISSION_TOPIC))
+    decoded = decoded_submissions(records, keep=("partition", "offset", "value"))
+    gaps = F.greatest(*[F.col(c).isNull() for c in schemas.SUBMISSION_FIELDS])
+    once = decoded.select("*", F.struct(*schemas.SUBMISSION_FIELDS).alias("_before"),
+                          F.when(gaps, mended_payload(F.col("value"))).alias("_mended"))
+    again = decoded_submissions(once.select("partition", "offset", "timestamp", "_before", F.col("value").alias("_original"),
+                                            F.col("_mended").alias("value")),
+                                keep=("partition", "offset", "_before", "_original"))
+    filled = [F.coalesce(F.col("_before")[c], F.col(c)).alias(c) for c in schemas.SUBMISSION_FIELDS]
+    recovered = F.greatest(*[F.col("_before")[c].isNull() & F.col(c).isNotNull() for c in schemas.SUBMISSION_FIELDS])
+    out = again.select("partition", "offset", *filled, "timestamp", F.col("_original").alias("value"),
+                       recovered.alias("_recovered"))
+    empty = F.coalesce(*[F.col(c).cast("string") for c in schemas.SUBMISSION_FIELDS]).isNull()
+    out = out.withColumn("status", F.when(F.col("_recovered"), "repaired").when(empty, "quarantined"))
+    return out.withColumn("value", F.when(F.col("status") == "quarantined", F.col("value"))).drop("_recovered")

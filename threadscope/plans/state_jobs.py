@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import schemas
+from ..functions.timeutil import utc_day
 from ..operators import listings as lops
 from ..operators import messages as mops
 from ..operators.enrich import LISTING_KEY, distinct_listings
 from ..operators.leaders import batch_summary, submissions_with_batch
-from ..session import workspace
+from ..session import cut_lineage, workspace
 from ..sources.landing import read_table
 from ..sources.sinks import child_names, read_summary, touch, write_checked
 from ..sources.sinks import write_summary as merge_summary
@@ -129,6 +130,34 @@ def profile_versions(spark: SparkSession, root: str) -> DataFrame:
     return merge_profile_history(spark, f"{ws}/history", profiles)
 
 
+def repair_stored(spark: SparkSession, messages: DataFrame, raw_path: str, quarantine_path: str) -> DataFrame:
+    """Correct the raw table, partitioned by ``day``, from the log it was read from.
+
+    Days with a repaired record are written anew from the log, so an interrupted
+    or repeated repair ends in the same table; other days are not touched. Records
+    that stay unreadable go to the quarantine table with their payload. Returns the
+    repaired and the quarantined records.
+    """
+    # Written before it is filtered: a filter on the outcome would decode every
+    # payload again for each field it looks at.
+    rows = cut_lineage(mops.repaired_submissions(messages).withColumn("day", utc_day(F.col("timestamp"))))
+    found = rows.where(F.col("status").isNotNull())
+    days = found.where(F.col("status") == "repaired").select("day").distinct()
+    (rows.join(days, "day", "left_semi").drop("status", "value")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(raw_path))
+    found.where(F.col("status") == "quarantined").write.mode("overwrite").parquet(quarantine_path)
+    return found.select("partition", "offset", "status", *schemas.SUBMISSION_FIELDS)
+
+
+def repair_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Store the log's submissions by day as they decode, then repair that table."""
+    ws = workspace(spark, "repair_submissions")
+    messages = read_table(spark, root, "messages")
+    (mops.decode_messages(messages).withColumn("day", utc_day(F.col("timestamp")))
+     .write.partitionBy("day").parquet(f"{ws}/raw"))
+    return repair_stored(spark, messages, f"{ws}/raw", f"{ws}/quarantine")
+
+
 UPSERT_POST_STATE_SQL = """
 WITH d AS (SELECT DISTINCT ON (poll_id, community, hot_rank) * FROM listings),
 s AS (

@@ -35,40 +35,37 @@ def store_raw_submissions(spark: SparkSession, root: str) -> DataFrame:
     return store.read_raw(spark, f"{ws}/raw")
 
 
-def console_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Print every decoded submission to the console, cells untruncated.
+def start_console_log(records: DataFrame, log_path: str, checkpoint: str, trigger=None):
+    """Print every record in full, as one JSON line, as it arrives.
 
-    The console sink gathers each micro-batch on the driver to print it, so
-    it is a debugging aid: bound batches with ``maxFilesPerTrigger`` (or
-    ``maxOffsetsPerTrigger`` on Kafka) when it runs on large topics. The
-    printed rows are the decoded records, returned here from the log.
+    Executors keep the records at ``log_path`` (one partition per micro-batch,
+    replaced on replay) and print them from there on their own consoles, so no
+    micro-batch is gathered in one place. A replayed micro-batch prints again.
     """
-    rows = decoded_submission_stream(_messages_stream(spark, root)).select(*DECODED_COLUMNS)
-    q = (rows.writeStream.format("console").outputMode("append")
-         .option("truncate", "false").option("numRows", str(2**31 - 1))
-         .trigger(**FINITE).start())
-    q.awaitTermination()
-    from ..operators.messages import decode_messages
-    return decode_messages(read_table(spark, root, "messages")).select(*DECODED_COLUMNS)
-
-
-PREVIEW_ROWS = 20
 
-
-def start_console_log(records: DataFrame, log_path: str, checkpoint: str, trigger=None):
-    """A console log: executors write every record to ``log_path`` (one partition
-    per micro-batch, replaced on replay), and the first rows of each micro-batch
-    are printed from there, cells in full."""
+    def print_lines(rows) -> None:
+        for row in rows:
+            # One write a line: other tasks print to the same console.
+            print(row.line + "\n", end="", flush=True)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(batch, log_path, batch_id)
         written = read_batches(batch.sparkSession, log_path, schemas.RAW_SUBMISSIONS)
-        written.where(F.col("batch_id") == batch_id).select(*DECODED_COLUMNS).show(PREVIEW_ROWS, truncate=False)
+        line = F.to_json(F.struct(*DECODED_COLUMNS), {"ignoreNullFields": "false"})
+        written.where(F.col("batch_id") == batch_id).select(line.alias("line")).foreachPartition(print_lines)
 
     return (records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "0 seconds"})).start())
 
 
+def console_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Print every decoded submission of the log and return the printed rows."""
+    ws = workspace(spark, "console_sink")
+    start_console_log(decoded_submission_stream(_messages_stream(spark, root)), f"{ws}/console", f"{ws}/checkpoint",
+                      trigger=FINITE).awaitTermination()
+    return read_batches(spark, f"{ws}/console", schemas.RAW_SUBMISSIONS).select(*DECODED_COLUMNS)
+
+
 def stream_fan_out(spark: SparkSession, root: str) -> DataFrame:
     """One decoded stream feeding two independent queries (raw table and
     console), each with its own checkpoint, offsets and batch ids."""
