@@ -33,9 +33,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Keep the first document of each group of near duplicates.
 
     Rows are told apart by their place in the table, so repeated or missing
-    document ids do no harm; documents without words all stay.
+    document ids do no harm; documents without words all stay. The numbers are
+    written once: a second reading may split the files elsewhere.
     """
-    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    placed = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
     first = (jaccard.similar_components(placed, "_row", "text")
              .filter("doc_id = component_id").select(F.col("doc_id").alias("_row")))
     return placed.join(first, "_row", "left_semi").select(*docs.columns)

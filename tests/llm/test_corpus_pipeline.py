@@ -18,3 +18,17 @@ def test_stages_keep_columns_and_one_of_each_group(spark):
     assert docs.select("text").distinct().count() == docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.filter("start = 0").count() == docs.count()
+
+
+def test_one_of_each_group_stays_when_files_are_split_anew(spark, workdir):
+    # made-up texts, each in two copies
+    texts = [f"text {i} has word{i} and thing{i} and no other{i} like it{i}" for i in range(40)]
+    path = f"{workdir}/documents"
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[::-1])], "doc_id long, text string").repartition(
+        8).write.parquet(path)
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.read.parquet(path), workdir)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert sorted(r.text for r in kept.collect()) == sorted(texts)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
