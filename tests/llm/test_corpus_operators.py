@@ -205,6 +205,17 @@ def test_language_model_counts_and_beats_word_frequencies(documents, rows):
     assert unseen.score.sum() > unseen.base_score.sum()
 
 
+@pytest.mark.parametrize("common", [0, language_model.COMMON])
+def test_every_word_is_a_context(spark, common):
+    # made-up texts: each of 300 rare words is always followed by its own partner
+    texts = [(i, " ".join(f"left{(i + j) % 300} right{(i + j) % 300}" for j in range(5))) for i in range(300)]
+    model = language_model.learn(spark.createDataFrame(texts, "doc_id long, text string"), common=common)
+    asked = spark.createDataFrame([(0, "left7 right7"), (1, "left7 right8"), (2, "new right7")], "doc_id long, text string")
+    paired, crossed, new = (r.score for r in language_model.score(asked, model).orderBy("doc_id").collect())
+    assert paired > crossed + 1.5
+    assert new < paired
+
+
 def test_seating_stays_within_its_customers():
     customers = np.array([1, 2, 50, 100_000, 1])
     tables = language_model.seat(customers, np.array([.1, 5, .5, 2, 9]), .5, np.random.default_rng(0))

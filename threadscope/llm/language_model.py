@@ -1,17 +1,19 @@
 """Language-model scoring with a hierarchical Pitman-Yor process.
 
-Words are customers in Chinese restaurants. Each frequent word has a restaurant
-for the words that follow it; all others share one, and texts start in another.
-Whenever a restaurant opens a table, its dish is ordered from the parent that all
-share, so a word seen after one context becomes likelier after every other. Which
-customers share tables is sampled by Gibbs sweeps, and predictive probabilities
-are averaged over the kept samples.
-
-Seatings are independent between words once the restaurants' totals are known.
-The words are dealt into buckets by hash; every sweep runs bucket by bucket and
-only the totals, one row per restaurant, are gathered in between. To score,
-frequent words are looked up where a text is read, and the rest of a batch's
-words travel to their buckets as packed arrays.
+Words are customers in Chinese restaurants. Every word met in training has a
+restaurant for the words that follow it, and so has the end of a text for the
+words that open one. Whenever a restaurant opens a table, its dish is ordered from
+the parent that all share, so a word seen after one context becomes likelier after
+every other. Which customers share tables is sampled by Gibbs sweeps, and
+predictive probabilities are averaged over the kept samples.
+
+Pairs of a word and its context are dealt into slots by the word, those of common
+words by both, so that no slot holds a large share. The restaurants' totals are a
+table of their own, dealt by context: in every sweep the slots send what they add
+to each restaurant and get its totals back. A pair met once always has one table,
+so sweeps carry only the others. To score, the words of a batch travel to their
+slots as packed arrays; those that never followed their context in training go on
+to the slot that knows the context's restaurant.
 """
 
 from __future__ import annotations
@@ -24,20 +26,41 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from threadscope.llm.text_arrays import pack48, runs, spread, text_slices, unpack48, word_hashes
+from threadscope.llm.text_arrays import mix, pack48, runs, text_slices, unpack48, word_hashes
 from threadscope.session import cut_lineage
 
-# At most this many words have their own restaurant: those that make up at least
-# one in so many tokens. The same holds for the words looked up in place.
-CONTEXTS = 64
-FREQUENT = 1 << 14
+# Words that make up one in so many tokens are common: every slot knows their totals.
+COMMON = 1 << 14
 BURN_IN, SAMPLES = 1, 2
 STRENGTH = 1.0
-_OTHER, _START = 0, 1
 _END_OF_TEXT = np.uint64(0xE0D0F7E87)
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 _INDEX = np.uint64((1 << 48) - 1)
 
+# All packed arrays travel in rows of one form; ``kind`` says what they hold.
+PARCEL = "slot long, source long, kind int, a binary, b binary, c binary, d binary, e binary"
+_PAIRS, _BUSY, _PLACES, _TOLD, _ASKED, _REPLY, _WORDS, _TEXTS, _SUMS, _OPEN = range(10)
+
+
+def _parcels(rows: list[tuple]) -> pa.RecordBatch:
+    """Rows of slot, source, kind and up to five arrays or byte strings."""
+    columns = [c.split() for c in PARCEL.split(", ")]
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    packed = [[*row[:3], *(x if isinstance(x, bytes) else x.tobytes() for x in row[3:]),
+               *[None] * (len(columns) - len(row))] for row in rows]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in packed], kinds[k]) for i, (_, k) in enumerate(columns)],
+                                      [n for n, _ in columns])
+
+
+def _parcel_table(rows: list[tuple]) -> pa.Table:
+    return pa.Table.from_batches([_parcels(rows)])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for at in range(len(batch)):
+            yield batch.slice(at, 1).to_pylist()[0]
+
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """48-bit names of every text's words plus one end, and each text's first."""
@@ -46,115 +69,76 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             first + np.arange(len(first)))
 
 
-def contexts_of(names: np.ndarray, first: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """The restaurant that each token enters: that of the word before it."""
-    out = np.full(len(names), _OTHER, np.uint8)
-    if len(contexts) and len(names):
-        place = np.minimum(np.searchsorted(contexts, names[:-1]), len(contexts) - 1)
-        out[1:] = np.where(contexts[place] == names[:-1], place + 2, _OTHER)
-    out[first[:-1]] = _START
-    return out
+def contexts_of(names: np.ndarray) -> np.ndarray:
+    """The word before each token; a text's first word follows an end."""
+    return np.append(_END_OF_TEXT, names)[:len(names)]
 
 
-def find_contexts(texts: DataFrame) -> np.ndarray:
-    """Sorted names of the words that get a restaurant of their own.
+def pair_keys(names: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each word in its context."""
+    return mix(names * np.uint64(0x9E3779B97F4A7C15) + contexts)
 
-    A word with one in ``CONTEXTS`` of all tokens has that share in some batch,
-    so batches report only their frequent words.
-    """
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 0, SLICE_BYTES):
-            names, _ = tokens(batch.column(0))
-            names = np.sort(names)
-            at, length = runs(names)
-            kept = length * CONTEXTS >= len(names)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(names[at[kept]], _END_OF_TEXT).astype(np.int64)),
-                 pa.array(np.append(length[kept], 0)),
-                 pa.array(np.append(np.zeros(kept.sum(), np.int64), len(names)))], ["word", "n", "total"])
-
-    found = (texts.mapInArrow(frequent, "word long, n long, total long")
-             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
-    total = found.agg(F.sum("total").alias("total")).first().total or 0
-    rows = found.filter((F.col("n") * CONTEXTS >= total) & (F.col("word") != int(_END_OF_TEXT))).collect()
-    return np.sort(np.array([r.word for r in rows], np.uint64))
 
+def _find(held: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value is in a sorted array, and whether it is there."""
+    if not len(held):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
+    return at, held[at] == wanted
 
-def _by_bucket(names: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Positions of the names of each bucket that has any."""
-    bucket = (names % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    at, length = runs(bucket[order])
-    for start, n in zip(at.tolist(), length.tolist(), strict=True):
-        yield int(bucket[order[start]]), order[start:start + n]
 
+def _add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, and the sums of each row of ``values`` over them."""
+    order = np.argsort(keys, kind="stable")
+    at, _ = runs(keys[order])
+    return keys[order][at], np.add.reduceat(values[:, order], at, 1) if len(at) else values[:, :0]
 
-@dataclass
-class Seating:
-    """All restaurants' tables for one bucket of words.
 
-    ``names`` are the words and ``first`` where each one's pairs start. A pair is
-    a word in a restaurant (``place``) with its customers, tables, and the sum
-    over kept samples of the probability that its tables give. ``shared`` has, for
-    each kept sample, the probability of each word in the parent.
-    """
-
-    names: np.ndarray
-    first: np.ndarray
-    place: np.ndarray
-    customers: np.ndarray
-    tables: np.ndarray
-    served: np.ndarray
-    shared: np.ndarray
-
-    SCHEMA = ("bucket long, names binary, first binary, place binary, customers binary, tables binary, "
-              "served binary, shared binary")
-    KINDS = ("<u8", "<i8", "u1", "<i8", "<i4", "<f4", "<f4")
-
-    def row(self, bucket: int) -> pa.RecordBatch:
-        parts = (self.names, self.first, self.place, self.customers, self.tables, self.served, self.shared)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([bucket], pa.int64()),
-             *(pa.array([p.astype(k).tobytes()], pa.binary()) for p, k in zip(parts, self.KINDS, strict=True))],
-            [c.split()[0] for c in self.SCHEMA.split(", ")])
+def _by_slot(slots: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Positions of the items of each slot that has any."""
+    slots = slots.astype(np.int64)
+    order = np.argsort(slots, kind="stable")
+    at, length = runs(slots[order])
+    for start, n in zip(at.tolist(), length.tolist(), strict=True):
+        yield int(slots[order[start]]), order[start:start + n]
 
-    @classmethod
-    def of(cls, row: dict) -> Seating:
-        parts = [np.frombuffer(row[c.split()[0]], k)
-                 for c, k in zip(cls.SCHEMA.split(", ")[1:], cls.KINDS, strict=True)]
-        parts[-1] = parts[-1].reshape(-1, len(parts[0])) if len(parts[0]) else parts[-1].reshape(0, 0)
-        return cls(*parts)
 
-    def per_word(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.first)
+@dataclass
+class Deal:
+    """How pairs are dealt into slots: by word, those of ``common`` words by both."""
 
+    slots: int
+    common: np.ndarray
 
-@dataclass
-class Totals:
-    """What the restaurants hold in all: customers and tables by context, words,
-    and the discounts of contexts and parent."""
+    def pairs(self, names: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        spread = _find(self.common, names)[1]
+        return np.where(spread, pair_keys(names, contexts), names) % np.uint64(self.slots)
 
-    customers: np.ndarray
-    tables: np.ndarray
-    words: int
-    discount: float
-    parent_discount: float
+    def contexts(self, names: np.ndarray) -> np.ndarray:
+        return names % np.uint64(self.slots)
 
-    @property
-    def tokens(self) -> int:
-        return int(self.customers.sum())
 
-    def back_off(self) -> np.ndarray:
-        """For each restaurant, the chance that its next customer opens a table."""
-        return (STRENGTH + self.discount * self.tables) / (STRENGTH + self.customers)
+def find_common(texts: DataFrame, share: int) -> np.ndarray:
+    """Sorted names of words that make up about one in ``share`` tokens or more.
 
-    def parent(self, tables: np.ndarray) -> np.ndarray:
-        """Probability in the parent of words with so many tables below it."""
-        return (tables - self.parent_discount) / (STRENGTH + self.tables.sum())
+    Batches report only the words that are common in them. Which words are found
+    decides where pairs are kept, not what is learned.
+    """
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 0, SLICE_BYTES):
+            names, _ = tokens(batch.column(0))
+            total, names = len(names), np.sort(names)
+            at, length = runs(names)
+            kept = length * share >= total
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(names[at[kept]].astype(np.int64), -1)), pa.array(np.append(length[kept], total))],
+                ["word", "n"])
 
-    def unseen(self) -> float:
-        """Probability in the parent that a new word is served."""
-        return (STRENGTH + self.parent_discount * self.words) / (STRENGTH + self.tables.sum())
+    found = texts.mapInArrow(frequent, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = cut_lineage(found)
+    total = found.filter("word = -1").agg(F.sum("n").alias("n")).first().n or 0
+    rows = found.filter((F.col("n") * share >= total) & (F.col("word") >= 0)).collect()
+    return np.sort(np.array([r.word for r in rows], np.uint64))
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -183,169 +167,306 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.ra
     return out
 
 
-def count_pairs(texts: DataFrame, contexts: np.ndarray, buckets: int) -> DataFrame:
-    """Every word's customers in every restaurant, one row per bucket of words."""
+def count_pairs(texts: DataFrame, deal: Deal) -> DataFrame:
+    """How often every word follows every other, one row per slot, sorted by word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 0, SLICE_BYTES):
-            names, first = tokens(batch.column(0))
-            keys = np.sort(names << np.uint64(8) | contexts_of(names, first, contexts))
-            at, length = runs(keys)
-            keys = keys[at]
-            rows = [(slot, pack48(keys[mine] >> np.uint64(8)), keys[mine].astype(np.uint8).tobytes(),
-                     length[mine].astype("<u4").tobytes())
-                    for slot, mine in _by_bucket(keys >> np.uint64(8), buckets)]
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*rows, strict=True))],
-                    ["bucket", "names", "place", "n"])
+            words, rank = np.unique(tokens(batch.column(0))[0], return_inverse=True)
+            before = np.append(np.searchsorted(words, _END_OF_TEXT), rank[:-1])
+            keys = np.sort(rank << 32 | before)
+            at, n = runs(keys)
+            names, contexts = words[keys[at] >> 32], words[keys[at] & 0xFFFFFFFF]
+            yield _parcels([(slot, 0, _PAIRS, pack48(names[m]), pack48(contexts[m]), n[m].astype("<u4"))
+                            for slot, m in _by_slot(deal.pairs(names, contexts))])
 
     def build(rows: pa.Table) -> pa.Table:
-        keys = (unpack48(rows["names"].to_pylist()) << np.uint64(8)
-                | np.frombuffer(b"".join(rows["place"].to_pylist()), np.uint8))
-        n = np.frombuffer(b"".join(rows["n"].to_pylist()), "<u4")
+        names, contexts = unpack48(rows["a"].to_pylist()), unpack48(rows["b"].to_pylist())
+        n = np.frombuffer(b"".join(rows["c"].to_pylist()), "<u4").astype(np.int64)
+        keys = pair_keys(names, contexts)
         order = np.argsort(keys)
         at, _ = runs(keys[order])
-        customers = np.add.reduceat(n[order].astype(np.int64), at)
-        keys = keys[order][at]
-        first, _ = runs(keys >> np.uint64(8))
-        seating = Seating(keys[first] >> np.uint64(8), first, keys.astype(np.uint8), customers,
-                          np.ones(len(keys)), np.zeros(len(keys)), np.zeros((0, len(first))))
-        return pa.Table.from_batches([seating.row(rows["bucket"][0].as_py())])
-
-    return (texts.mapInArrow(count, "bucket long, names binary, place binary, n binary")
-            .groupBy("bucket").applyInArrow(build, Seating.SCHEMA))
-
-
-def gather_totals(seatings: DataFrame, places: int) -> Totals:
-    """Sum the restaurants over all buckets: one row per restaurant."""
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                s = Seating.of(row)
-                sums = [np.bincount(s.place, w, places) for w in
-                        (s.customers, s.tables, s.customers == 1, s.customers == 2)]
-                below = s.per_word(s.tables)
-                parent = np.zeros((3, places))
-                parent[:, 0] = len(below), (below == 1).sum(), (below == 2).sum()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(places)), *(pa.array(x.astype(np.int64)) for x in (*sums, *parent))], names)
-
-    names = ["place", "customers", "tables", "one", "two", "words", "word_one", "word_two"]
-    sums = (seatings.mapInArrow(measure, ", ".join(f"{n} long" for n in names))
-            .groupBy("place").agg(*(F.sum(n).alias(n) for n in names[1:])).collect())
-    table = np.zeros((places, len(names) - 1), np.int64)
-    for row in sums:
-        table[row.place] = row[1:]
-    _, _, one, two, words, word_one, word_two = table.sum(0).tolist()
-
-    def discount(ones: int, twos: int) -> float:
-        return min(max(ones / max(ones + 2 * twos, 1), 0.05), 0.95)
-
-    return Totals(table[:, 0], table[:, 1], words, discount(one, two), discount(word_one, word_two))
-
-
-def sweep(seatings: DataFrame, totals: Totals, number: int, keep: bool) -> DataFrame:
-    """Seat every word's customers anew, twice, given all restaurants' totals."""
-    pull_of = STRENGTH + totals.discount * totals.tables
+        n, one = np.add.reduceat(n[order], at), order[at]
+        by_word = np.argsort(names[one], kind="stable")
+        one = one[by_word]
+        return _parcel_table([(rows["slot"][0].as_py(), 0, _PAIRS, pack48(names[one]), pack48(contexts[one]),
+                               n[by_word].astype("<i8"))])
 
+    return texts.mapInArrow(count, PARCEL).groupBy("slot").applyInArrow(build, PARCEL)
+
+
+def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, contexts and customers of a row of pairs."""
+    return unpack48([row["a"]]), unpack48([row["b"]]), np.frombuffer(row["c"], "<i8")
+
+
+def busy_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs met more than once, each at one table, and how many other pairs
+    their words have in the slot."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            names, contexts, n = _pairs(row)
+            busy = n > 1
+            first, _ = runs(names)
+            words, alone = names[first], np.add.reduceat((~busy).astype(np.int64), first)
+            alone = alone[_find(words, names[busy][runs(names[busy])[0]])[0]]
+            yield _parcels([(row["slot"], 0, _BUSY, pack48(names[busy]), pack48(contexts[busy]), n[busy],
+                             np.ones(busy.sum(), "<i4"), alone)])
+
+    return pairs.mapInArrow(pick, PARCEL)
+
+
+def count_places(pairs: DataFrame, deal: Deal) -> DataFrame:
+    """Customers and pairs of every restaurant, dealt by context."""
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            _, contexts, n = _pairs(row)
+            names, sums = _add_up(contexts, np.stack([n, np.ones_like(n)]))
+            yield _parcels([(slot, 0, _PLACES, pack48(names[m]), sums[0, m], sums[1, m])
+                            for slot, m in _by_slot(deal.contexts(names))])
+
+    def add(rows: pa.Table) -> pa.Table:
+        values = np.stack([np.frombuffer(b"".join(rows[c].to_pylist()), "<i8") for c in "bc"])
+        names, sums = _add_up(unpack48(rows["a"].to_pylist()), values)
+        return _parcel_table([(rows["slot"][0].as_py(), 0, _PLACES, pack48(names), sums[0], sums[1])])
+
+    return pairs.mapInArrow(tell, PARCEL).groupBy("slot").applyInArrow(add, PARCEL)
+
+
+def exchange(places: DataFrame, busy: DataFrame, asking: DataFrame | None, deal: Deal) -> DataFrame:
+    """Totals of restaurants (customers, then tables in each sample), for the slots
+    whose pairs are in them and, as ``_PLACES``, by context.
+
+    A restaurant has a table for each pair, and what the busy pairs have beyond one.
+    ``asking`` are the pairs that need totals; if None, the busy ones get those of
+    the last sample.
+    """
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            names, contexts, _ = _pairs(row)
+            more = np.frombuffer(row["d"], "<i4").reshape(-1, len(names)) - 1 if len(names) else np.zeros((1, 0), int)
+            found, sums = _add_up(contexts, more if all_ask else more[-1:])
+            yield _parcels([(slot, row["slot"], _TOLD if all_ask else _ASKED, pack48(found[m]),
+                             np.ascontiguousarray(sums[:, m]).astype("<i8")) for slot, m in _by_slot(deal.contexts(found))])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            found = np.unique(_pairs(row)[1])
+            yield _parcels([(slot, row["slot"], _ASKED, pack48(found[m])) for slot, m in _by_slot(deal.contexts(found))])
+
+    def reply(rows: pa.Table) -> pa.Table:
+        rows = rows.to_pylist()
+        own = next(r for r in rows if r["kind"] == _PLACES)
+        names = unpack48([own["a"]])
+        customers, tables = np.frombuffer(own["b"], "<i8"), np.frombuffer(own["c"], "<i8")[None]
+        for row in rows:
+            if row["kind"] != _PLACES and row["b"]:
+                at = np.searchsorted(names, unpack48([row["a"]]))
+                more = np.frombuffer(row["b"], "<i8").reshape(-1, len(at))
+                tables = np.repeat(tables, len(more) // len(tables), 0)
+                tables[:, at] += more
+        out = [(own["slot"], 0, _PLACES, own["a"], customers, tables)]
+        for row in rows:
+            if row["kind"] == _ASKED:
+                at = np.searchsorted(names, unpack48([row["a"]]))
+                out.append((row["source"], 0, _REPLY, row["a"], customers[at], np.ascontiguousarray(tables[:, at])))
+        return _parcel_table(out)
+
+    all_ask = asking is not None
+    sent = busy.mapInArrow(tell, PARCEL).union(places)
+    if all_ask:
+        sent = sent.union(asking.mapInArrow(ask, PARCEL))
+    return sent.groupBy("slot").applyInArrow(reply, PARCEL)
+
+
+def _totals_for(contexts: np.ndarray, replies: list[dict], samples: int) -> tuple[np.ndarray, np.ndarray]:
+    """Customers and tables (by sample) of each context's restaurant."""
+    names = unpack48([r["a"] for r in replies])
+    values = [np.concatenate([np.frombuffer(r["b"], "<i8") for r in replies] or [np.zeros(0, np.int64)])[None]]
+    tables = [np.frombuffer(r["c"], "<i8").reshape(-1, len(r["a"]) // 6) for r in replies]
+    values.append(np.concatenate([np.repeat(t, samples // len(t), 0) for t in tables] or [np.zeros((samples, 0), int)], 1))
+    order = np.argsort(names)
+    at = order[np.searchsorted(names[order], contexts)]
+    return values[0][0, at], values[1][:, at]
+
+
+@dataclass
+class Totals:
+    """What all restaurants hold together, and the common words' customers and tables."""
+
+    tokens: int
+    words: int
+    tables: int
+    discount: float
+    parent_discount: float
+    common: np.ndarray
+    common_customers: np.ndarray
+    common_tables: np.ndarray
+
+    def parent(self, tables: np.ndarray) -> np.ndarray:
+        """Probability in the parent of words with so many tables below it."""
+        return (tables - self.parent_discount) / (STRENGTH + self.tables)
+
+    def unseen(self) -> float:
+        """Probability in the parent that a new word is served."""
+        return (STRENGTH + self.parent_discount * self.words) / (STRENGTH + self.tables)
+
+
+def _discount(ones: int, twos: int) -> float:
+    return min(max(ones / max(ones + 2 * twos, 1), 0.05), 0.95)
+
+
+def _sum_by_key(rows: DataFrame, measure) -> dict[int, tuple[int, int]]:
+    """Sums of ``measure``'s keys, values and other values over all rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                s = Seating.of(row)
-                random = np.random.default_rng([number, row["bucket"]])
-                tables, pairs = s.tables, np.diff(np.append(s.first, len(s.place)))
-                for _ in range(2):
-                    parent = totals.parent(s.per_word(tables.astype(np.int64)))
-                    tables = seat(s.customers, pull_of[s.place] * np.repeat(parent, pairs), totals.discount, random)
-                served, shared = s.served, s.shared
-                if keep:
-                    served = served + (s.customers - totals.discount * tables) / (STRENGTH + totals.customers[s.place])
-                    shared = np.vstack([shared, totals.parent(s.per_word(tables))])
-                yield Seating(s.names, s.first, s.place, s.customers, tables, served, shared).row(row["bucket"])
-
-    return seatings.mapInArrow(run, Seating.SCHEMA)
+        for row in _rows(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(np.asarray(x).astype(np.int64)) for x in measure(row)],
+                                             ["key", "n", "other"])
+
+    found = rows.mapInArrow(run, "key long, n long, other long").groupBy("key").agg(F.sum("n"), F.sum("other")).collect()
+    return {r[0]: (r[1], r[2]) for r in found}
+
+
+def count_totals(pairs: DataFrame, common: np.ndarray) -> dict[int, tuple[int, int]]:
+    """Under -1 tokens and pairs, under -2 pairs met once and twice, under -3 words
+    that are not common, under -4 those of them with one and with two pairs, all met
+    once; under a common word's name its customers and pairs."""
+    def measure(row: dict) -> list:
+        names, _, n = _pairs(row)
+        first, length = runs(names)
+        words, customers = names[first], np.add.reduceat(n, first)
+        known = _find(common, words)[1]
+        still = ~known & (customers == length)
+        return [np.append(words[known].astype(np.int64), [-1, -2, -3, -4]),
+                np.append(customers[known], [n.sum(), (n == 1).sum(), (~known).sum(), (still & (length == 1)).sum()]),
+                np.append(length[known], [len(n), (n == 2).sum(), 0, (still & (length == 2)).sum()])]
+
+    return _sum_by_key(pairs, measure)
+
+
+def gather_totals(busy: DataFrame, counted: dict[int, tuple[int, int]], common: np.ndarray) -> Totals:
+    """The totals with the busy pairs' last tables."""
+    def measure(row: dict) -> list:
+        names, _, n = _pairs(row)
+        tables = np.frombuffer(row["d"], "<i4")[-len(n):].astype(np.int64) if len(n) else n
+        first, _ = runs(names)
+        more = np.add.reduceat(tables - 1, first) if len(first) else n
+        below = (np.add.reduceat(tables, first) if len(first) else n) + np.frombuffer(row["e"], "<i8")
+        known = _find(common, names[first])[1]
+        return [np.append(names[first][known].astype(np.int64), [-1, -4]),
+                np.append(more[known], [more.sum(), (~known & (below == 1)).sum()]),
+                np.append(np.zeros(known.sum()), [0, (~known & (below == 2)).sum()])]
+
+    more, none = _sum_by_key(busy, measure), (0, 0)
+    customers, tables = (np.array([counted.get(w, none)[i] for w in common.tolist()], np.int64) for i in (0, 1))
+    tables = tables + np.array([more.get(w, none)[0] for w in common.tolist()], np.int64)
+    one, two = (counted.get(-4, none)[i] + more.get(-4, none)[i] + int((tables == i + 1).sum()) for i in (0, 1))
+    return Totals(counted.get(-1, none)[0], counted.get(-3, none)[0] + len(common),
+                  counted.get(-1, none)[1] + more.get(-1, none)[0], _discount(*counted.get(-2, none)),
+                  _discount(one, two), common, customers, tables)
+
+
+def sweep(busy: DataFrame, places: DataFrame, totals: Totals, deal: Deal, number: int, kept: int) -> DataFrame:
+    """Seat the busy pairs' customers anew, twice, given all restaurants' totals.
+    The tables of the last ``kept`` samples stay before the new ones."""
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.to_pylist()
+        own = next(r for r in rows if r["kind"] == _BUSY)
+        names, contexts, n = _pairs(own)
+        if not len(n):
+            return _parcel_table([(own["slot"], 0, _BUSY, *(own[c] for c in "abcde"))])
+        random = np.random.default_rng([number, own["slot"]])
+        _, held = _totals_for(contexts, [r for r in rows if r["kind"] == _REPLY], 1)
+        pull = STRENGTH + totals.discount * held[0]
+        before = np.frombuffer(own["d"], "<i4").reshape(-1, len(n))
+        first, pairs = runs(names)
+        tables, alone = before[-1].astype(np.int64), np.frombuffer(own["e"], "<i8")
+        at, known = _find(totals.common, names[first])
+        elsewhere = alone.copy()
+        if known.any():
+            elsewhere[known] = totals.common_tables[at[known]] - np.add.reduceat(tables, first)[known]
+        for _ in range(2):
+            parent = totals.parent(np.add.reduceat(tables, first) + elsewhere)
+            tables = seat(n, pull * np.repeat(parent, pairs), totals.discount, random)
+        out = np.vstack([before[len(before) - kept:], tables]).astype("<i4")
+        return _parcel_table([(own["slot"], 0, _BUSY, own["a"], own["b"], own["c"], out, own["e"])])
+
+    replies = exchange(places, busy, None, deal).filter(F.col("kind") == _REPLY)
+    return busy.union(replies).groupBy("slot").applyInArrow(run, PARCEL)
 
 
 @dataclass
 class Model:
-    """A learned model: seatings by bucket, and what every scorer needs to know.
+    """A learned model.
 
-    ``back_off`` and ``unseen`` have one entry per kept sample.
+    ``seatings`` has for each slot its words with their counts and probabilities in
+    the parent, and its pairs with their averaged probabilities. ``places`` has the
+    restaurants' totals. ``samples`` has the totals of each kept sample.
     """
 
     seatings: DataFrame
-    buckets: int
-    contexts: np.ndarray
-    tokens: int
-    words: int
-    back_off: np.ndarray
-    unseen: np.ndarray
+    places: DataFrame
+    deal: Deal
+    samples: list[Totals]
+
+    @property
+    def tokens(self) -> int:
+        return self.samples[0].tokens
+
+    @property
+    def words(self) -> int:
+        return self.samples[0].words
+
+
+def _back_off(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+    """For each restaurant, the chance that its next customer opens a table."""
+    return (STRENGTH + discount * tables) / (STRENGTH + customers)
 
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of each word's count plus one over all such shares."""
-        return np.log10((counts + 1) / (self.tokens + self.words + 1))
 
+def _predict(pairs: DataFrame, busy: DataFrame, replies: DataFrame, samples: list[Totals]) -> DataFrame:
+    """Every slot's words and pairs with their probabilities."""
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.to_pylist()
+        own, moved = (next(r for r in rows if r["kind"] == k) for k in (_PAIRS, _BUSY))
+        names, contexts, n = _pairs(own)
+        tables = np.ones((len(samples), len(n)), np.int64)
+        if (n > 1).any():
+            tables[:, n > 1] = np.frombuffer(moved["d"], "<i4").reshape(len(samples), -1)
+        customers, held = _totals_for(contexts, [r for r in rows if r["kind"] == _REPLY], len(samples))
+        first, length = runs(names)
+        shared = np.stack([t.parent(np.add.reduceat(s, first)) for t, s in zip(samples, tables, strict=True)])
+        at, known = _find(samples[0].common, names[first])
+        for i, t in enumerate(samples):
+            if known.any():
+                shared[i, known] = t.parent(t.common_tables[at[known]])
+        discount = samples[0].discount
+        chance = np.mean([(n - discount * tables[i]) / (STRENGTH + customers)
+                          + _back_off(customers, held[i], discount) * np.repeat(shared[i], length)
+                          for i in range(len(samples))], 0)
+        keys = pair_keys(names, contexts)
+        order = np.argsort(keys)
+        return _parcel_table([(own["slot"], 0, _WORDS, pack48(names[first]), np.add.reduceat(n, first),
+                               shared.astype("<f4"), keys[order], chance[order].astype("<f4"))])
+
+    return pairs.union(busy).union(replies).groupBy("slot").applyInArrow(run, PARCEL)
 
-def learn(texts: DataFrame, text_column: str = "text") -> Model:
+
+def learn(texts: DataFrame, text_column: str = "text", common: int = COMMON) -> Model:
     """Learn from all ``texts``. A null text is empty: it has its end alone."""
     texts = texts.select(text_column)
-    buckets = max(1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
-    contexts = find_contexts(texts)
-    places = len(contexts) + 2
-    seatings = cut_lineage(count_pairs(texts, contexts, buckets))
-    totals = gather_totals(seatings, places)
-    back_off, unseen = [], []
+    slots = 2 * max(1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    deal = Deal(slots, find_common(texts, common))
+    pairs = cut_lineage(count_pairs(texts, deal))
+    places = cut_lineage(count_places(pairs, deal))
+    counted, busy = count_totals(pairs, deal.common), cut_lineage(busy_pairs(pairs))
+    totals, samples = gather_totals(busy, counted, deal.common), []
     for number in range(BURN_IN + SAMPLES):
-        keep = number >= BURN_IN
-        seatings = cut_lineage(sweep(seatings, totals, number, keep))
-        if keep:
-            back_off.append(totals.back_off())
-            unseen.append(totals.unseen())
-        if number + 1 < BURN_IN + SAMPLES:
-            totals = gather_totals(seatings, places)
-    return Model(seatings, buckets, contexts, totals.tokens, totals.words, np.array(back_off), np.array(unseen))
-
-
-def look_up(s: Seating, names: np.ndarray, place: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Training counts and averaged probabilities of words in restaurants."""
-    at = np.minimum(np.searchsorted(s.names, names), len(s.names) - 1)
-    known = s.names[at] == names
-    counts = np.where(known, s.per_word(s.customers)[at], 0)
-    shared = np.where(known, s.shared[:, at], model.unseen[:, None])
-    chance = (model.back_off[:, place] * shared).mean(0)
-    pairs = np.repeat(np.arange(len(s.names)), np.diff(np.append(s.first, len(s.place)))) << 8 | s.place
-    wanted = at << 8 | place
-    pair = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
-    met = known & (pairs[pair] == wanted)
-    return counts, chance + np.where(met, s.served[pair], 0) / len(model.unseen)
-
-
-def _frequent_words(model: Model) -> Seating:
-    """The seatings of at most ``FREQUENT`` words, gathered from all buckets."""
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                s = Seating.of(row)
-                held = np.flatnonzero(s.per_word(s.customers) * FREQUENT >= tokens_in_all)
-                if len(held):
-                    pairs = np.diff(np.append(s.first, len(s.place)))[held]
-                    mine = spread(s.first[held], pairs)
-                    yield Seating(s.names[held], np.cumsum(pairs) - pairs, s.place[mine], s.customers[mine],
-                                  s.tables[mine], s.served[mine], s.shared[:, held]).row(row["bucket"])
-
-    tokens_in_all = model.tokens
-    parts = [Seating.of(r.asDict()) for r in model.seatings.mapInArrow(pick, Seating.SCHEMA).collect()]
-    if not parts:
-        empty = np.zeros(0, np.int64)
-        return Seating(empty.astype(np.uint64), empty, empty, empty, empty, empty, np.zeros((len(model.unseen), 0)))
-    pairs = np.concatenate([np.diff(np.append(p.first, len(p.place))) for p in parts])
-    names = np.concatenate([p.names for p in parts])
-    order = np.argsort(names)
-    mine = spread((np.cumsum(pairs) - pairs)[order], pairs[order])
-    joined = [np.concatenate([getattr(p, f) for p in parts])[mine] for f in ("place", "customers", "tables", "served")]
-    pairs = pairs[order]
-    return Seating(names[order], np.cumsum(pairs) - pairs, *joined,
-                   np.concatenate([p.shared for p in parts], 1)[:, order])
+        busy = cut_lineage(sweep(busy, places, totals, deal, number, len(samples)))
+        totals = gather_totals(busy, counted, deal.common)
+        if number >= BURN_IN:
+            samples.append(totals)
+    answers = cut_lineage(exchange(places, busy, pairs, deal))
+    seatings = cut_lineage(_predict(pairs, busy, answers.filter(F.col("kind") == _REPLY), samples))
+    return Model(seatings, answers.filter(F.col("kind") == _PLACES), deal, samples)
 
 
 def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -355,70 +476,86 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
 
     As in the base, all words never met in training are one event.
     """
-    frequent = _frequent_words(model)
-    light = Model(None, model.buckets, model.contexts, model.tokens, model.words, model.back_off, model.unseen)
-    sent = "slot long, batch long, texts int, names binary, place binary, owner binary, ids array<long>, sums binary"
-    columns = [c.split()[0] for c in sent.split(", ")]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
+    deal, samples, size = model.deal, model.samples, model.tokens + model.words + 1
+    unseen = np.array([[t.unseen()] for t in samples])
+    common_shared = np.stack([t.parent(t.common_tables) for t in samples])
 
-    def add_up(owner: np.ndarray, counts: np.ndarray, chance: np.ndarray, texts: int) -> np.ndarray:
-        return np.stack([np.bincount(owner, w, texts) for w in
-                         (np.ones(len(owner)), counts > 0, light.base(counts), np.log10(chance))])
+    def sums_of(owner: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        texts, sums = _add_up(owner, np.stack(values))
+        return texts.astype("<u2"), np.ascontiguousarray(sums)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for number, batch in enumerate(text_slices(batches, 1, SLICE_BYTES)):
             names, first = tokens(batch.column(1))
-            texts, place = len(batch), contexts_of(names, first, light.contexts)
-            owner = np.repeat(np.arange(texts), np.diff(first))
-            sums, name = np.zeros((4, texts)), part << 32 | number
-            if len(frequent.names):
-                at = np.minimum(np.searchsorted(frequent.names, names), len(frequent.names) - 1)
-                here = frequent.names[at] == names
-                sums += add_up(owner[here], *look_up(frequent, names[here], place[here], light), texts)
-                names, place, owner = names[~here], place[~here], owner[~here]
-            rows = [(light.buckets + name, name, texts, None, None, None, batch.column(0).to_pylist(), sums.tobytes())]
-            rows += [(slot, name, texts, pack48(names[mine]), place[mine].tobytes(), owner[mine].astype("<u2").tobytes(),
-                      None, None) for slot, mine in _by_bucket(names, light.buckets)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], columns)
-
-    answer = "batch long, ids array<long>, owner binary, sums binary"
-
-    def answer_bucket(asked: pa.Table, held: pa.Table) -> pa.Table:
+            contexts, source = contexts_of(names), part << 32 | number
+            owner = np.repeat(np.arange(len(batch)), np.diff(first)).astype("<u2")
+            ids = batch.column(0)
+            rows = [(source % deal.slots, source, _TEXTS, ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(False))]
+            order = np.argsort(names, kind="stable")
+            names, contexts, owner = names[order], contexts[order], owner[order]
+            rows += [(slot, source, _ASKED, pack48(names[m]), pack48(contexts[m]), owner[m])
+                     for slot, m in _by_slot(deal.pairs(names, contexts))]
+            yield _parcels(rows)
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        own = held.to_pylist()[0] if len(held) else dict.fromkeys("abcde", b"")
+        words, counts = unpack48([own["a"]]), np.frombuffer(own["b"], "<i8")
+        shared = np.frombuffer(own["c"], "<f4").reshape(len(samples), -1)
+        pairs, chances = np.frombuffer(own["d"], "<u8"), np.frombuffer(own["e"], "<f4")
+        out = []
+        for row in _rows(asked.to_batches()):
+            if row["kind"] == _TEXTS:
+                out.append((row["slot"], row["source"], _TEXTS, row["a"], row["b"]))
+                continue
+            names, contexts, owner = unpack48([row["a"]]), unpack48([row["b"]]), np.frombuffer(row["c"], "<u2")
+            n, parent = np.zeros(len(names), np.int64), np.repeat(unseen, len(names), 1)
+            for known, count, chance in ((words, counts, shared), (deal.common, samples[0].common_customers, common_shared)):
+                at, here = _find(known, names)
+                n[here], parent[:, here] = count[at[here]], chance[:, at[here]]
+            at, met = _find(pairs, pair_keys(names, contexts))
+            score = np.zeros(len(names))
+            score[met] = np.log10(chances[at[met]].astype(float))
+            texts, sums = sums_of(owner, [np.ones(len(names)), n > 0, np.log10((n + 1) / size), score])
+            out.append((row["slot"], row["source"], _SUMS, texts, sums))
+            left = np.flatnonzero(~met)
+            out += [(slot, row["source"], _OPEN, pack48(contexts[left[m]]), owner[left[m]],
+                     np.ascontiguousarray(parent[:, left[m]]).astype("<f4"))
+                    for slot, m in _by_slot(deal.contexts(contexts[left]))]
+        return _parcel_table(out)
+
+    def back_off(asked: pa.Table, held: pa.Table) -> pa.Table:
+        own = held.to_pylist()[0] if len(held) else dict.fromkeys("abc", b"")
+        names, customers = unpack48([own["a"]]), np.frombuffer(own["b"], "<i8")
+        tables = np.frombuffer(own["c"], "<i8").reshape(-1, len(names)) if len(names) else np.zeros((1, 0))
+        chances = np.broadcast_to(_back_off(customers, tables, samples[0].discount), (len(samples), len(names)))
         out = []
-        for row in asked.to_pylist():
-            if row["slot"] >= light.buckets:
-                out.append((row["batch"], row["ids"], None, row["sums"]))
+        for row in _rows(asked.to_batches()):
+            if row["kind"] != _OPEN:
+                out.append((row["slot"], row["source"], row["kind"], row["a"], row["b"]))
                 continue
-            names = unpack48([row["names"]])
-            place, owner = np.frombuffer(row["place"], np.uint8), np.frombuffer(row["owner"], "<u2")
-            if len(held):
-                counts, chance = look_up(seating_of(held), names, place, light)
-            else:
-                counts, chance = np.zeros(len(names)), (light.back_off[:, place] * light.unseen[:, None]).mean(0)
-            texts = np.unique(owner)
-            sums = add_up(np.searchsorted(texts, owner), counts, chance, len(texts))
-            out.append((row["batch"], None, texts.tobytes(), sums.tobytes()))
-        kinds = (pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary())
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)],
-                        names=[c.split()[0] for c in answer.split(", ")]) if out else pa.table(
-            [pa.array([], k) for k in kinds], names=[c.split()[0] for c in answer.split(", ")])
-
-    def seating_of(held: pa.Table) -> Seating:
-        return Seating.of(held.to_pylist()[0])
+            contexts, owner = unpack48([row["a"]]), np.frombuffer(row["b"], "<u2")
+            at, known = _find(names, contexts)
+            # After a word never met in training, only the parent is left.
+            chance = np.ones((len(samples), len(contexts)))
+            chance[:, known] = chances[:, at[known]]
+            chance *= np.frombuffer(row["c"], "<f4").reshape(len(samples), -1)
+            none = np.zeros(len(owner))
+            out.append((row["slot"], row["source"], _SUMS, *sums_of(owner, [none, none, none, np.log10(chance.mean(0))])))
+        return _parcel_table(out)
 
     def finish(rows: pa.Table) -> pa.Table:
         rows = rows.to_pylist()
-        own = next(r for r in rows if r["ids"] is not None)
-        sums = np.frombuffer(own["sums"]).reshape(4, -1).copy()
+        own = next(r for r in rows if r["kind"] == _TEXTS)
+        ids, missing = np.frombuffer(own["a"], "<i8"), np.frombuffer(own["b"], bool)
+        sums = np.zeros((4, len(ids)))
         for row in rows:
-            if row["ids"] is None:
-                sums[:, np.frombuffer(row["owner"], "<u2")] += np.frombuffer(row["sums"]).reshape(4, -1)
-        return pa.table({"doc_id": pa.array(own["ids"], pa.int64()), "n_tokens": sums[0].astype(np.int64),
+            if row["kind"] == _SUMS:
+                sums[:, np.frombuffer(row["a"], "<u2")] += np.frombuffer(row["b"]).reshape(4, -1)
+        return pa.table({"doc_id": pa.array(ids, mask=missing), "n_tokens": sums[0].astype(np.int64),
                          "n_known": sums[1].astype(np.int64), "base_score": sums[2], "score": sums[3]})
 
-    return (documents.select(F.col(id_column).cast("long"), text_column).mapInArrow(read, sent)
-            .groupBy("slot").cogroup(model.seatings.withColumnRenamed("bucket", "slot").groupBy("slot"))
-            .applyInArrow(answer_bucket, answer)
-            .groupBy("batch").applyInArrow(finish, "doc_id long, n_tokens long, n_known long, base_score double, score double"))
+    return (documents.select(F.col(id_column).cast("long"), text_column).mapInArrow(read, PARCEL)
+            .groupBy("slot").cogroup(model.seatings.groupBy("slot")).applyInArrow(answer, PARCEL)
+            .groupBy("slot").cogroup(model.places.groupBy("slot")).applyInArrow(back_off, PARCEL)
+            .groupBy("source").applyInArrow(finish, "doc_id long, n_tokens long, n_known long, base_score double, score double"))
