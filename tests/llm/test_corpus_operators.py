@@ -188,6 +188,15 @@ def test_bm25_equals_brute_force(documents, rows):
         assert mine == pytest.approx(sorted(best.values(), reverse=True)[:5])
 
 
+def test_bm25_finds_others_behind_a_repeated_id(spark):
+    # made-up texts: one id has the twelve best rows
+    rows = [(1, "apple pear plum")] * 12 + [(i, "apple " + "filler " * i) for i in range(2, 9)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    asked = spark.createDataFrame([(99, "apple pear plum")], "doc_id long, text string")
+    found = bm25.search(table, asked, k=5).orderBy("rank").collect()
+    assert [r.doc_id for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_language_model_counts_and_beats_word_frequencies(documents, rows):
     held_out = F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False))
     model = language_model.learn(documents.filter(~held_out))

@@ -203,10 +203,13 @@ def _search_block(documents: DataFrame, asked: Queries, mean_length: float, k: i
             shard = Shard(batch.column(1), asked, mean_length)
             by_id = np.argsort(ids, kind="stable")
             low, high = (np.searchsorted(ids[by_id], asked.ids, side) for side in ("left", "right"))
+            # So many rows hold at least k different ids.
+            _, times = runs(ids[by_id])
+            rows = min(k + len(ids) - len(times), k * int(times.max()))
             out = []
             for at, query in enumerate(asked.ids.tolist()):
                 words = asked.word[asked.first[at]:asked.first[at + 1]]
-                texts, scores = shard.search(words, k, by_id[low[at]:high[at]])
+                texts, scores = shard.search(words, rows, by_id[low[at]:high[at]])
                 best = np.lexsort((ids[texts], -scores))
                 # An id may stand in several rows: its best counts.
                 best = best[np.sort(np.unique(ids[texts[best]], return_index=True)[1])][:k]
