@@ -276,6 +276,13 @@ def test_neighbours_recall_and_exact_distances(spark):
     assert hits / 400 >= 0.9
 
 
+def test_neighbours_behind_a_repeated_id_are_found():
+    ids = np.array([1] * 200 + list(range(2, 30)))
+    vectors = np.stack([np.where(ids == 1, 0.1, ids), np.ones(len(ids))], 1).astype(float)
+    _, found, _ = neighbours.search_shard(ids, vectors, np.array([99]), np.array([[0., 1.]]), 10, 1.0)
+    assert found.tolist() == list(range(1, 11))
+
+
 def test_empty_tables(documents):
     none = documents.filter("false")
     ids = tokenization.token_ids(F.col("text"), jobs.vocabulary(), end=1)

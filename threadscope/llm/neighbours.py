@@ -97,7 +97,11 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         distance = np.sqrt(((vectors[rows] - queries[at]) ** 2).sum(1))
         # An id may stand in several rows: its nearest counts.
         order = np.lexsort((ids[rows], distance))
-        order = order[np.sort(np.unique(ids[rows][order[:8 * k]], return_index=True)[1])][:k]
+        near, best = k, order[:0]
+        while len(best) < k and near < 8 * len(order):
+            near *= 8
+            best = np.sort(np.unique(ids[rows][order[:near]], return_index=True)[1])
+        order = order[best[:k]]
         found.append((np.full(len(order), query_ids[at]), ids[rows][order], distance[order]))
     return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
