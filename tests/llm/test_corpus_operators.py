@@ -231,6 +231,19 @@ def test_seating_stays_within_its_customers():
     assert ((tables >= 1) & (tables <= customers)).all()
 
 
+def test_a_thousand_customers_are_seated_one_by_one():
+    dice = np.random.default_rng(0)
+    asked = []
+
+    class Dice:
+        def random(self, n):
+            asked.append(n)
+            return dice.random(n)
+
+    language_model.seat(np.array([1000, 3]), np.array([.5, .5]), .5, Dice())
+    assert sum(asked) == 999 + 2
+
+
 def test_languages_are_told_apart(spark):
     dice = random.Random(3)
     letters = {"aa": "abcdef", "bb": "defghi"}

@@ -33,6 +33,8 @@ from threadscope.session import cut_lineage
 COMMON = 1 << 14
 BURN_IN, SAMPLES = 1, 2
 STRENGTH = 1.0
+# So many customers of a dish are seated one by one, the others in groups.
+ONE_BY_ONE = 1 << 11
 _END_OF_TEXT = np.uint64(0xE0D0F7E87)
 SLICE_BYTES = 1 << 22
 _INDEX = np.uint64((1 << 48) - 1)
@@ -153,7 +155,7 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.ra
     tables = np.ones(len(sizes), np.int64)
     seated, left = 1, int(np.searchsorted(-sizes, -1))
     while left:
-        step = max(1, seated // 16)
+        step = seated // 16 if seated >= ONE_BY_ONE else 1
         t = tables[:left]
         chance = pull[:left] / (pull[:left] + seated - discount * t)
         if step == 1:
