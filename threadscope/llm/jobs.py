@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from threadscope.llm import (
-    bm25, byte_pairs, jaccard, language_id, language_model, neighbours, packing, quality, token_files,
-    tokenization)
+    bm25, byte_pairs, jaccard, language_id, language_model, neighbours, packing, quality, secret_scan,
+    token_files, tokenization)
 from threadscope.session import workspace
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -102,3 +102,12 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents most like every twentieth one, by its whole text."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
     return bm25.search(documents, documents.filter(F.col("doc_id") % 20 == 0))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """All secrets in every document, by kind and place. Copies are scanned once."""
+    found = secret_scan.scan(table(spark, folder, "documents"), ["doc_id"], "text", workspace(spark, "secret-ledger"))
+    kinds = [rule.kind for rule in secret_scan.RULES]
+    spans = secret_scan.spelled(F.col("secrets"))
+    return found.select("path.doc_id", *[secret_scan.count_of(F.col("secrets"), k).alias(f"n_{k}") for k in kinds],
+                        F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
