@@ -12,6 +12,12 @@ SUBMISSIONS = {
     '{"title": "a", "upvotes": 5}': ("a", 5),
     '{"title": 1.50, "upvotes": "5"}': ("1.50", None),
     '{"title": true, "upvotes": 5}': (None, 5),
+    '{"meta": {"title": 5}, "title": 7}': ("7", None),
+    '{"title": 7.0, "meta": {"title": 5}}': ("7.0", None),
+    '{"meta": {"title": 5}}': (None, None),
+    '{"t\\u0069tle": 8}': ("8", None),
+    '{"title": 1, "title": -2.50}': ("-2.50", None),
+    '{"title": 5, "title": "a"}': ("a", None),
     '{"title": {"a": 1}, "upvotes": 5}': (None, 5),
     '{"title": ["a"], "upvotes": 5}': (None, 5),
     '{"title": "a", "upvotes": 99999999999}': ("a", None),
@@ -39,6 +45,8 @@ def test_submission_fields_need_their_json_type(spark):
 
 @pytest.mark.parametrize("payload, field, value", [
     ('{"created_utc": "NaN"}', "created_utc", None),
+    ('{"name": 5}', "name", None),
+    ('{"name": "5"}', "name", "5"),
     ('{"created_utc": 12}', "created_utc", 12.0),
     ('{"url": {"a": 1}}', "url", None),
     ('{"rules": ["a", 1]}', "rules", None),

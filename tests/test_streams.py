@@ -395,21 +395,29 @@ def test_repair_recovers_known_faults_only(spark, workdir):
         assert kept == {i: p for i, (p, _, s) in enumerate(REPAIRS) if s == "quarantined"}
 
 
+def _made_up_poll(poll, ranks, community="TerraceTalk"):
+    ts = dt.datetime(2026, 3, 2, 0, poll, 0, 123457)
+    return [(poll, ts, community, r, f"{community[:2]}{poll}{r:02d}", f"title {r}", None, 1.7e9, 10 * r, 0, r, 10 * r)
+            for r in ranks]
+
+
+def _publish_in_parts(spark, workdir, parts, **options):
+    """Land each part as a file of its own and publish what has landed."""
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, schemas.LISTINGS).coalesce(1).write.parquet(f"{workdir}/listings/part{i}")
+    return publish_jobs.publish_stored_polls(spark, f"{workdir}/listings/*", data_dir(SF), workdir,
+                                             max_files_per_trigger=1, **options)
+
+
+def _published_at_once(spark, parts):
+    listings = spark.createDataFrame([row for rows in parts for row in rows], schemas.LISTINGS)
+    tables = [spark.read.parquet(f"{data_dir(SF)}/{t}.parquet") for t in ("authors", "comments")]
+    return publish_jobs.submissions_to_publish(listings, *tables)
+
+
 def test_snapshot_stream_skips_a_poll_landing_again(spark, workdir):
-    # made-up listing polls for the two watched communities
-    def poll_rows(poll, minute):
-        ts = dt.datetime(2026, 3, 2, 0, minute)
-        return [(poll, ts, c, r, f"{c[:2]}{poll}{r:02d}", f"title {r}", None, 1.7e9, 10 * r, 0, r, 10 * r)
-                for c in ("TerraceTalk", "OffsideWire") for r in range(1, 13 if c == "TerraceTalk" else 4)]
-
-    folder = f"{workdir}/listings"
-    for i, rows in enumerate([poll_rows(1, 0), poll_rows(2, 1), poll_rows(1, 0)]):
-        df = spark.createDataFrame(rows, schemas.LISTINGS)
-        df.coalesce(1).write.parquet(f"{folder}/part{i}")
-    q = publish_jobs.start_snapshot_stream(spark, f"{folder}/*", data_dir(SF), f"{workdir}/out", f"{workdir}/ck",
-                                           trigger=FINITE, max_files_per_trigger=1)
-    q.awaitTermination()
-    out = publish_jobs.read_snapshots(spark, f"{workdir}/out")
+    both = [[*_made_up_poll(poll, range(1, 13)), *_made_up_poll(poll, range(1, 4), "OffsideWire")] for poll in (1, 2)]
+    out = _publish_in_parts(spark, workdir, [*both, both[0]])
     counts = {(r["topic"], r["poll_id"], r["community"]): r["count"]
               for r in out.groupBy("topic", "poll_id", "community").count().collect()}
     assert counts == {
@@ -420,14 +428,31 @@ def test_snapshot_stream_skips_a_poll_landing_again(spark, workdir):
     }
 
 
-def test_snapshot_stream_completes_a_poll_that_lands_in_parts(spark, workdir):
-    # a made-up poll of eight posts, landed as two files
-    rows = [(1, dt.datetime(2026, 3, 2), "TerraceTalk", r, f"p{r}", f"title {r}", None, 1.7e9, r, 0, r, r)
-            for r in range(1, 9)]
-    for i, part in enumerate((rows[:4], rows[4:])):
-        spark.createDataFrame(part, schemas.LISTINGS).coalesce(1).write.parquet(f"{workdir}/listings/part{i}")
-    publish_jobs.start_snapshot_stream(spark, f"{workdir}/listings/*", data_dir(SF), f"{workdir}/out", f"{workdir}/ck",
-                                       trigger=FINITE, max_files_per_trigger=1).awaitTermination()
-    out = publish_jobs.read_snapshots(spark, f"{workdir}/out")
-    assert out.where(F.col("topic") == schemas.SUBMISSION_TOPIC).select("id").distinct().count() == 8
-    assert out.count() == 9
+def test_snapshot_stream_waits_for_a_poll_that_lands_in_parts(spark, workdir):
+    # The best ranks land last, another poll and a copy in between.
+    parts = [_made_up_poll(1, range(6, 20)), _made_up_poll(2, range(1, 15)), _made_up_poll(1, range(8, 12)),
+             [*_made_up_poll(1, range(1, 6)), *_made_up_poll(1, [2, 1], "OffsideWire")]]
+    out = _publish_in_parts(spark, workdir, parts)
+    cols = ["poll_id", "community", "id", "value"]
+    assert _rows(out.where(F.col("topic") == schemas.SUBMISSION_TOPIC), cols) == _rows(_published_at_once(spark, parts), cols)
+    assert out.where(F.col("topic") == schemas.PROFILE_TOPIC).count() == 3
+    # A run without news publishes nothing, and a new poll is published by itself.
+    assert _publish_in_parts(spark, workdir, []).count() == out.count()
+    spark.createDataFrame(_made_up_poll(3, [1]), schemas.LISTINGS).write.parquet(f"{workdir}/listings/new")
+    assert _publish_in_parts(spark, workdir, []).count() == out.count() + 2
+    assert {r.timestamp for r in out.where("poll_id = 1").select("timestamp").collect()} == {
+        dt.datetime(2026, 3, 2, 0, 1, 0, 123457)}
+
+
+def test_snapshot_stream_gives_up_waiting_once_nothing_more_lands(spark, workdir):
+    def publish(poll, **options):
+        spark.createDataFrame(_made_up_poll(poll, [1, 2]), schemas.LISTINGS).write.parquet(f"{workdir}/listings/{poll}")
+        publish_jobs.start_snapshot_stream(
+            spark, f"{workdir}/listings/*", data_dir(SF), f"{workdir}/out", f"{workdir}/ck", f"{workdir}/closings",
+            trigger=FINITE, patience_seconds=0, **options).awaitTermination()
+        rows = publish_jobs.read_published(spark, f"{workdir}/out").where(F.col("topic") == schemas.SUBMISSION_TOPIC)
+        return {r.poll_id for r in rows.collect()}
+
+    # A short listing may be incomplete; it goes out when later polls arrive.
+    assert publish(1) == set()
+    assert 1 in publish(2)

@@ -38,18 +38,31 @@ def _is_plain(field: T.StructField) -> bool:
     return not isinstance(field.dataType, (T.StringType, T.ArrayType))
 
 
-def _typed(wire: Column, field: T.StructField, text: Column) -> Column:
-    """A field of the parsed object, null unless it has the declared JSON type.
-    A number in a text field keeps its own spelling."""
+def _typed(wire: Column, field: T.StructField) -> Column:
+    """A field of the parsed object, null unless it has the declared JSON type."""
     value = wire.getField(field.name)
     if _is_plain(field):
         return value
     kind = F.schema_of_variant(value)
     if isinstance(field.dataType, T.ArrayType):
         return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), value.cast(field.dataType))
-    spelled = F.regexp_extract(text, f'"{field.name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return (F.when(kind == "STRING", value.cast("string"))
-            .when(kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE"), spelled))
+    return F.when(kind == "STRING", value.cast("string"))
+
+
+def _text_or_number(wire: Column, field: T.StructField, text: Column) -> Column:
+    """A text field, in which a number counts as its own text.
+
+    The parser keeps a number's value, not its spelling (``1.50``). So numbers behind
+    the field's name are looked up in the payload, and the last one of that value is
+    taken. A field inside another object can have the name too, and the name can be
+    written with escapes; then the value may have no match and is spelled anew.
+    """
+    value = wire.getField(field.name)
+    kind = F.schema_of_variant(value)
+    found = F.regexp_extract_all(text, F.lit(f'"{field.name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(found, lambda number: number.try_cast("double") == value.cast("double"))
+    return F.coalesce(_typed(wire, field), F.when(kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE"), F.coalesce(
+        F.try_element_at(same, F.lit(-1)), value.cast("string"))))
 
 
 def parse_submission(value: Column) -> Column:
@@ -75,8 +88,12 @@ def submission_fields(wire: Column, text: Column) -> list[Column]:
     ``post_time`` accepts integer or float epoch seconds; a fraction truncates
     toward zero and a value outside BIGINT becomes null.
     """
-    return [(_post_time(wire, text) if f.name == "post_time" else _typed(wire, f, text)).alias(f.name)
-            for f in schemas.SUBMISSION_WIRE]
+    def read(field: T.StructField) -> Column:
+        if field.name == "post_time":
+            return _post_time(wire, text)
+        return _typed(wire, field) if _is_plain(field) else _text_or_number(wire, field, text)
+
+    return [read(f).alias(f.name) for f in schemas.SUBMISSION_WIRE]
 
 
 def parse_profile(value: Column) -> Column:
@@ -102,9 +119,10 @@ def decoded_submissions(messages: DataFrame, keep: tuple[str, ...] = ("partition
 
 
 def decoded_profiles(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
-    parsed = messages.select(*keep, parse_profile(F.col("value")).alias("_wire"), F.col("value").alias("_value"))
-    return parsed.select(*keep, *[_typed(F.col("_wire"), f, payload_text(F.col("_value"))).alias(f.name)
-                                  for f in schemas.PROFILE])
+    """Flatten decoded profile records: ``keep`` columns and the eight fields. Unlike
+    in submissions, a number in a text field has the wrong type and gives null."""
+    parsed = messages.select(*keep, parse_profile(F.col("value")).alias("_wire"))
+    return parsed.select(*keep, *[_typed(F.col("_wire"), f).alias(f.name) for f in schemas.PROFILE])
 
 
 _NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"

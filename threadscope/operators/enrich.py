@@ -88,7 +88,13 @@ def author_karma(listings: DataFrame, authors: DataFrame, karma_default=0) -> Da
 
 
 def with_thread_counts(posts: DataFrame, comments: DataFrame) -> DataFrame:
-    counts = thread_depth_counts(comments).select(
+    return attach_thread_counts(posts, thread_depth_counts(comments))
+
+
+def attach_thread_counts(posts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Posts with their thread counts from ``counts``, as ``thread_depth_counts``
+    gives them; 0 for posts without comments."""
+    counts = counts.select(
         F.col("submission_id").alias("_sid"), F.col("first_level").alias("_l1"),
         F.col("second_level").alias("_l2"))
     joined = posts.join(counts, F.col("id") == F.col("_sid"), "left")

@@ -281,8 +281,8 @@ def flatten_record(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _profile_text(name: str) -> str:
-    return (f"CASE WHEN json_type(j, '$.{name}') = 'VARCHAR' OR json_type(j, '$.{name}') IN "
-            f"('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN json_extract_string(j, '$.{name}') END AS {name}")
+    return (f"CASE WHEN json_type(j, '$.{name}') = 'VARCHAR' "
+            f"THEN json_extract_string(j, '$.{name}') END AS {name}")
 
 
 # Decoded profile records (one per distinct record), as DuckDB SQL.

@@ -3,15 +3,15 @@ as JSON messages, and the poll-by-poll snapshot stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import schemas
 from ..functions.messages import encode_record
 from ..operators import enrich as eops
-from ..session import workspace
-from ..sources.landing import read_table, table_path
-from ..sources.sinks import overwrite_batch, publish_topic, read_batches
-from ..sources.landing import read_stream_table
+from ..session import cut_lineage, workspace
+from ..sources.landing import read_stream_table, read_table, table_path
+from ..sources.sinks import publish_topic
+from ..streaming.polls import CLOSINGS, PATIENCE_SECONDS, close_polls, whole_polls
 
 SUBMISSION_OUT = ["poll_id", "community", "hot_rank", "id", "title", "author", "post_time", "upvotes",
                   "downvotes", "num_comments", "score", "comment_karma", "first_level_comments_count",
@@ -58,78 +58,68 @@ def publish_profiles(spark: SparkSession, root: str) -> DataFrame:
     return written
 
 
-SNAPSHOT_SCHEMA = "topic STRING, poll_id BIGINT, community STRING, id STRING, value BINARY, batch_id BIGINT"
-
-
-def snapshot_batch(batch: DataFrame, batch_id: int, out_path: str, authors: DataFrame, comments: DataFrame,
-                   profiles: DataFrame, watched=eops.WATCHED, n: int = 10) -> None:
-    """One micro-batch of landed listings: publish each poll's top submissions
-    and one profile per watched community listed in it, to two topic folders.
-
-    What earlier batches published of the same polls is left out, post by post,
-    so a poll that lands again adds nothing and one that lands in parts is
-    completed up to ``n`` submissions. A replayed batch replaces its own rows."""
-    spark = batch.sparkSession
-    listing = ["poll_id", "community"]
-    rows = eops.filter_communities(batch, watched).persist()
-    try:
-        present = rows.select(*listing).distinct()
-
-        def published(topic: str) -> DataFrame:
-            earlier = read_batches(spark, f"{out_path}/{topic}", SNAPSHOT_SCHEMA).where(F.col("batch_id") < batch_id)
-            return earlier.select(*listing, "id").join(present, listing, "left_semi")
-
-        before = published(schemas.SUBMISSION_TOPIC)
-        counts = before.groupBy(*listing).agg(F.count("*").alias("_before"))
-        place = Window.partitionBy(*listing).orderBy("hot_rank", "id")
-        top = (eops.hot_top_n(rows.join(before, [*listing, "id"], "left_anti"), n)
-               .join(counts, listing, "left").withColumn("_place", F.row_number().over(place))
-               .where(F.col("_place") + F.coalesce("_before", F.lit(0)) <= n).drop("_place", "_before"))
-        subs = enriched_messages(top, authors, comments).select(
-            F.lit(schemas.SUBMISSION_TOPIC).alias("topic"), *listing, "id", "value")
-        profs = (present.join(published(schemas.PROFILE_TOPIC), listing, "left_anti")
-                 .join(profiles, F.col("community") == profiles["name"])
-                 .select(F.lit(schemas.PROFILE_TOPIC).alias("topic"), *listing,
-                         F.lit(None).cast("string").alias("id"), "value"))
-        for topic, messages in ((schemas.SUBMISSION_TOPIC, subs), (schemas.PROFILE_TOPIC, profs)):
-            overwrite_batch(messages, f"{out_path}/{topic}", batch_id)
-    finally:
-        rows.unpersist()
-
-
-def read_snapshots(spark: SparkSession, out_path: str) -> DataFrame:
-    """All messages that the snapshot stream published to both topic folders."""
-    return read_batches(spark, f"{out_path}/{schemas.SUBMISSION_TOPIC}", SNAPSHOT_SCHEMA).unionByName(
-        read_batches(spark, f"{out_path}/{schemas.PROFILE_TOPIC}", SNAPSHOT_SCHEMA))
+PUBLISHED = "topic STRING, poll_id BIGINT, community STRING, id STRING, timestamp TIMESTAMP, value BINARY"
 
 
 def start_snapshot_stream(spark: SparkSession, listings_path: str, root: str, out_path: str, checkpoint: str,
-                          trigger: dict | None = None, watched=eops.WATCHED, n: int = 10,
-                          max_files_per_trigger: int | None = None):
-    """Read landed listings as a file stream and publish every poll.
-
-    A poll that lands whole in one file stays in one micro-batch; one that lands
-    in parts is completed as they arrive. The default trigger fires every 30
-    seconds, like the poller's cadence.
+                          closings_path: str, trigger: dict | None = None, watched=eops.WATCHED, n: int = 10,
+                          max_files_per_trigger: int | None = None, patience_seconds: int = PATIENCE_SECONDS):
+    """Publish every poll of a stream of landed listings, whole and once.
+
+    Messages go to one folder per topic below ``out_path``. The file sink's log shows
+    each file to readers exactly once, also after a restart, and all messages of a
+    poll's topic lie in one file, so whoever reads on meets the poll whole. The
+    default trigger fires every 30 seconds, like the poller's cadence. Karma, thread
+    counts and profiles are those of the tables below ``root`` at the start.
     """
     listings = read_stream_table(spark, listings_path, schemas.LISTINGS, "parquet", max_files_per_trigger)
-    authors = read_table(spark, root, "authors")
-    comments = read_table(spark, root, "comments")
+    close_polls(spark, spark.createDataFrame([], CLOSINGS), closings_path)
+    closings = read_stream_table(spark, closings_path, CLOSINGS)
+    polls = whole_polls(listings, closings, tuple(watched), n, patience_seconds)
+    # Counted once, not in every micro-batch.
+    counts = cut_lineage(eops.thread_depth_counts(read_table(spark, root, "comments")))
+    rows = eops.attach_thread_counts(eops.author_karma(eops.project_submission(polls), read_table(spark, root, "authors")),
+                                     counts)
     profiles = profiles_to_publish(read_table(spark, root, "communities"), read_table(spark, root, "rules"), watched)
+    submission = ~F.col("profile")
+    value = F.when(submission, encode_record(*schemas.SUBMISSION_FIELDS)).otherwise(F.col("profile_value"))
+    messages = (rows.join(profiles.select("name", F.col("value").alias("profile_value")),
+                          ~submission & (F.col("community") == F.col("name")), "left")
+                .select(F.when(submission, schemas.SUBMISSION_TOPIC).otherwise(schemas.PROFILE_TOPIC).alias("topic"),
+                        "poll_id", "community", F.when(submission, F.col("id")).alias("id"),
+                        F.col("polled_at").alias("timestamp"), value.alias("value"))
+                .where(F.col("value").isNotNull()))
+    return (messages.repartition("poll_id").writeStream.format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).partitionBy("topic")
+            .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        snapshot_batch(batch, batch_id, out_path, authors, comments, profiles, watched, n)
 
-    return (listings.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
+def publish_stored_polls(spark: SparkSession, listings_path: str, root: str, folder: str, **options) -> DataFrame:
+    """Publish all polls that have landed and return the messages.
+
+    The stream first reads all files; then every poll in them is closed, and a second
+    run from the same checkpoint publishes those that were still held. Called again
+    with the same ``folder``, it goes on after the last finished micro-batch.
+    """
+    def run() -> None:
+        start_snapshot_stream(spark, listings_path, root, f"{folder}/topics", f"{folder}/publisher",
+                              f"{folder}/closings", trigger={"availableNow": True}, **options).awaitTermination()
+
+    run()
+    close_polls(spark, spark.read.schema(schemas.LISTINGS).parquet(listings_path), f"{folder}/closings")
+    run()
+    return read_published(spark, f"{folder}/topics")
+
+
+def read_published(spark: SparkSession, out_path: str) -> DataFrame:
+    """All messages that the snapshot stream published to both topic folders."""
+    return spark.read.schema(PUBLISHED).parquet(out_path)
 
 
 def poll_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
-    ws = workspace(spark, "poll_snapshot_stream")
-    q = start_snapshot_stream(spark, table_path(root, "listings"), root, f"{ws}/out", f"{ws}/checkpoint",
-                              trigger={"availableNow": True})
-    q.awaitTermination()
-    return read_snapshots(spark, f"{ws}/out").drop("batch_id")
+    """Every poll's submissions and profiles, published from a stream of listings."""
+    messages = publish_stored_polls(spark, table_path(root, "listings"), root, workspace(spark, "poll_snapshot_stream"))
+    return messages.select("topic", "poll_id", "community", "id", "value")
 
 
 def publish_topics(spark: SparkSession, root: str) -> DataFrame:
