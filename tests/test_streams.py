@@ -8,9 +8,11 @@ import json
 import os
 import subprocess
 import sys
+import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from threadscope import schemas
@@ -23,7 +25,7 @@ from threadscope.sources.sinks import has_data, read_batches, read_summary, writ
 from threadscope.streaming import jobs, store
 from threadscope.streaming.sources import decoded_submission_stream, from_starts, settle_starts, topic_stream
 
-from .conftest import data_dir
+from .conftest import assert_same_rows, data_dir
 
 SF = "sf0.01"
 FINITE = {"availableNow": True}
@@ -456,3 +458,29 @@ def test_snapshot_stream_gives_up_waiting_once_nothing_more_lands(spark, workdir
     # A short listing may be incomplete; it goes out when later polls arrive.
     assert publish(1) == set()
     assert 1 in publish(2)
+
+
+def test_listings_to_summaries_equals_its_sql(spark):
+    assert_same_rows(publish_jobs.listings_to_summaries(spark, data_dir(SF)), publish_jobs.LISTINGS_TO_SUMMARIES_SQL, SF)
+
+
+def test_summaries_do_not_depend_on_landing_or_restarts(spark):
+    whole = [[*_made_up_poll(poll, range(1, 15)), *_made_up_poll(poll, range(1, 4), "OffsideWire")] for poll in (1, 2, 3)]
+    # Poll 1 lands twice, poll 2 late and in parts with its best ranks last.
+    parts = [whole[0], whole[1][5:], whole[2], whole[0], whole[1][:5]]
+
+    def summaries(landings, **options):
+        folder = tempfile.mkdtemp(prefix="threadscope-run-")
+        _publish_in_parts(spark, folder, landings)
+        if options:
+            with pytest.raises(StreamingQueryException):
+                publish_jobs.summarise_published(spark, folder, **options)
+        return _rows(publish_jobs.summarise_published(spark, folder), ["poll_id", "submissions", *schemas.SUMMARY_LABELS])
+
+    def stop(_):
+        raise RuntimeError("stop between writes (made up for the test)")
+
+    expected = [(poll, 13, None, "title 1", "title 10", "title 10", None) for poll in (1, 2, 3)]
+    assert summaries(whole) == expected
+    assert summaries(parts) == expected
+    assert summaries(parts, between_writes=stop) == expected

@@ -10,8 +10,9 @@ from ..functions.messages import encode_record
 from ..operators import enrich as eops
 from ..session import cut_lineage, workspace
 from ..sources.landing import read_stream_table, read_table, table_path
-from ..sources.sinks import publish_topic
+from ..sources.sinks import publish_topic, read_batches
 from ..streaming.polls import CLOSINGS, PATIENCE_SECONDS, close_polls, whole_polls
+from ..streaming.store import POLL_SUMMARY, start_poll_store
 
 SUBMISSION_OUT = ["poll_id", "community", "hot_rank", "id", "title", "author", "post_time", "upvotes",
                   "downvotes", "num_comments", "score", "comment_karma", "first_level_comments_count",
@@ -122,6 +123,23 @@ def poll_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
     return messages.select("topic", "poll_id", "community", "id", "value")
 
 
+def summarise_published(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Store the submissions published below ``folder`` and return one row per poll:
+    its stored ``submissions`` and their five leaders. Goes on where it stopped."""
+    messages = read_stream_table(spark, f"{folder}/topics", PUBLISHED).where(F.col("topic") == schemas.SUBMISSION_TOPIC)
+    start_poll_store(messages, f"{folder}/raw", f"{folder}/summary", f"{folder}/store", trigger={"availableNow": True},
+                     **options).awaitTermination()
+    return read_batches(spark, f"{folder}/summary", f"{POLL_SUMMARY}, batch_id BIGINT").drop("batch_id")
+
+
+def listings_to_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """The whole flow: polls published from landed listings, read back from their
+    topic, stored, and summed up poll by poll."""
+    folder = workspace(spark, "listings_to_summaries")
+    publish_stored_polls(spark, table_path(root, "listings"), root, folder)
+    return summarise_published(spark, folder)
+
+
 def publish_topics(spark: SparkSession, root: str) -> DataFrame:
     """Publish submissions and profiles to their two topic folders in one run
     and return what the folders hold (topic, value)."""
@@ -131,3 +149,24 @@ def publish_topics(spark: SparkSession, root: str) -> DataFrame:
     publish_topic(subs.select("value"), f"{ws}/topics", schemas.SUBMISSION_TOPIC)
     publish_topic(profs.select("value"), f"{ws}/topics", schemas.PROFILE_TOPIC)
     return spark.read.schema("value BINARY, topic STRING").parquet(f"{ws}/topics").select("topic", "value")
+
+
+# One row per poll: submissions and leaders over the watched communities' first ten
+# posts. Thread counts do not decide any leader, so they are left out.
+LISTINGS_TO_SUMMARIES_SQL = """
+WITH rows AS (
+  SELECT DISTINCT poll_id, community, hot_rank, id, title, author, ups, downs, num_comments, score
+  FROM listings WHERE community IN ('TerraceTalk', 'OffsideWire')
+), top AS (
+  SELECT r.*, coalesce(a.comment_karma, 0) AS karma
+  FROM rows r LEFT JOIN authors a ON a.name = r.author
+  QUALIFY row_number() OVER (PARTITION BY poll_id, community ORDER BY hot_rank, id) <= 10
+)
+SELECT poll_id, count(*) AS submissions,
+  list(author ORDER BY ups DESC NULLS LAST, author ASC NULLS LAST)[1] AS most_upvoted_author,
+  list(title ORDER BY downs DESC NULLS LAST, title ASC NULLS LAST)[1] AS higher_downvotes_title,
+  list(title ORDER BY num_comments DESC NULLS LAST, title ASC NULLS LAST)[1] AS most_num_comments_title,
+  list(title ORDER BY score DESC NULLS LAST, title ASC NULLS LAST)[1] AS highest_score_title,
+  list(author ORDER BY karma DESC NULLS LAST, author ASC NULLS LAST)[1] AS highest_comment_karma_author
+FROM top GROUP BY poll_id
+"""

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
+from ..functions.leaders import leader_columns
+from ..functions.messages import decoded_submissions
 from ..operators.leaders import batch_summary
 from ..sources.sinks import has_data, drop_batch, guard_fresh_checkpoint, overwrite_batch, read_batches
 
@@ -76,6 +78,39 @@ def start_store(records: DataFrame, raw_path: str, checkpoint: str, summary_path
     return writer.start()
 
 
+POLL_ROWS = "poll_id BIGINT, community STRING, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in schemas.SUBMISSION) + ", timestamp TIMESTAMP"
+POLL_SUMMARY = "poll_id BIGINT, submissions BIGINT, " + ", ".join(f"{label} STRING" for label in schemas.SUMMARY_LABELS)
+
+
+def start_poll_store(messages: DataFrame, raw_path: str, summary_path: str, checkpoint: str,
+                     trigger: dict | None = None,
+                     between_writes: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Store published submissions and name each poll's five leaders.
+
+    ``messages`` is a stream of the submissions topic in which every poll stands whole
+    in one micro-batch. Its decoded rows are stored first, and its leaders are chosen
+    among the stored rows. Both writes replace the micro-batch's own partition, so a
+    batch that is replayed after a crash changes no row.
+    """
+    spark = messages.sparkSession
+    guard_fresh_checkpoint(spark, checkpoint, raw_path, summary_path)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        overwrite_batch(batch, raw_path, batch_id)
+        if between_writes is not None:
+            between_writes(batch_id)
+        own = f"{raw_path}/batch_id={batch_id}"
+        if has_data(spark, own):
+            stored = batch.sparkSession.read.schema(POLL_ROWS).parquet(own)
+            overwrite_batch(stored.groupBy("poll_id").agg(F.count("*").alias("submissions"), *leader_columns()),
+                            summary_path, batch_id)
+
+    return (decoded_submissions(messages, keep=("poll_id", "community")).writeStream.foreachBatch(process)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "0 seconds"})).start())
+
+
 def read_raw(spark, raw_path: str) -> DataFrame:
     return read_batches(spark, raw_path, schemas.RAW_SUBMISSIONS).select("batch_id", *RAW_COLUMNS)
 
