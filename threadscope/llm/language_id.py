@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from threadscope.llm.text_arrays import mix, runs, text_bytes
+from threadscope.llm.text_arrays import mix, runs, text_bytes, text_slices
 
 UNKNOWN = "und"
 PROFILE_SIZE = 300
@@ -76,7 +76,7 @@ def learn_profiles(documents: DataFrame, text: str, language: str, size: int = P
     nothing. The result has ``size`` numbers per language, whatever the corpus.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 0, 1 << 22):
             names = batch.column(1).dictionary_encode()
             which = names.indices.to_numpy(zero_copy_only=False).astype(np.uint64)
             parts = []
@@ -109,6 +109,18 @@ def learn_profiles(documents: DataFrame, text: str, language: str, size: int = P
     return profiles
 
 
+def _by_frequency(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts and codes of ``keys`` (text, then 32-bit code), each text's most
+    frequent code first and equally frequent ones by code."""
+    text, codes = keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)
+    if len(counts) and counts.max() > _MOST:
+        order = np.lexsort((codes, -counts, text))
+        return text[order].astype(np.int64), codes[order]
+    # Packed in one number each, they sort several times as fast.
+    ranked = np.sort(text << np.uint64(52) | (_MOST - counts).astype(np.uint64) << np.uint64(32) | codes)
+    return (ranked >> np.uint64(52)).astype(np.int64), ranked & np.uint64(0xFFFFFFFF)
+
+
 @dataclass
 class Profiles:
     """Profiles laid out for lookups: sorted sequence codes and, for each, its
@@ -140,16 +152,11 @@ class Profiles:
         for first, last, owner, codes in letter_sequences(column):
             keys = np.sort(owner.astype(np.uint64) << np.uint64(32) | codes)
             at, length = runs(keys)
-            # Order each text's sequences by falling frequency, then by code.
-            rare = (_MOST - np.minimum(length, _MOST)).astype(np.uint64)
-            keys = keys[at]
-            ranked = np.sort(keys >> np.uint64(32) << np.uint64(52) | rare << np.uint64(32)
-                             | keys & np.uint64(0xFFFFFFFF))
-            text = (ranked >> np.uint64(52)).astype(np.int64)
+            text, codes = _by_frequency(keys[at], length)
             at, length = runs(text)
             place = np.arange(len(text)) - np.repeat(at, length)
             top = place < self.size
-            text, place, codes = text[top], place[top], ranked[top] & np.uint64(0xFFFFFFFF)
+            text, place, codes = text[top], place[top], codes[top]
             found = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
             found[self.codes[found] != codes] = len(self.codes)
             theirs = self.places[found]

@@ -182,14 +182,23 @@ def score_quality(documents: DataFrame, classifier: Classifier, text: str = "tex
     """All rows and columns of ``documents`` plus a struct ``site_quality``:
     ``evidence`` (the text alone), ``host_share``, ``section_share`` and
     ``score``, the probability that the document is good (all 0 to 1).
+
+    A null text counts as an empty one; null hosts and sections are sites of their
+    own, and repeated rows count as often as they stand. A column named
+    ``site_quality`` is replaced.
     """
     @F.arrow_udf("double")
     def read(column: pa.Array) -> pa.Array:
         return pa.array(classifier.evidence(features(column)), pa.float64())
 
-    shares = site_shares(documents.select(host, section, read(text).alias("_evidence")), host, section, "_evidence")
-    shares = shares.select(F.struct("*").alias("_site"))
-    evidence, share = F.col("_evidence"), F.col("_site.section_share")
+    # As a nondeterministic one, the function is not called again by whoever filters on the score.
+    rows = documents.drop("site_quality").select(
+        F.struct("*").alias("row"), F.struct(F.col(host).alias("host"), F.col(section).alias("section")).alias("site"),
+        read.asNondeterministic()(text).alias("evidence"))
+    # Written, so that its size is known: while it is small, no text is shuffled to meet it.
+    shares = cut_lineage(site_shares(rows.select("site.*", "evidence"), "host", "section", "evidence")
+                         .select(F.struct("host", "section").alias("site"), "host_share", "section_share"))
+    evidence, share = F.col("evidence"), F.col("section_share")
 
     def odds(p: Column) -> Column:
         return p / (1 - p)
@@ -198,10 +207,6 @@ def score_quality(documents: DataFrame, classifier: Classifier, text: str = "tex
     # takes its place.
     joint = odds(evidence) * odds(F.greatest(F.least(share, F.lit(1 - 1e-6)), F.lit(1e-6))) / (
         classifier.share / (1 - classifier.share))
-    return (documents.withColumn("_evidence", read(text))
-            .join(shares, documents[host].eqNullSafe(F.col("_site.host"))
-                  & documents[section].eqNullSafe(F.col("_site.section")), "left")
-            .withColumn("site_quality", F.struct(
-                evidence.alias("evidence"), F.col("_site.host_share").alias("host_share"),
-                share.alias("section_share"), (joint / (1 + joint)).alias("score")))
-            .drop("_evidence", "_site"))
+    return rows.join(shares, "site", "left").select("row.*", F.struct(
+        evidence.alias("evidence"), "host_share", share.alias("section_share"),
+        (joint / (1 + joint)).alias("score")).alias("site_quality"))
