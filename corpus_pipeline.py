@@ -14,19 +14,25 @@ from threadscope.llm import jaccard, jobs, language_id, packing, quality, tokeni
 from threadscope.session import cut_lineage
 
 
+def _packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """Whole rows as one column ``document``, beside the columns a stage works on, so
+    that columns which stages add never meet others of the same name."""
+    return docs.select(F.struct("*").alias("document"), *columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality score, their text's and their site's, rejects."""
     classifier = quality.train_classifier(docs, jobs.table(spark, folder, "labels"))
-    scored = quality.score_quality(docs, classifier)
-    return scored.filter(F.col("site_quality.score") >= quality.KEEP).select(*docs.columns)
+    scored = quality.score_quality(_packed(docs, "text", "source", "lang"), classifier)
+    return scored.filter(F.col("site_quality.score") >= quality.KEEP).select("document.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those unlike every language of the corpus."""
     profiles = language_id.learn_profiles(docs, "text", "lang")
-    found = docs.withColumn("_found", language_id.identify(F.col("text"), profiles))
-    return found.filter((F.col("_found.language") != language_id.UNKNOWN)
-                        & (F.col("_found.likeness") >= language_id.LIKE)).select(*docs.columns)
+    found = _packed(docs, "text").withColumn("found", language_id.identify(F.col("text"), profiles))
+    return found.filter((F.col("found.language") != language_id.UNKNOWN)
+                        & (F.col("found.likeness") >= language_id.LIKE)).select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,10 +42,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     document ids do no harm; documents without words all stay. The numbers are
     written once: a second reading may split the files elsewhere.
     """
-    placed = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
-    first = (jaccard.similar_components(placed, "_row", "text")
-             .filter("doc_id = component_id").select(F.col("doc_id").alias("_row")))
-    return placed.join(first, "_row", "left_semi").select(*docs.columns)
+    placed = cut_lineage(_packed(docs).withColumn("place", F.monotonically_increasing_id()))
+    texts = placed.select("place", F.col("document.text").alias("text"))
+    first = (jaccard.similar_components(texts, "place", "text")
+             .filter("doc_id = component_id").select(F.col("doc_id").alias("place")))
+    return placed.join(first, "place", "left_semi").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
