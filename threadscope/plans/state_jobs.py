@@ -158,6 +158,28 @@ def repair_submissions(spark: SparkSession, root: str) -> DataFrame:
     return repair_stored(spark, messages, f"{ws}/raw", f"{ws}/quarantine")
 
 
+def recover_batches(messages: DataFrame, raw_path: str, summary_path: str) -> DataFrame:
+    """Store the 30-second batches that the raw table lacks from the log that fed it.
+
+    The raw table is partitioned by ``recovered`` and ``day``. What was stored before
+    is neither read beyond its batch ids nor written. Everything recovered is written
+    anew for whole days, and the summary keeps a batch's first row, so a repeated or
+    interrupted run ends in the same tables. Returns one row per summary: its leaders,
+    ``raw_rows`` and whether the batch was ``recovered``.
+    """
+    spark = messages.sparkSession
+    stored = spark.read.parquet(raw_path).where("NOT recovered").select("batch_id").distinct()
+    lost = cut_lineage(submissions_with_batch(messages).join(stored, "batch_id", "left_anti")
+                       .withColumn("recovered", F.lit(True)).withColumn("day", utc_day(F.col("timestamp"))))
+    (lost.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("recovered", "day").parquet(raw_path))
+    merge_summary(batch_summary(lost), summary_path)
+    rows = spark.read.parquet(raw_path).groupBy("batch_id").agg(F.count("*").alias("raw_rows"),
+                                                                F.max(F.col("recovered").cast("boolean")).alias("recovered"))
+    return (read_summary(spark, summary_path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+            .join(rows, "batch_id").select("batch_id", "raw_rows", "recovered", *schemas.SUMMARY_LABELS))
+
+
 UPSERT_POST_STATE_SQL = """
 WITH d AS (SELECT DISTINCT ON (poll_id, community, hot_rank) * FROM listings),
 s AS (

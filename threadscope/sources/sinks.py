@@ -61,16 +61,18 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made in this same run and needs no longer."""
+    p, fs = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def drop_batch(spark: SparkSession, path: str, batch_id: int) -> None:
     """Remove partition ``batch_id=<id>`` of a batch table. Only the storing
     stream calls this, for a partition it wrote moments before in the same
     micro-batch, when that batch is diverted to quarantine."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={batch_id}")
-    fs = p.getFileSystem(conf)
-    if fs.exists(p):
-        fs.delete(p, True)
+    discard(spark, f"{path}/batch_id={batch_id}")
 
 
 def publish_topic(messages: DataFrame, path: str, topic: str, fmt: str = "parquet",

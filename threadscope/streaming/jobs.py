@@ -14,8 +14,8 @@ from .. import schemas
 from ..functions.timeutil import MICROS_PER_SECOND, truncate_micros
 from ..session import workspace
 from ..sources.landing import read_table, table_path
-from ..sources.sinks import overwrite_batch, read_batches
-from . import store
+from ..sources.sinks import discard, overwrite_batch, read_batches
+from . import store, threads
 from .sources import decoded_submission_stream, topic_stream, unique_records
 
 FINITE = {"availableNow": True}
@@ -59,10 +59,14 @@ def start_console_log(records: DataFrame, log_path: str, checkpoint: str, trigge
 
 
 def console_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Print every decoded submission of the log and return the printed rows."""
+    """Print every decoded submission of the log and return the printed rows.
+
+    A console has no past to go on from, so each run starts at the earliest record:
+    the stream's own notes are removed once it has ended."""
     ws = workspace(spark, "console_sink")
     start_console_log(decoded_submission_stream(_messages_stream(spark, root)), f"{ws}/console", f"{ws}/checkpoint",
                       trigger=FINITE).awaitTermination()
+    discard(spark, f"{ws}/checkpoint")
     return read_batches(spark, f"{ws}/console", schemas.RAW_SUBMISSIONS).select(*DECODED_COLUMNS)
 
 
@@ -82,15 +86,19 @@ def stream_fan_out(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(console.select(F.lit("console").alias("sink"), *cols)))
 
 
+def start_clean_copy(messages: DataFrame, path: str, checkpoint: str, trigger=None):
+    """Copy the log with each (topic, partition, offset) once. Seen keys are kept in
+    the checkpoint's state store; the file sink's own log makes each appended file
+    visible exactly once."""
+    return (unique_records(messages).writeStream.format("parquet").option("path", path)
+            .option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(**(trigger or {"processingTime": "0 seconds"})).start())
+
+
 def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
-    """A clean copy of the log with each (topic, partition, offset) once.
-    Seen keys are kept in the checkpoint's state store; the file sink's own
-    log makes each appended file visible exactly once."""
+    """A clean copy of the log without landing copies."""
     ws = workspace(spark, "stream_dedup_messages")
-    clean = unique_records(_messages_stream(spark, root))
-    q = (clean.writeStream.format("parquet").option("path", f"{ws}/clean")
-         .option("checkpointLocation", f"{ws}/checkpoint").outputMode("append").trigger(**FINITE).start())
-    q.awaitTermination()
+    start_clean_copy(_messages_stream(spark, root), f"{ws}/clean", f"{ws}/checkpoint", FINITE).awaitTermination()
     return spark.read.schema(schemas.MESSAGES).parquet(f"{ws}/clean")
 
 
@@ -212,3 +220,9 @@ def stream_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     q = store.start_store(records, f"{ws}/raw", f"{ws}/checkpoint", f"{ws}/summary", trigger=FINITE)
     q.awaitTermination()
     return store.read_summaries(spark, f"{ws}/summary")
+
+
+def live_thread_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every post's comments on the first two levels, and its replies that still wait
+    for their parent, counted as comments land."""
+    return threads.count_landed_threads(spark, table_path(root, "comments"), workspace(spark, "live_thread_counts"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Observation, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
@@ -78,6 +78,42 @@ def start_store(records: DataFrame, raw_path: str, checkpoint: str, summary_path
     return writer.start()
 
 
+REPORT = "batch_id BIGINT, row_count BIGINT, undecodable BIGINT, " + ", ".join(
+    f"{label} STRING" for label in schemas.SUMMARY_LABELS)
+
+
+def start_reported_store(records: DataFrame, raw_path: str, report_path: str, checkpoint: str,
+                         trigger: dict | None = None, tell: Callable[[dict], None] | None = None) -> StreamingQuery:
+    """Store decoded submissions and report every micro-batch as it ends, an empty one
+    included: its rows, those without any readable field, and its five leaders.
+
+    The figures are observed while the rows are written, so they cost no job of their
+    own. Reports are kept one per batch id; a replayed batch replaces its own. ``tell``
+    also gets each report, for a log or an alarm.
+    """
+    spark = records.sparkSession
+    guard_fresh_checkpoint(spark, checkpoint, raw_path, report_path)
+    readable = F.coalesce(*[F.col(name).cast("string") for name in schemas.SUBMISSION_FIELDS])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        overwrite_batch(batch.select(*RAW_COLUMNS).observe(
+            seen, F.count(F.lit(1)).alias("row_count"), F.count_if(readable.isNull()).alias("undecodable"),
+            *leader_columns()), raw_path, batch_id)
+        report = {"batch_id": batch_id, **seen.get}
+        overwrite_batch(batch.sparkSession.createDataFrame([report], REPORT).drop("batch_id"), report_path, batch_id)
+        if tell is not None:
+            tell(report)
+
+    return (records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "0 seconds"})).start())
+
+
+def read_reports(spark, report_path: str) -> DataFrame:
+    """One row per micro-batch that has ended."""
+    return read_batches(spark, report_path, REPORT).select("batch_id", "row_count", "undecodable", *schemas.SUMMARY_LABELS)
+
+
 POLL_ROWS = "poll_id BIGINT, community STRING, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in schemas.SUBMISSION) + ", timestamp TIMESTAMP"
 POLL_SUMMARY = "poll_id BIGINT, submissions BIGINT, " + ", ".join(f"{label} STRING" for label in schemas.SUMMARY_LABELS)
