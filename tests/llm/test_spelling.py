@@ -43,7 +43,7 @@ def words():
     dice = random.Random(8)
     made = {"".join(dice.choices(["an", "the", "é", "in", "s", "ß"], k=dice.randint(3, 8))) for _ in range(900)}
     counts = {w: dice.choice([3, 3, 6, 7, 50]) for w in made if len(w) >= 5}
-    return counts | {"aaaaa": 3, "aaaaaa": 6, "aaaaaaa": 12, "aaaaaaaa": 24, "alone" * 60: 3, "Ünder": 9, "ünder": 4}
+    return counts | {"aaaaa": 3, "aaaaaa": 6, "aaaaaaa": 12, "aaaaaaaa": 24, "alone" * 60: 3, "alone" * 60 + "x": 9, "y" + "alone" * 60: 3, "b" * 64: 3, "b" * 65: 3, "c" + "b" * 64: 3, "Ünder": 9, "ünder": 4}
 
 
 @pytest.mark.parametrize("share", [spelling.FREQUENT, 20])
@@ -67,7 +67,8 @@ def test_an_edit_leaves_one_of_two_lists(word, frequent, at, letter, insert):
         closed = f"^{text}$"
         ends = spelling.decompose(closed, frequent)
         first, second = starts(ends, len(closed))
-        return ({(closed[p:ends[p]], p, 0) for p in first} | {(closed[p:ends[p]], len(closed) - p, 1) for p in second})
+        return ({(closed[p:ends[p]], closed[:p], p, 0) for p in first}
+                | {(closed[p:ends[p]], closed[ends[p]:], len(closed) - p, 1) for p in second})
 
     asked = lists(word, lambda ends, size: [[start] for start in spelling.lists_to_merge(ends, size)])
     held = lists(other, lambda ends, size: (range(size // 2 + 1), range(size // 2, size - 1)))

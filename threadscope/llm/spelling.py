@@ -6,14 +6,17 @@ one length would not do: some are in half of all words, others in two. Here a gr
 grows until it is rare, by a dictionary of frequent grams that is pruned to a fixed
 size. Since reading a gram never looks past its end, an edit changes only grams
 that it lies in. Of two grams that do not overlap, one edit leaves one alone, so
-each word needs to merge two lists, and picks the two shortest. What they hold is
-verified letter by letter.
+each word needs to merge two lists. The edit lies between the two grams or in one of
+them, so the letters outside the other one are untouched as well, and only entries
+that agree in them are candidates. Those are verified letter by letter.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -25,6 +28,9 @@ LONGEST = 5
 # dictionary then has at most this many grams of each length.
 FREQUENT = 1 << 14
 
+# Letters and pairs compared at once; longer words are compared one by one.
+_WIDTH, _PAIRS = 64, 1 << 18
+
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -78,21 +84,19 @@ def lists_to_merge(ends: list[int], size: int) -> tuple[int, int]:
     """The starts of two grams of which any one edit leaves at least one unchanged.
 
     The first starts in the word's first half, the second in its other half after
-    the first has ended. The longest such grams are taken; a gram that stopped
-    before ``LONGEST`` letters is rare and counts as the longest."""
-    def weight(start: int) -> int:
-        return LONGEST if ends[start] < size and ends[start] - start < LONGEST else ends[start] - start
-
+    the first has ended. The pair is taken that leaves most letters on both sides of
+    a cut, since lists are short where grams and the letters outside them are many."""
     return max(((first, second) for first in range(size // 2 + 1)
                 for second in range(max(ends[first], size // 2), size - 1)),
-               key=lambda pair: (min(map(weight, pair)), sum(map(weight, pair))))
+               key=lambda pair: (min(ends[pair[0]], size - pair[1]), ends[pair[0]] - pair[1]))
 
 
 def _postings(frequent: set[str]):
     """The lists each word stands in, and those it has to merge (``asks``).
 
     A list is named by a gram and its distance from the word's start (``side`` 0)
-    or end (1): what an edit leaves alone keeps its distance from one of them."""
+    or end (1): what an edit leaves alone keeps its distance from one of them.
+    ``outside`` has the letters between the gram and that end."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -101,33 +105,92 @@ def _postings(frequent: set[str]):
                 size, half = len(closed), len(closed) // 2
                 ends = decompose(closed, frequent)
                 asked = lists_to_merge(ends, size)
-                rows += [(word, n, closed[at:ends[at]], at, 0, at == asked[0]) for at in range(half + 1)]
-                rows += [(word, n, closed[at:ends[at]], size - at, 1, at == asked[1]) for at in range(half, size - 1)]
-            names = ["word", "n", "gram", "distance", "side", "asks"]
-            types = [pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.bool_()]
-            columns = zip(*rows, strict=True) if rows else [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+                rows += [(word, n, closed[at:ends[at]], closed[:at], at, 0, at == asked[0]) for at in range(half + 1)]
+                rows += [(word, n, closed[at:ends[at]], closed[ends[at]:], size - at, 1, at == asked[1])
+                         for at in range(half, size - 1)]
+            types = {"word": pa.string(), "n": pa.int64(), "gram": pa.string(), "outside": pa.string(),
+                     "distance": pa.int32(), "side": pa.int32(), "asks": pa.bool_()}
+            columns = zip(*rows, strict=True) if rows else [[]] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)],
+                                             [*types])
 
     return read
 
 
+def _merge_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The near words of every list, whose rows come together and by ascending ``size``.
+
+    One list at a time is held whole: the words that share a gram and all letters
+    outside it."""
+    held = None
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+        if not held:
+            continue
+        names = held["list"].to_numpy()
+        done = len(names) if batch is None else int(np.searchsorted(names, names[-1]))
+        if done:
+            yield from _near_in_lists(held.slice(0, done))
+            held = held.slice(done)
+
+
+def _near_in_lists(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Compare each asking word with the words in its list that have as many letters or one more."""
+    words, size = rows["word"].to_pylist(), rows["size"].to_numpy().astype(np.int64)
+    width = min(int(size.max()), _WIDTH)
+    letters = np.array(words, f"U{width + 1}").view(np.uint32).reshape(len(words), -1)
+    # Few letters are in use, so each fits a byte.
+    used = np.unique(np.append(letters, 0))
+    letters = np.searchsorted(used, letters).astype(np.uint8 if len(used) <= 256 else np.uint32)
+    run = np.cumsum(np.append(0, np.diff(rows["list"].to_numpy()) != 0)) * (int(size.max()) + 2) + size
+    asking = np.flatnonzero(rows["asks"].to_numpy(zero_copy_only=False))
+    first = np.searchsorted(run, run[asking])
+    count = np.searchsorted(run, run[asking] + 1, "right") - first
+    ends = np.cumsum(count)
+    for at in range(0, int(ends[-1]) if len(ends) else 0, _PAIRS):
+        # A slice of all pairs, wherever it cuts the lists.
+        pair = np.arange(at, min(at + _PAIRS, int(ends[-1])))
+        who = np.searchsorted(ends, pair, "right")
+        short, long = asking[who], first[who] + pair - (ends - count)[who]
+        near = np.zeros(len(pair), bool)
+        wide = size[long] > width
+        near[wide] = [_one_edit(words[a], words[b]) for a, b in zip(short[wide], long[wide], strict=True)]
+        for more in (0, 1):
+            some = np.flatnonzero(~wide & (size[long] - size[short] == more))
+            a, b = letters[short[some]], letters[long[some]]
+            off = a != b
+            if more:
+                # From the first difference on, the longer word is one letter behind.
+                behind = (a[:, :-1] != b[:, 1:]) & (np.arange(width) >= off.argmax(1)[:, None])
+                near[some] = ~behind.any(1)
+            else:
+                near[some] = off.sum(1) == 1
+        found, other = rows.take(long[near]), rows.take(short[near])
+        yield from pa.table({"word": found["word"], "n": found["n"], "other": other["word"],
+                             "other_n": other["n"]}).combine_chunks().to_batches()
+
+
+def _one_edit(short: str, long: str) -> bool:
+    same = next((i for i, (a, b) in enumerate(zip(short, long)) if a != b), len(short))
+    return short != long and short[same + (len(short) == len(long)):] == long[same + 1:]
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of near words among ``words`` (distinct ``word``, of at least
     ``LONGEST`` letters, and ``n``), both ways: ``word``, ``n``, ``other``, ``other_n``."""
     postings = words.select("word", "n").mapInArrow(
-        _postings(frequent_grams(words)), "word string, n long, gram string, distance int, side int, asks boolean")
-    lists = cut_lineage(postings.select(F.xxhash64("gram", "distance", "side").alias("list"), "word", "n", "asks"))
-    asking = lists.where("asks").select("list", F.col("word").alias("other"), F.col("n").alias("other_n"))
-    longer = F.length("word") - F.length("other")
-    # The shorter word finds the longer one; of two equally long ones, the smaller finds the other.
-    found = (lists.drop("asks").join(asking, "list")
-             .where((longer == 1) | ((longer == 0) & (F.col("word") > F.col("other"))))
-             .where(F.levenshtein("word", "other", 1) == 1)
-             .select("word", "n", "other", "other_n").distinct())
+        _postings(frequent_grams(words)),
+        "word string, n long, gram string, outside string, distance int, side int, asks boolean")
+    lists = postings.select(F.xxhash64("gram", "outside", "distance", "side").alias("list"),
+                            F.length("word").alias("size"), "word", "n", "asks")
+    found = (lists.repartition("list").sortWithinPartitions("list", "size")
+             .mapInArrow(_merge_lists, "word string, n long, other string, other_n long"))
     both = F.array(F.struct("word", "n", "other", "other_n"),
                    F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"),
                             F.col("word").alias("other"), F.col("n").alias("other_n")))
-    return found.select(F.inline(both))
+    # Words of one length may have found each other.
+    return found.select(F.inline(both)).distinct()
 
 
 def group_variants(words: DataFrame, times: int = 2) -> DataFrame:
