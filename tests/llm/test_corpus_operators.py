@@ -100,16 +100,20 @@ def test_patterns_cover_demand_exactly():
 
 
 def test_elias_fano_selects():
-    for values in ([0], [0, 0, 7, 7, 1000], list(range(700)), [5, 10**12]):
+    sparse = np.cumsum(np.random.default_rng(2).integers(0, 4000, 300_000)).tolist()
+    for values in ([], [0], [0, 0, 7, 7, 1000], [0] * 3000, list(range(700)), [5, 10**12], sparse):
         coded = token_files.EliasFano.from_bytes(memoryview(token_files.EliasFano.encode(np.array(values)).to_bytes()))
         assert coded.all().tolist() == values
         assert [coded.select(i) for i in range(len(values))] == values
 
 
-def test_token_files_read_back(spark, documents, rows, workdir, tokenizer):
+@pytest.mark.parametrize("file_ids", [token_files.FILE_IDS, 500])
+def test_token_files_read_back(spark, documents, rows, workdir, tokenizer, file_ids):
     path, words = f"{workdir}/tokens", jobs.vocabulary()
     token_files.write_token_files(
-        documents, "doc_id", lambda texts: tokenization.closed_ids(texts, words, end=2), "text", path)
+        documents, "doc_id", lambda texts: tokenization.closed_ids(texts, words, end=2), "text", path, file_ids)
+    files = [name for name in os.listdir(path) if name.startswith("part-")]
+    assert len(files) > 10 if file_ids == 500 else len(files) <= 8
     found = token_files.read_token_files(spark, path).toPandas().sort_values("start")
     assert found.start.tolist() == [0, *found.n_tokens.cumsum().tolist()[:-1]]
     assert found.doc_id.dropna().is_monotonic_increasing

@@ -54,7 +54,7 @@ def letter_sequences(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, n
         text = np.repeat(np.arange(last - first), sizes)
         # White space, digits and signs between two words count as one edge.
         kept = letters > 0
-        kept[1:] |= letters[:-1] > 0
+        kept[1:] |= (letters[:-1] > 0) & (text[1:] == text[:-1])
         letters, text = letters[kept], text[kept]
         found = [(letters[letters > 0], text[letters > 0])]
         if len(letters) > 1:

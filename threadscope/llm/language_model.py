@@ -496,8 +496,10 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
             rows = [(source % deal.slots, source, _TEXTS, ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(False))]
             order = np.argsort(names, kind="stable")
             names, contexts, owner = names[order], contexts[order], owner[order]
-            rows += [(slot, source, _ASKED, pack48(names[m]), pack48(contexts[m]), owner[m])
-                     for slot, m in _by_slot(deal.pairs(names, contexts))]
+            for slot, m in _by_slot(deal.pairs(names, contexts)):
+                # A word that comes often travels once, with its number of tokens.
+                at, times = runs(names[m])
+                rows.append((slot, source, _ASKED, pack48(names[m][at]), pack48(contexts[m]), owner[m], times.astype("<u4")))
             yield _parcels(rows)
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
@@ -510,7 +512,8 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
             if row["kind"] == _TEXTS:
                 out.append((row["slot"], row["source"], _TEXTS, row["a"], row["b"]))
                 continue
-            names, contexts, owner = unpack48([row["a"]]), unpack48([row["b"]]), np.frombuffer(row["c"], "<u2")
+            names = np.repeat(unpack48([row["a"]]), np.frombuffer(row["d"], "<u4"))
+            contexts, owner = unpack48([row["b"]]), np.frombuffer(row["c"], "<u2")
             n, parent = np.zeros(len(names), np.int64), np.repeat(unseen, len(names), 1)
             for known, count, chance in ((words, counts, shared), (deal.common, samples[0].common_customers, common_shared)):
                 at, here = _find(known, names)
@@ -521,8 +524,13 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
             texts, sums = sums_of(owner, [np.ones(len(names)), n > 0, np.log10((n + 1) / size), score])
             out.append((row["slot"], row["source"], _SUMS, texts, sums))
             left = np.flatnonzero(~met)
-            out += [(slot, row["source"], _OPEN, pack48(contexts[left[m]]), owner[left[m]],
-                     np.ascontiguousarray(parent[:, left[m]]).astype("<f4"))
+            # The parent knows words by their number of tables, so few chances differ.
+            chances_left = np.ascontiguousarray(parent[:, left].T.astype("<f4"))
+            width = chances_left.shape[1] * 4
+            distinct, which = np.unique(chances_left.view(f"<u{width}" if width in (4, 8) else f"V{width}").ravel(),
+                                        return_inverse=True)
+            which = which.astype("<u2" if len(distinct) <= 1 << 16 else "<u4")
+            out += [(slot, row["source"], _OPEN, pack48(contexts[left[m]]), owner[left[m]], which[m], distinct)
                     for slot, m in _by_slot(deal.contexts(contexts[left]))]
         return _parcel_table(out)
 
@@ -541,7 +549,8 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
             # After a word never met in training, only the parent is left.
             chance = np.ones((len(samples), len(contexts)))
             chance[:, known] = chances[:, at[known]]
-            chance *= np.frombuffer(row["c"], "<f4").reshape(len(samples), -1)
+            kind = f"<u{len(row['c']) // max(len(owner), 1)}"
+            chance *= np.frombuffer(row["d"], "<f4").reshape(-1, len(samples))[np.frombuffer(row["c"], kind)].T
             none = np.zeros(len(owner))
             out.append((row["slot"], row["source"], _SUMS, *sums_of(owner, [none, none, none, np.log10(chance.mean(0))])))
         return _parcel_table(out)

@@ -41,12 +41,13 @@ def price_pattern(values: np.ndarray, capacity: int) -> tuple[np.ndarray, float]
     return pattern, float(best[capacity])
 
 
-def solve_patterns(demand: np.ndarray, capacity: int, rounds: int = 20_000) -> list[tuple[np.ndarray, int]]:
+def solve_patterns(demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """Patterns and how many sequences use each, covering ``demand`` exactly.
 
-    ``demand[i]`` pieces have size i + 1. Every round of column generation
-    starts from a feasible plan, so ``rounds`` bounds time, not correctness.
-    What rounding down leaves over is placed largest first.
+    ``demand[i]`` pieces have size i + 1. Column generation goes on until no pattern
+    is worth its sequence, or until patterns only trade places: as many rounds as there
+    are sizes have not made the plan shorter. What rounding down leaves over is placed
+    largest first.
     """
     sizes = np.flatnonzero(demand)
     plan: list[tuple[np.ndarray, int]] = []
@@ -56,8 +57,12 @@ def solve_patterns(demand: np.ndarray, capacity: int, rounds: int = 20_000) -> l
         per = capacity // (sizes + 1)
         columns = np.diag(per).astype(float)
         inverse = np.diag(1.0 / per)
-        for _ in range(rounds):
+        shortest, still = np.inf, 0
+        while still <= len(sizes):
             duals = inverse.sum(0)
+            length = float(duals @ wanted)
+            still = 0 if length < shortest * (1 - 1e-12) else still + 1
+            shortest = min(shortest, length)
             values = np.zeros(len(demand))
             values[sizes] = duals
             pattern, worth = price_pattern(values, capacity)

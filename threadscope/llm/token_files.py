@@ -13,6 +13,7 @@ ids; one line feed, which Spark's text writer adds.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -24,6 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from threadscope.llm.text_arrays import text_slices
 
 SLICE_BYTES = 1 << 22
+# A file is closed once it has so many ids.
+FILE_IDS = 1 << 25
+_BYTES = 1 << 16
 MAGIC = b"TOKRUN01"
 _HEADER = 8
 
@@ -32,17 +36,24 @@ class EliasFano:
     """A non-decreasing sequence of whole numbers from 0.
 
     Low bits are stored as they are; the high part of the i-th number is the
-    position of the i-th set bit less i. Every ``STEP``-th set bit's position is
-    sampled when the code is loaded, so a select reads a short stretch of bits.
+    position of the i-th set bit less i. When the code is loaded, the byte that holds
+    every ``STEP``-th set bit is noted, so a select reads a short stretch of bytes.
     """
 
     STEP = 256
 
     def __init__(self, count: int, low_bits: int, low: np.ndarray, high: np.ndarray):
         self.count, self._low_bits, self._low, self._high = count, low_bits, low, high
-        ones = np.cumsum(np.bitwise_count(high), dtype=np.int64)
-        self._ones = ones
-        self._samples = np.searchsorted(ones, np.arange(0, count, self.STEP), "right")
+        # For each sampled bit its byte and the set bits before that byte.
+        self._samples: list[tuple[int, int]] = []
+        before = 0
+        for at in range(0, len(high), _BYTES):
+            ones = before + np.cumsum(np.bitwise_count(high[at:at + _BYTES]), dtype=np.int64)
+            wanted = np.arange(len(self._samples) * self.STEP, min(int(ones[-1]), count), self.STEP)
+            found = np.searchsorted(ones, wanted, "right")
+            ahead = np.where(found > 0, ones[found - 1], before)
+            self._samples += zip((at + found).tolist(), ahead.tolist(), strict=True)
+            before = int(ones[-1])
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
@@ -70,12 +81,13 @@ class EliasFano:
 
     def select(self, index: int) -> int:
         """The number at ``index``."""
-        byte = int(self._samples[index // self.STEP])
-        while self._ones[byte] <= index:
-            byte += 1
-        before = int(self._ones[byte - 1]) if byte else 0
-        inside = np.flatnonzero(np.unpackbits(self._high[byte:byte + 1], bitorder="little"))
-        high = 8 * byte + int(inside[index - before]) - index
+        byte, before = self._samples[index // self.STEP]
+        while before + (ones := int(self._high[byte]).bit_count()) <= index:
+            before, byte = before + ones, byte + 1
+        bits = int(self._high[byte])
+        for _ in range(index - before):
+            bits &= bits - 1
+        high = 8 * byte + (bits & -bits).bit_length() - 1 - index
         first = index * self._low_bits
         low = int.from_bytes(self._low[first // 8:(first + self._low_bits + 7) // 8].tobytes(), "little")
         return high << self._low_bits | low >> first % 8 & (1 << self._low_bits) - 1
@@ -107,11 +119,11 @@ class TokenRun:
         return self.documents
 
     def __getitem__(self, index: int) -> np.ndarray:
-        return self._ids[self._bounds.select(index):self._bounds.select(index + 1)]
+        return self._ids[self.start(index):self.start(index + 1)]
 
-    def starts(self) -> np.ndarray:
-        """Where each document starts; one more entry closes the last."""
-        return self._bounds.all()
+    def start(self, index: int) -> int:
+        """Where a document starts; the number of documents gives the end of the last."""
+        return self._bounds.select(index)
 
     def document_ids(self) -> list[int | None]:
         return [None] * self._unnamed + (self._names.all() + self._first_id).tolist()
@@ -135,7 +147,7 @@ def _encode_run(place: int, names: list[int | None], packed: list[bytes]) -> byt
 
 
 def write_token_files(documents: DataFrame, id_column: str, tokenize: Callable[[pa.Array], pa.Array],
-                      text_column: str, path: str) -> None:
+                      text_column: str, path: str, file_ids: int = FILE_IDS) -> None:
     """Write all documents' ids to ``path``, in ascending order of their ids.
 
     ``tokenize`` maps an Arrow column of texts to packed ids; it gets slices of
@@ -153,16 +165,25 @@ def write_token_files(documents: DataFrame, id_column: str, tokenize: Callable[[
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: list[int | None] = []
         packed: list[bytes] = []
+        place, size = TaskContext.get().partitionId() << 32, 0
         for batch in text_slices(batches, 1, SLICE_BYTES):
-            names += batch.column(0).to_pylist()
-            packed += tokenize(batch.column(1)).to_pylist()
+            for name, ids in zip(batch.column(0).to_pylist(), tokenize(batch.column(1)).to_pylist(), strict=True):
+                names.append(name)
+                packed.append(ids)
+                size += len(ids) // 4
+                if size >= file_ids:
+                    yield file_of(place, names, packed)
+                    names, packed, place, size = [], [], place + 1, 0
         if names:
-            content = _encode_run(TaskContext.get().partitionId(), names, packed)
-            yield pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])
+            yield file_of(place, names, packed)
+
+    def file_of(place: int, names: list[int | None], packed: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([_encode_run(place, names, packed)], pa.binary())], ["content"])
 
     # The cast keeps bytes as they are; the text writer copies them to any
-    # storage that Spark reaches.
-    ordered.mapInArrow(runs, "content binary").selectExpr("cast(content as string)").write.text(path)
+    # storage that Spark reaches, each row to a file of its own.
+    (ordered.mapInArrow(runs, "content binary").selectExpr("cast(content as string)")
+     .write.option("maxRecordsPerFile", 1).text(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -182,9 +203,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 if not len(value.as_buffer()):
                     continue
                 run = TokenRun(value.as_buffer())
-                starts, ids = run.starts(), run.ids()
-                sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in
-                        zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)]
+                starts, ids = np.array([run.start(i) for i in range(len(run) + 1)]), run.ids()
+                sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in itertools.pairwise(starts.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(run), run.place)), pa.array(run.document_ids(), pa.int64()),
                      pa.array(starts[:-1]), pa.array(np.diff(starts)), pa.array(sums, pa.int64())],
