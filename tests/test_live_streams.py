@@ -15,6 +15,7 @@ from threadscope.operators.enrich import thread_depth_counts
 from threadscope.operators.leaders import batch_summary, submissions_with_batch
 from threadscope.plans import state_jobs
 from threadscope.sources.sinks import read_summary, write_summary
+from threadscope.sources.topic_log import TopicLog
 from threadscope.streaming import audits, jobs, store, threads
 from threadscope.streaming.sources import decoded_submission_stream, topic_stream
 
@@ -147,3 +148,32 @@ def test_lost_batches_are_stored_once(spark, workdir):
             0: (2, False, "as it was"), 2: (2, True, "u3"), 4: (2, False, "as it was"), 6: (2, True, "u7")}
     assert spark.read.parquet(f"{workdir}/raw").count() == 8
     assert read_summary(spark, f"{workdir}/summary").count() == 4
+
+
+# --- the topic log by position ---------------------------------------------------------------
+
+@pytest.mark.parametrize("starting, expected", [
+    ("latest", {0: [5, 6, 7], 1: [5, 6, 7], 2: [5, 6, 7], 3: [5, 6, 7]}),
+    ("earliest", {0: list(range(8)), 1: list(range(8)), 2: list(range(8)), 3: [5, 6, 7]}),
+    ('{"0": "latest", "1": "earliest", "2": 3}', {0: [5, 6, 7], 1: list(range(8)), 2: [3, 4, 5, 6, 7], 3: [5, 6, 7]}),
+])
+def test_positions_survive_a_restart_in_the_checkpoint_alone(spark, workdir, starting, expected):
+    def land(partitions, offsets):
+        rows = [(topic, p, o, START, bytearray(b"{}")) for topic in (schemas.SUBMISSION_TOPIC, schemas.PROFILE_TOPIC)
+                for p in partitions for o in offsets]
+        spark.createDataFrame(rows, schemas.MESSAGES).write.mode("append").parquet(f"{workdir}/log")
+
+    def run(starting: str) -> None:
+        log = (spark.readStream.format("topic_log").options(topic=schemas.SUBMISSION_TOPIC, starting=starting)
+               .load(f"{workdir}/log"))
+        (log.writeStream.format("parquet").option("path", f"{workdir}/out").option("checkpointLocation", f"{workdir}/ck")
+         .trigger(availableNow=True).start().awaitTermination())
+
+    spark.dataSource.register(TopicLog)
+    land(range(3), range(5))
+    run(starting)
+    land(range(4), range(5, 8))
+    run("latest")  # asked again, but only the checkpoint counts
+    read = spark.read.schema(schemas.MESSAGES).parquet(f"{workdir}/out")
+    assert {row.topic for row in read.collect()} == {schemas.SUBMISSION_TOPIC}
+    assert {p: sorted(r.offset for r in read.where(F.col("partition") == p).collect()) for p in range(4)} == expected

@@ -6,9 +6,12 @@ import re
 
 import pytest
 
-from threadscope.plans import listing_jobs, log_jobs
+from threadscope import schemas
+from threadscope.operators.enrich import thread_depth_counts, with_thread_counts
+from threadscope.plans import listing_jobs, log_jobs, state_jobs
+from threadscope.sources.buckets import land_bucketed, open_bucketed
 
-from .conftest import data_dir
+from .conftest import assert_same_rows, data_dir
 
 THREAD_JOBS = {"comment_depths", "thread_shape", "subtree_sizes", "comment_cycles"}
 
@@ -60,3 +63,23 @@ def test_thread_jobs_plan_no_udf_or_cartesian(spark, name):
     plan = _plan(getattr(listing_jobs, name)(spark, data_dir("sf0.001")))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, (name, bad)
+
+
+def test_bucketed_comments_are_not_shuffled(spark, workdir):
+    comments = spark.read.schema(schemas.COMMENTS).parquet(f"{data_dir('odd')}/comments.parquet")
+    land_bucketed(comments, f"{workdir}/comments", "submission_id", 8)
+    bucketed = open_bucketed(spark, f"{workdir}/comments", schemas.COMMENTS)
+    assert _plan(thread_depth_counts(bucketed)).count("Exchange") == 0
+    assert bucketed.exceptAll(comments).isEmpty() and bucketed.count() == comments.count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        posts = spark.read.parquet(f"{data_dir('odd')}/listings.parquet").select("id")
+        plan = _plan(with_thread_counts(posts, bucketed))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only the posts travel.
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["id"]
+
+
+def test_enrichment_from_buckets_equals_its_sql(spark):
+    assert_same_rows(state_jobs.enrich_from_buckets(spark, data_dir("odd")), listing_jobs.ENRICH_SUBMISSIONS_SQL, "odd")

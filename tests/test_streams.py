@@ -21,7 +21,7 @@ from threadscope.operators import listings as lops
 from threadscope.operators.leaders import batch_summary
 from threadscope.operators.messages import decode_messages
 from threadscope.plans import log_jobs, publish_jobs, state_jobs
-from threadscope.sources.sinks import has_data, read_batches, read_summary, write_summary
+from threadscope.sources.sinks import has_data, overwrite_batch, read_batches, read_summary, write_summary
 from threadscope.streaming import jobs, store
 from threadscope.streaming.sources import decoded_submission_stream, from_starts, settle_starts, topic_stream
 
@@ -206,8 +206,11 @@ def test_quarantine_keeps_the_stream_going(spark, workdir):
     _start(spark, ws, between_writes=fail, on_error="quarantine",
            quarantine_path=f"{ws}/quarantine").awaitTermination()
     assert set(_summaries(spark, ws)) == {0, 2}
-    assert store.read_raw(spark, f"{ws}/quarantine").count() == 3
+    assert store.read_quarantined(spark, f"{ws}/quarantine", f"{ws}/raw").count() == 3
     assert store.read_raw(spark, f"{ws}/raw").count() == 6
+    # As after a crash: the batch was taken up again, and stored.
+    overwrite_batch(store.read_raw(spark, f"{ws}/quarantine").drop("batch_id"), f"{ws}/raw", 1)
+    assert store.read_quarantined(spark, f"{ws}/quarantine", f"{ws}/raw").isEmpty()
 
 
 def test_batch_summary_equals_stream_summary(spark, workdir):

@@ -6,7 +6,7 @@ and aggregations over the landed tables, so every post is enriched by one plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 LISTING_KEY = ["poll_id", "community", "hot_rank"]
@@ -78,11 +78,17 @@ def thread_depth_counts(comments: DataFrame) -> DataFrame:
                   .cast("int").alias("second_level")))
 
 
+def lookup_name(name: str, row_id: str) -> Column:
+    """``name`` for a lookup by name. Rows without one match nothing; each gets a key
+    of its own that no name equals, so they do not all meet in one task."""
+    return F.coalesce(F.col(name), F.concat(F.lit("\0"), F.col(row_id)))
+
+
 def author_karma(listings: DataFrame, authors: DataFrame, karma_default=0) -> DataFrame:
     """Attach the author's comment karma (exact name match), ``karma_default``
     for null or unknown authors. ``authors.name`` is unique, so rows never multiply."""
     karma = authors.select(F.col("name").alias("_name"), F.col("comment_karma").alias("_karma"))
-    joined = listings.join(karma, F.col("author") == F.col("_name"), "left")
+    joined = listings.join(karma, lookup_name("author", "id") == F.col("_name"), "left")
     value = F.col("_karma") if karma_default is None else F.coalesce(F.col("_karma"), F.lit(karma_default))
     return joined.withColumn("comment_karma", value.cast("int")).drop("_name", "_karma")
 

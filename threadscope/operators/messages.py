@@ -76,13 +76,14 @@ def dedup_messages(messages: DataFrame, window_seconds: int = 30) -> DataFrame:
     at most ``window_seconds`` earlier. Records are ordered by timestamp,
     partition and offset; null payloads are always kept."""
     records = distinct_records(topic_records(messages, schemas.SUBMISSION_TOPIC))
-    valued = records.where(F.col("value").isNotNull())
-    with_prev = blocked_lag(valued, ["value"], truncate_micros(F.col("timestamp"), TIME_BLOCK_MICROS),
+    # Equal payloads are found by their digest: whole payloads make costly keys.
+    valued = records.where(F.col("value").isNotNull()).withColumn("_digest", F.unhex(F.sha2("value", 256)))
+    with_prev = blocked_lag(valued, ["_digest"], truncate_micros(F.col("timestamp"), TIME_BLOCK_MICROS),
                             ["timestamp", "partition", "offset"], "timestamp", "_prev_ts")
     kept = with_prev.where(
         F.col("_prev_ts").isNull()
         | (F.unix_micros("timestamp") - F.unix_micros("_prev_ts") > window_seconds * MICROS_PER_SECOND)
-    ).drop("_prev_ts")
+    ).drop("_prev_ts", "_digest")
     kept = kept.unionByName(records.where(F.col("value").isNull()))
     out = decoded_submissions(kept)
     return out.select("partition", "offset", "timestamp", *schemas.SUBMISSION_FIELDS)

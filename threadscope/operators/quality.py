@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from .enrich import distinct_comments
+from .enrich import distinct_comments, lookup_name
 
 TEXT_LIMIT = 255
 BOUNDED_COLUMNS = ("id", "title", "author")
@@ -49,7 +49,7 @@ def validate_landing(listings: DataFrame, authors: DataFrame, comments: DataFram
                .select(F.col("comment_id").alias("_pid"), F.col("submission_id").alias("_psid")))
 
     lst = (listings.join(names, F.col("community") == F.col("_cn"), "left")
-           .join(author_names, F.col("author") == F.col("_an"), "left"))
+           .join(author_names, lookup_name("author", "id") == F.col("_an"), "left"))
     lst_counts = lst.agg(
         F.count(F.when(F.col("_known_c").isNull(), 1)).alias("unknown_community"),
         F.count(F.when(F.col("author").isNull(), 1)).alias("null_author"),

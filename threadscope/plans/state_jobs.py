@@ -9,9 +9,10 @@ from .. import schemas
 from ..functions.timeutil import utc_day
 from ..operators import listings as lops
 from ..operators import messages as mops
-from ..operators.enrich import LISTING_KEY, distinct_listings
+from ..operators.enrich import LISTING_KEY, distinct_listings, enrich_submissions
 from ..operators.leaders import batch_summary, submissions_with_batch
 from ..session import cut_lineage, workspace
+from ..sources.buckets import land_bucketed, open_bucketed
 from ..sources.landing import read_table
 from ..sources.sinks import child_names, read_summary, touch, write_checked
 from ..sources.sinks import write_summary as merge_summary
@@ -59,8 +60,8 @@ def merge_post_state(spark: SparkSession, state_dir: str, listings: DataFrame) -
     Layout: ``applied/`` holds the keys of every merged observation,
     ``versions/v=<n>/`` the state after merge n, and ``commits/<n>`` marks a
     merge complete. Observations already applied are skipped, so re-running
-    a load (or loading polls in any order) gives the same table; an
-    interrupted merge is redone under the same number.
+    a load (or loading polls in any order) gives the same table, and a merge
+    without news writes none; an interrupted merge is redone under the same number.
     """
     last = last_commit(spark, state_dir)
     n = last + 1
@@ -69,12 +70,14 @@ def merge_post_state(spark: SparkSession, state_dir: str, listings: DataFrame) -
     if last >= 0:
         applied = spark.read.parquet(applied_path).where(F.col("merge") <= last)
         obs = obs.join(applied.select(*LISTING_KEY), LISTING_KEY, "left_anti")
+    # Replaces what an interrupted merge left under this number, even by nothing.
+    obs.select(*LISTING_KEY).write.mode("overwrite").parquet(f"{applied_path}/merge={n}")
     delta = lops.post_state(obs)
     if last >= 0:
         previous = spark.read.parquet(f"{state_dir}/versions/v={last}")
+        if spark.read.parquet(f"{applied_path}/merge={n}").isEmpty():
+            return previous
         delta = lops.merge_post_states(previous, delta)
-    # Replaces what an interrupted merge left under this number, even by nothing.
-    obs.select(*LISTING_KEY).write.mode("overwrite").parquet(f"{applied_path}/merge={n}")
     delta.write.mode("overwrite").parquet(f"{state_dir}/versions/v={n}")
     commit(spark, state_dir, n)
     return spark.read.parquet(f"{state_dir}/versions/v={n}")
@@ -158,6 +161,16 @@ def repair_submissions(spark: SparkSession, root: str) -> DataFrame:
     return repair_stored(spark, messages, f"{ws}/raw", f"{ws}/quarantine")
 
 
+def enrich_from_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Every listing observation as a full submission record, with comments that landed
+    in buckets by post: counting and joining them shuffles no comment."""
+    ws = workspace(spark, "enrich_from_buckets")
+    land_bucketed(read_table(spark, root, "comments"), f"{ws}/comments", "submission_id",
+                  int(spark.conf.get("spark.sql.shuffle.partitions")))
+    comments = open_bucketed(spark, f"{ws}/comments", schemas.COMMENTS)
+    return enrich_submissions(read_table(spark, root, "listings"), read_table(spark, root, "authors"), comments)
+
+
 def recover_batches(messages: DataFrame, raw_path: str, summary_path: str) -> DataFrame:
     """Store the 30-second batches that the raw table lacks from the log that fed it.
 

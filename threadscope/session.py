@@ -75,8 +75,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Iterative jobs call this each round so that a lost executor replays one
     round, not the whole loop, and plans stay small. Writing a table computes
     the round once (an RDD checkpoint would compute it a second time to save
-    it) and stores it compressed and columnar.
+    it) and stores it compressed and columnar. Its shuffle files go at once, since
+    nobody reads them again; else they would pile up on the executors' disks.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/threadscope/rounds/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/threadscope/rounds/{uuid.uuid4().hex}"
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES)
+        else:
+            spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

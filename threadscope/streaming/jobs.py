@@ -14,6 +14,7 @@ from .. import schemas
 from ..functions.timeutil import MICROS_PER_SECOND, truncate_micros
 from ..session import workspace
 from ..sources.landing import read_table, table_path
+from ..sources.topic_log import TopicLog
 from ..sources.sinks import discard, overwrite_batch, read_batches
 from . import store, threads
 from .sources import decoded_submission_stream, topic_stream, unique_records
@@ -226,3 +227,14 @@ def live_thread_counts(spark: SparkSession, root: str) -> DataFrame:
     """Every post's comments on the first two levels, and its replies that still wait
     for their parent, counted as comments land."""
     return threads.count_landed_threads(spark, table_path(root, "comments"), workspace(spark, "live_thread_counts"))
+
+
+def store_topic_log(spark: SparkSession, root: str) -> DataFrame:
+    """Store the submissions topic read by position: the checkpoint holds an offset for
+    each log partition, as with a broker."""
+    ws = workspace(spark, "store_topic_log")
+    spark.dataSource.register(TopicLog)
+    log = (spark.readStream.format("topic_log").option("topic", schemas.SUBMISSION_TOPIC)
+           .load(table_path(root, "messages")))
+    store.start_store(decoded_submission_stream(log), f"{ws}/raw", f"{ws}/checkpoint", trigger=FINITE).awaitTermination()
+    return store.read_raw(spark, f"{ws}/raw").drop("batch_id")

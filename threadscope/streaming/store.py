@@ -151,5 +151,12 @@ def read_raw(spark, raw_path: str) -> DataFrame:
     return read_batches(spark, raw_path, schemas.RAW_SUBMISSIONS).select("batch_id", *RAW_COLUMNS)
 
 
+def read_quarantined(spark, quarantine_path: str, raw_path: str) -> DataFrame:
+    """Quarantined rows. A batch that was stored after all, when a crash made the stream
+    take it up again, is not among them."""
+    stored = read_raw(spark, raw_path).select("batch_id").distinct()
+    return read_raw(spark, quarantine_path).join(stored, "batch_id", "left_anti")
+
+
 def read_summaries(spark, summary_path: str) -> DataFrame:
     return read_batches(spark, summary_path, schemas.SUMMARY).select(*[f.name for f in schemas.SUMMARY.fields])
