@@ -172,8 +172,14 @@ def _token_bytes(vocabulary: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def decode_ids(ids: np.ndarray, vocabulary: str) -> str:
     """The text of one id array, control tokens included. Bytes that form no
     character (an array cut inside one) become the replacement character."""
+    return decode_bytes(ids, vocabulary)[0].decode("utf-8", "replace")
+
+
+def decode_bytes(ids: np.ndarray, vocabulary: str) -> tuple[bytes, np.ndarray]:
+    """The bytes of an id array, and where each id's bytes start; one more offset
+    closes the last."""
     data, start, length = _token_bytes(vocabulary)
-    return data[spread(start[ids], length[ids])].tobytes().decode("utf-8", "replace")
+    return (data[spread(start[ids], length[ids])].tobytes(), np.append(0, np.cumsum(length[ids])))
 
 
 def encode_text(text: Column, vocabulary: str) -> Column:

@@ -10,6 +10,7 @@ and texts are escaped, and can be restored.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import re
 from collections.abc import Iterator
@@ -18,11 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from threadscope.llm.byte_pairs import decode_ids
+from threadscope.llm.byte_pairs import decode_bytes
 from threadscope.llm.tokenization import one_thread
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
-_BATCH_CHARS = 1 << 20
+_BATCH_CHARS, _BATCH_ROWS = 1 << 20, 1 << 9
 _TURN = re.compile(re.escape(TURN) + "(.*?)" + re.escape(TEXT) + "(.*?)" + re.escape(END), re.DOTALL)
 
 
@@ -100,7 +101,7 @@ def format_conversations(turns: DataFrame, vocabulary: str, loss_role: str = "as
             for text, encoding in zip(texts, _tokenizer(words).encode_batch(texts, add_special_tokens=False),
                                       strict=True):
                 spans = [m.span(2) for m in _TURN.finditer(text) if unescape(m[1]) == loss_role]
-                offsets = np.array(encoding.offsets, np.int64).reshape(-1, 2)
+                offsets = np.fromiter(itertools.chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
                 ids.append(np.array(encoding.ids, np.int32))
                 loss.append(covered_tokens(offsets, spans))
         return pa.StructArray.from_arrays(
@@ -125,14 +126,23 @@ def read_back(formatted: DataFrame, vocabulary: str) -> DataFrame:
     @F.arrow_udf("turns array<struct<role: string, text: string>>, loss_text string")
     def read(ids: pa.Array, loss: pa.Array) -> pa.Array:
         turns, texts = [], []
-        for tokens, mask in zip(ids, loss, strict=True):
-            tokens = tokens.values.to_numpy()
-            mask = np.concatenate([[False], mask.values.to_numpy(zero_copy_only=False), [False]])
-            edges = np.flatnonzero(mask[1:] != mask[:-1]).tolist()
-            turns.append([{"role": unescape(m[1]), "text": unescape(m[2])}
-                          for m in _TURN.finditer(decode_ids(tokens, words))])
-            texts.append("".join(unescape(decode_ids(tokens[a:b], words))
-                                 for a, b in zip(edges[::2], edges[1::2], strict=True)))
+        for first in range(0, len(ids), _BATCH_ROWS):
+            part, mask = ids.slice(first, _BATCH_ROWS), loss.slice(first, _BATCH_ROWS).flatten()
+            # All tokens are decoded at once; every text is a piece of those bytes.
+            data, ends = decode_bytes(part.flatten().to_numpy(), words)
+            bounds = np.append(0, np.cumsum(part.value_lengths().fill_null(0).to_numpy()))
+            under = mask.to_numpy(zero_copy_only=False)
+            change = np.flatnonzero(under[1:] != under[:-1]) + 1
+            cuts = np.union1d(bounds, change)
+            opens = cuts[:-1][under[cuts[:-1]]] if len(under) else cuts[:0]
+            closes = cuts[np.searchsorted(cuts, opens, "right")]
+            runs = np.searchsorted(opens, bounds)
+            spoken = [unescape(data[a:b].decode("utf-8", "replace"))
+                      for a, b in zip(ends[opens].tolist(), ends[closes].tolist(), strict=True)]
+            for a, b, i, j in zip(ends[bounds[:-1]].tolist(), ends[bounds[1:]].tolist(), runs[:-1], runs[1:], strict=True):
+                turns.append([{"role": unescape(m[1]), "text": unescape(m[2])}
+                              for m in _TURN.finditer(data[a:b].decode("utf-8", "replace"))])
+                texts.append("".join(spoken[i:j]))
         kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
         return pa.StructArray.from_arrays([pa.array(turns, kind), pa.array(texts, pa.string())],
                                           ["turns", "loss_text"])
