@@ -201,6 +201,23 @@ def test_bm25_finds_others_behind_a_repeated_id(spark):
     assert [r.doc_id for r in found] == [1, 2, 3, 4, 5]
 
 
+def test_bm25_shards_return_only_what_reaches_the_bar(spark):
+    # made-up texts of five to forty out of three hundred words
+    dice = random.Random(5)
+    rows = [(i, " ".join(f"word{dice.randrange(300)}" for _ in range(dice.randrange(5, 40)))) for i in range(1, 1601)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(8).localCheckpoint()
+    queries = table.filter("doc_id % 100 = 0")
+    asked, texts, mean = bm25._weigh(table, queries.toArrow())
+    every = bm25._search_block(table, asked, mean, 5)
+    asked = bm25._with_bars(table, asked, texts, mean, 5)
+    bars = dict(zip(asked.ids.tolist(), asked.bar.tolist(), strict=True))
+    returned = bm25._search_block(table, asked, mean, 5).collect()
+    assert min(bars.values()) > 0 and all(r.score > 0.999 * bars[r.query_id] for r in returned)
+    assert len(returned) < every.count()
+    expected = bm25._best(every, 5).select("query_id", "rank", "doc_id", "score").collect()
+    assert sorted(bm25.search(table, queries, k=5).collect()) == sorted(expected)
+
+
 def test_language_model_counts_and_beats_word_frequencies(documents, rows):
     held_out = F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False))
     model = language_model.learn(documents.filter(~held_out))
