@@ -235,6 +235,20 @@ def test_language_model_counts_and_beats_word_frequencies(documents, rows):
     assert unseen.score.sum() > unseen.base_score.sum()
 
 
+def test_learning_leaves_only_the_model_on_disk(documents, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "workspace", lambda spark, job: str(tmp_path))
+    model = language_model.learn(documents)
+    # Pairs, totals and the tables of all sweeps are gone; the model still reads.
+    assert [path.name for path in tmp_path.iterdir()] == ["places"]
+    assert language_model.score(documents, model).count() == documents.count()
+
+
+def test_sorted_keys_are_packed_without_loss():
+    keys = np.sort(np.random.default_rng(3).integers(0, 2**64 - 1, 5000, np.uint64))
+    for some in (keys, keys[:1], keys[:0], np.array([0, 0, 2**64 - 1], np.uint64)):
+        assert (language_model._unpack_sorted(language_model._pack_sorted(some)) == some).all()
+
+
 @pytest.mark.parametrize("common", [0, language_model.COMMON])
 def test_every_word_is_a_context(spark, common):
     # made-up texts: each of 300 rare words is always followed by its own partner

@@ -14,12 +14,16 @@ to each restaurant and get its totals back. A pair met once always has one table
 so sweeps carry only the others. To score, the words of a batch travel to their
 slots as packed arrays; those that never followed their context in training go on
 to the slot that knows the context's restaurant.
+
+What is only needed while learning is removed once the next table is written, and
+the largest shuffles go in parts, so the disk holds little more than the model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from threadscope.llm.text_arrays import mix, pack48, runs, text_slices, unpack48, word_hashes
-from threadscope.session import cut_lineage
+from threadscope.session import cut_lineage, workspace
+from threadscope.sources.sinks import discard
 
 # Words that make up one in so many tokens are common: every slot knows their totals.
 COMMON = 1 << 14
@@ -37,6 +42,8 @@ STRENGTH = 1.0
 ONE_BY_ONE = 1 << 11
 _END_OF_TEXT = np.uint64(0xE0D0F7E87)
 SLICE_BYTES = 1 << 22
+# The largest shuffles go in so many parts, each removed before the next.
+PARTS = 4
 _INDEX = np.uint64((1 << 48) - 1)
 
 # All packed arrays travel in rows of one form; ``kind`` says what they hold.
@@ -96,6 +103,23 @@ def _add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[order][at], np.add.reduceat(values[:, order], at, 1) if len(at) else values[:, :0]
 
 
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted 64-bit keys as the steps between them, all first bytes together and so on:
+    steps are small, so their highest bytes are zeros and compress to nothing."""
+    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_sorted(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
+def _in_parts(run: Callable[[int], DataFrame]) -> DataFrame:
+    """All rows of ``run(0)`` to ``run(PARTS - 1)``, written one after another."""
+    return reduce(DataFrame.unionByName, [cut_lineage(run(part)) for part in range(PARTS)])
+
+
 def _by_slot(slots: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Positions of the items of each slot that has any."""
     slots = slots.astype(np.int64)
@@ -447,28 +471,32 @@ def _predict(pairs: DataFrame, busy: DataFrame, replies: DataFrame, samples: lis
         keys = pair_keys(names, contexts)
         order = np.argsort(keys)
         return _parcel_table([(own["slot"], 0, _WORDS, pack48(names[first]), np.add.reduceat(n, first),
-                               shared.astype("<f4"), keys[order], chance[order].astype("<f4"))])
+                               shared.astype("<f4"), _pack_sorted(keys[order]), chance[order].astype("<f4"))])
 
-    return pairs.union(busy).union(replies).groupBy("slot").applyInArrow(run, PARCEL)
+    rows = pairs.union(busy).union(replies)
+    return _in_parts(lambda part: rows.filter(F.col("slot") % PARTS == part).groupBy("slot").applyInArrow(run, PARCEL))
 
 
 def learn(texts: DataFrame, text_column: str = "text", common: int = COMMON) -> Model:
     """Learn from all ``texts``. A null text is empty: it has its end alone."""
-    texts = texts.select(text_column)
-    slots = 2 * max(1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    deal = Deal(slots, find_common(texts, common))
-    pairs = cut_lineage(count_pairs(texts, deal))
-    places = cut_lineage(count_places(pairs, deal))
-    counted, busy = count_totals(pairs, deal.common), cut_lineage(busy_pairs(pairs))
+    texts, spark = texts.select(text_column), texts.sparkSession
+    slots = 2 * max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    deal, folder = Deal(slots, find_common(texts, common)), workspace(spark, "language-model")
+    pairs = cut_lineage(count_pairs(texts, deal), f"{folder}/learning/pairs")
+    places = cut_lineage(count_places(pairs, deal), f"{folder}/learning/places")
+    counted, busy = count_totals(pairs, deal.common), cut_lineage(busy_pairs(pairs), f"{folder}/learning/busy-0")
     totals, samples = gather_totals(busy, counted, deal.common), []
     for number in range(BURN_IN + SAMPLES):
-        busy = cut_lineage(sweep(busy, places, totals, deal, number, len(samples)))
+        busy = cut_lineage(sweep(busy, places, totals, deal, number, len(samples)), f"{folder}/learning/busy-{number + 1}")
+        discard(spark, f"{folder}/learning/busy-{number}")
         totals = gather_totals(busy, counted, deal.common)
         if number >= BURN_IN:
             samples.append(totals)
-    answers = cut_lineage(exchange(places, busy, pairs, deal))
-    seatings = cut_lineage(_predict(pairs, busy, answers.filter(F.col("kind") == _REPLY), samples))
-    return Model(seatings, answers.filter(F.col("kind") == _PLACES), deal, samples)
+    answers = cut_lineage(exchange(places, busy, pairs, deal), f"{folder}/learning/answers")
+    places = cut_lineage(answers.filter(F.col("kind") == _PLACES), f"{folder}/places")
+    seatings = _predict(pairs, busy, answers.filter(F.col("kind") == _REPLY), samples)
+    discard(spark, f"{folder}/learning")
+    return Model(seatings, places, deal, samples)
 
 
 def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -506,7 +534,7 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
         own = held.to_pylist()[0] if len(held) else dict.fromkeys("abcde", b"")
         words, counts = unpack48([own["a"]]), np.frombuffer(own["b"], "<i8")
         shared = np.frombuffer(own["c"], "<f4").reshape(len(samples), -1)
-        pairs, chances = np.frombuffer(own["d"], "<u8"), np.frombuffer(own["e"], "<f4")
+        pairs, chances = _unpack_sorted(own["d"]), np.frombuffer(own["e"], "<f4")
         out = []
         for row in _rows(asked.to_batches()):
             if row["kind"] == _TEXTS:
@@ -566,7 +594,12 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
         return pa.table({"doc_id": pa.array(ids, mask=missing), "n_tokens": sums[0].astype(np.int64),
                          "n_known": sums[1].astype(np.int64), "base_score": sums[2], "score": sums[3]})
 
-    return (documents.select(F.col(id_column).cast("long"), text_column).mapInArrow(read, PARCEL)
-            .groupBy("slot").cogroup(model.seatings.groupBy("slot")).applyInArrow(answer, PARCEL)
-            .groupBy("slot").cogroup(model.places.groupBy("slot")).applyInArrow(back_off, PARCEL)
-            .groupBy("source").applyInArrow(finish, "doc_id long, n_tokens long, n_known long, base_score double, score double"))
+    def run(part: int) -> DataFrame:
+        return (rows.filter(F.pmod(F.xxhash64(id_column), F.lit(PARTS)) == part).mapInArrow(read, PARCEL)
+                .groupBy("slot").cogroup(model.seatings.groupBy("slot")).applyInArrow(answer, PARCEL)
+                .groupBy("slot").cogroup(model.places.groupBy("slot")).applyInArrow(back_off, PARCEL)
+                .groupBy("source").applyInArrow(finish, schema))
+
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    rows = documents.select(F.col(id_column).cast("long").alias(id_column), text_column)
+    return _in_parts(run)
