@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -250,9 +251,9 @@ def test_slots_follow_the_tokens_and_do_not_change_the_counts(documents, monkeyp
             ["doc_id", "n_tokens"])
 
     one, expected = scored()
-    monkeypatch.setattr(language_model, "SLOT_TOKENS", 1000)
+    monkeypatch.setattr(language_model, "SLOT_TOKENS", 500)
     many, found = scored()
-    assert one.deal.slots == 1 and many.deal.slots == 1 + many.tokens // 1000 > 4
+    assert one.deal.slots == 1 and many.deal.slots == 1 + many.tokens // 500 > 4
     # Long arrays are compressed as a stream, not held whole outside the heap.
     assert all(".zstd." in path for path in many.places.inputFiles() + many.seatings.inputFiles())
     for column in ("doc_id", "n_tokens", "n_known"):
@@ -262,6 +263,25 @@ def test_slots_follow_the_tokens_and_do_not_change_the_counts(documents, monkeyp
     assert found.score.sum() == pytest.approx(expected.score.sum(), rel=0.02)
 
 
+def test_counting_holds_one_slice_at_a_time(monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 1 << 20)
+    dice = np.random.default_rng(6)
+    text = " ".join(f"w{i}" for i in dice.integers(0, 5000, 170_000))
+    deal = language_model.Deal(3, np.zeros(0, np.uint64))
+
+    def peak(texts: int) -> int:
+        batch = pa.record_batch([pa.array([text] * texts)], ["text"])
+        tracemalloc.start()
+        try:
+            assert sum(1 for _ in language_model.count_slices(iter([batch]), deal)) == texts
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(1)
+    assert peak(3) < 1.05 * peak(1)
+
+
 def test_hashes_are_found_where_they_are():
     dice = np.random.default_rng(8)
     for bits in (48, 64):

@@ -49,6 +49,8 @@ SLOT_TOKENS = 1 << 20
 PLACE_SHARE = 4
 # Words that wait for their restaurant are sent on when so many have gathered.
 OPEN_TOKENS = 1 << 20
+# A slot looks up the words of many texts at once, about so many.
+ANSWER_TOKENS = 1 << 17
 _INDEX = np.uint64((1 << 48) - 1)
 
 # All packed arrays travel in rows of one form; ``kind`` says what they hold.
@@ -93,30 +95,43 @@ def pair_keys(names: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     return mix(names * np.uint64(0x9E3779B97F4A7C15) + contexts)
 
 
-def _find(held: np.ndarray, wanted: np.ndarray, bits: int = 48) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted value is in a sorted array, and whether it is there.
+class Places:
+    """Places of values in a sorted array of hashes, for many searches in it.
 
     The values are hashes of so many ``bits``, hence spread evenly: their first bits
     lead to the place or to one shortly before it.
     """
-    if not len(held):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    first = min(len(held).bit_length(), bits)
-    shift = np.uint64(bits - first)
-    starts = np.cumsum(np.bincount((held >> shift).astype(np.int64) + 1, minlength=(1 << first) + 1))
-    at = np.minimum(starts[(wanted >> shift).astype(np.int64)], len(held) - 1)
-    short = np.flatnonzero(held[at] < wanted)
-    while len(short):
-        at[short] += 1
-        short = short[at[short] < len(held)]
-        short = short[held[at[short]] < wanted[short]]
-    np.minimum(at, len(held) - 1, out=at)
-    return at, held[at] == wanted
+
+    def __init__(self, held: np.ndarray, bits: int = 48):
+        self.held = held
+        first = min(len(held).bit_length(), bits)
+        self.shift = np.uint64(bits - first)
+        before = np.bincount((held >> self.shift).astype(np.int64) + 1, minlength=(1 << first) + 1)
+        self.starts = np.cumsum(before, dtype=np.int32 if len(held) < 1 << 31 else np.int64)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each wanted value is, and whether it is there."""
+        held = self.held
+        if not len(held):
+            return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+        at = np.minimum(self.starts[(wanted >> self.shift).astype(np.int64)], len(held) - 1).astype(np.int64)
+        short = np.flatnonzero(held[at] < wanted)
+        while len(short):
+            at[short] += 1
+            short = short[at[short] < len(held)]
+            short = short[held[at[short]] < wanted[short]]
+        np.minimum(at, len(held) - 1, out=at)
+        return at, held[at] == wanted
+
+
+def _find(held: np.ndarray, wanted: np.ndarray, bits: int = 48) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value is in a sorted array of hashes, and whether it is there."""
+    return Places(held, bits).find(wanted)
 
 
 def _add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, sorted, and the sums of each row of ``values`` over them."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     at, _ = runs(keys[order])
     return keys[order][at], np.add.reduceat(values[:, order], at, 1) if len(at) else values[:, :0]
 
@@ -220,18 +235,29 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.ra
     return out
 
 
+def pairs_in(column: pa.Array, deal: Deal) -> pa.RecordBatch:
+    """How often every word follows every other in some texts, one row per slot."""
+    words, rank = np.unique(tokens(column)[0], return_inverse=True)
+    keys = rank << 32
+    keys[:1] |= np.searchsorted(words, _END_OF_TEXT)
+    keys[1:] |= rank[:-1]
+    del rank
+    keys.sort()
+    at, n = runs(keys)
+    keys = keys[at]
+    names, contexts = words[keys >> 32], words[keys & 0xFFFFFFFF]
+    return _parcels([(slot, 0, _PAIRS, pack48(names[m]), pack48(contexts[m]), n[m].astype("<u4"))
+                     for slot, m in _by_slot(deal.pairs(names, contexts))])
+
+
+def count_slices(batches: Iterator[pa.RecordBatch], deal: Deal) -> Iterator[pa.RecordBatch]:
+    """``pairs_in`` each slice. Its arrays are gone before the next is cut into words."""
+    for batch in text_slices(batches, 0, SLICE_BYTES):
+        yield pairs_in(batch.column(0), deal)
+
+
 def count_pairs(texts: DataFrame, deal: Deal) -> DataFrame:
     """How often every word follows every other, one row per slot, sorted by word."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 0, SLICE_BYTES):
-            words, rank = np.unique(tokens(batch.column(0))[0], return_inverse=True)
-            before = np.append(np.searchsorted(words, _END_OF_TEXT), rank[:-1])
-            keys = np.sort(rank << 32 | before)
-            at, n = runs(keys)
-            names, contexts = words[keys[at] >> 32], words[keys[at] & 0xFFFFFFFF]
-            yield _parcels([(slot, 0, _PAIRS, pack48(names[m]), pack48(contexts[m]), n[m].astype("<u4"))
-                            for slot, m in _by_slot(deal.pairs(names, contexts))])
-
     def build(rows: pa.Table) -> pa.Table:
         names, contexts = unpack48(rows["a"].to_pylist()), unpack48(rows["b"].to_pylist())
         n = np.frombuffer(b"".join(rows["c"].to_pylist()), "<u4").astype(np.int64)
@@ -244,7 +270,8 @@ def count_pairs(texts: DataFrame, deal: Deal) -> DataFrame:
         return _parcel_table([(rows["slot"][0].as_py(), 0, _PAIRS, pack48(names[one]), pack48(contexts[one]),
                                n[by_word].astype("<i8"))])
 
-    return texts.mapInArrow(count, PARCEL).groupBy("slot").applyInArrow(build, PARCEL)
+    return (texts.mapInArrow(lambda batches: count_slices(batches, deal), PARCEL)
+            .groupBy("slot").applyInArrow(build, PARCEL))
 
 
 def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -536,22 +563,26 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
     unseen = np.array([[t.unseen()] for t in samples])
     common_shared = np.stack([t.parent(t.common_tables) for t in samples])
 
+    def questions(batch: pa.RecordBatch, source: int) -> pa.RecordBatch:
+        names, first = tokens(batch.column(1))
+        ids = batch.column(0)
+        rows = [(source % deal.slots, source, _TEXTS, ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(False),
+                 np.diff(first))]
+        order = np.argsort(names)
+        contexts = contexts_of(names)[order]
+        owner = np.repeat(np.arange(len(batch), dtype="<u2"), np.diff(first))[order]
+        names = names[order]
+        for slot, m in _by_slot(deal.pairs(names, contexts)):
+            # A word that comes often travels once, with its number of tokens.
+            words = names[m]
+            at, times = runs(words)
+            rows.append((slot, source, _ASKED, pack48(words[at]), pack48(contexts[m]), owner[m], times.astype("<u4")))
+        return _parcels(rows)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for number, batch in enumerate(text_slices(batches, 1, SLICE_BYTES)):
-            names, first = tokens(batch.column(1))
-            contexts, source = contexts_of(names), part << 32 | number
-            owner = np.repeat(np.arange(len(batch)), np.diff(first)).astype("<u2")
-            ids = batch.column(0)
-            rows = [(source % deal.slots, source, _TEXTS, ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(False),
-                     np.diff(first))]
-            order = np.argsort(names)
-            names, contexts, owner = names[order], contexts[order], owner[order]
-            for slot, m in _by_slot(deal.pairs(names, contexts)):
-                # A word that comes often travels once, with its number of tokens.
-                at, times = runs(names[m])
-                rows.append((slot, source, _ASKED, pack48(names[m][at]), pack48(contexts[m]), owner[m], times.astype("<u4")))
-            yield _parcels(rows)
+            yield questions(batch, part << 32 | number)
 
     def send_on(left: list[tuple]) -> list[tuple]:
         """Words of many texts that wait for their restaurants, one row for each slot."""
@@ -566,34 +597,59 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
         own = held.to_pylist()[0] if len(held) else dict.fromkeys("abcde", b"")
-        words, counts = unpack48([own["a"]]), np.frombuffer(own["b"], "<i8")
+        counts = np.frombuffer(own["b"], "<i8")
         shared = np.frombuffer(own["c"], "<f4").reshape(len(samples), -1)
-        pairs, scores = _unpack_sorted(own["d"]), np.log10(np.frombuffer(own["e"], "<f4").astype(float))
+        known_words = ((Places(unpack48([own["a"]])), counts, shared),
+                       (Places(deal.common), samples[0].common_customers, common_shared))
+        pairs, scores = Places(_unpack_sorted(own["d"]), 64), np.log10(np.frombuffer(own["e"], "<f4").astype(float))
         out, left, waiting = [], [], 0
-        for row in _rows(asked.to_batches()):
-            if row["kind"] == _TEXTS:
-                out.append((row["slot"], row["source"], _TEXTS, row["a"], row["b"], row["c"]))
-                continue
-            names, times = unpack48([row["a"]]), np.frombuffer(row["d"], "<u4")
-            contexts, owner = unpack48([row["b"]]), np.frombuffer(row["c"], "<u2")
+
+        def look_up(rows: list[dict]) -> None:
+            """Answer many texts' words at once; those whose pair is new are left."""
+            names, times = unpack48([r["a"] for r in rows]), np.frombuffer(b"".join(r["d"] for r in rows), "<u4")
+            contexts, owner = unpack48([r["b"] for r in rows]), np.frombuffer(b"".join(r["c"] for r in rows), "<u2")
+            lengths, sources = [len(r["c"]) // 2 for r in rows], np.array([r["source"] for r in rows])
+            # All texts of these rows are numbered through.
+            ends = np.cumsum(lengths)
+            texts = 1 + np.maximum.reduceat(owner, ends - lengths).astype(np.int64)
+            first = np.cumsum(texts) - texts
+            place = owner + np.repeat(first, lengths)
             n, parent = np.zeros(len(names), np.int64), np.repeat(unseen, len(names), 1)
-            for known, count, chance in ((words, counts, shared), (deal.common, samples[0].common_customers, common_shared)):
-                at, here = _find(known, names)
+            for words, count, chance in known_words:
+                at, here = words.find(names)
                 n[here], parent[:, here] = count[at[here]], chance[:, at[here]]
-            at, met = _find(pairs, pair_keys(np.repeat(names, times), contexts), 64)
+            at, met = pairs.find(pair_keys(np.repeat(names, times), contexts))
             score = np.zeros(len(contexts))
             score[met] = scores[at[met]]
-            texts = np.flatnonzero(np.bincount(owner))
-            sums = [np.bincount(owner, v)[texts] for v in (np.repeat(n > 0, times), np.repeat(np.log10((n + 1) / size), times), score)]
-            out.append((row["slot"], row["source"], _SUMS, texts.astype("<u2"), sums[0].astype("<u4"), *sums[1:]))
+            sums = [np.bincount(place, v) for v in (np.repeat(n > 0, times), np.repeat(np.log10((n + 1) / size), times), score)]
+            some = np.flatnonzero(np.bincount(place))
+            cuts = np.searchsorted(some, np.append(first, len(sums[0])))
+            for row, start, a, b in zip(rows, first, cuts[:-1], cuts[1:], strict=True):
+                m = some[a:b]
+                out.append((row["slot"], row["source"], _SUMS, (m - start).astype("<u2"), sums[0][m].astype("<u4"),
+                            sums[1][m], sums[2][m]))
             open_ = np.flatnonzero(~met)
-            left.append((contexts[open_], row["source"] << 16 | owner[open_].astype("<i8"),
+            left.append((contexts[open_], np.repeat(sources << 16, lengths)[open_] | owner[open_],
                          parent.T.astype("<f4")[np.repeat(np.arange(len(names)), times)[open_]]))
-            waiting += len(open_)
-            if waiting >= OPEN_TOKENS:
-                out += send_on(left)
-                left, waiting = [], 0
-        return _parcel_table(out + (send_on(left) if waiting else []))
+
+        rows, gathered = [], 0
+        for row in _rows(asked.to_batches()):
+            if row["kind"] == _TEXTS:
+                out.append((row["slot"], row["source"], _TEXTS, row["a"], row["b"], row["c"]))
+                continue
+            rows.append(row)
+            gathered += len(row["c"]) // 2
+            if gathered >= ANSWER_TOKENS:
+                look_up(rows)
+                rows, gathered = [], 0
+                waiting += len(left[-1][0])
+                if waiting >= OPEN_TOKENS:
+                    out += send_on(left)
+                    left.clear()
+                    waiting = 0
+        if rows:
+            look_up(rows)
+        return _parcel_table(out + (send_on(left) if left else []))
 
     def back_off(asked: pa.Table, held: pa.Table) -> pa.Table:
         own = held.to_pylist()[0] if len(held) else dict.fromkeys("abc", b"")
