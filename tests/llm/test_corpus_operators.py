@@ -219,6 +219,23 @@ def test_bm25_shards_return_only_what_reaches_the_bar(spark):
     assert sorted(bm25.search(table, queries, k=5).collect()) == sorted(expected)
 
 
+def test_bm25_asks_like_queries_together(spark, monkeypatch):
+    monkeypatch.setattr(bm25, "_ALIKE", 20)
+    monkeypatch.setattr(bm25, "_PIECE", 100)
+    # made-up texts in two vocabularies, by turns
+    dice = random.Random(6)
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{int(dice.paretovariate(0.5)) % 90}" for _ in range(30))) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    asked, _, mean = bm25._weigh(table, table.toArrow())
+    assert {frozenset((half % 2).tolist()) for half in np.split(asked.ids, 2)} == {frozenset([0]), frozenset([1])}
+    # Products and lists together add up to the full scores.
+    shard = bm25.Shard(pa.array([text for _, text in rows]), asked, mean)
+    rough = shard.rough_scores(asked.word, np.repeat(np.arange(40), np.diff(asked.first)), 40)
+    for at in range(40):
+        full = shard.full_scores(asked.word[asked.first[at]:asked.first[at + 1]], np.arange(40))
+        assert rough[at].tolist() == pytest.approx(full.tolist(), rel=1e-4)
+
+
 def test_language_model_counts_and_beats_word_frequencies(documents, rows):
     held_out = F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False))
     model = language_model.learn(documents.filter(~held_out))
